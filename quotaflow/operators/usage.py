@@ -98,9 +98,9 @@ def daily_usage(events: DataFrame) -> DataFrame:
 def trailing_counts(
     events: DataFrame, key_col, date_col, as_of: _dt.date | str, days: int = 90, distinct_col: str | None = None
 ) -> DataFrame:
-    """Per key, events dated in the ``days`` up to and including ``as_of``."""
+    """Per key, events dated from ``as_of`` minus ``days`` through ``as_of``, both included."""
     d = as_date(as_of)
-    e = events.filter(date_col.between(F.date_sub(d, days - 1), d) & key_col.isNotNull())
+    e = events.filter(date_col.between(F.date_sub(d, days), d) & key_col.isNotNull())
     agg = F.count_distinct(distinct_col) if distinct_col else F.count(F.lit(1))
     return e.groupBy(key_col.alias("_key")).agg(agg.alias("n"))
 

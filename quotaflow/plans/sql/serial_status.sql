@@ -1,0 +1,7 @@
+-- Final status per evaluation unit from its shipment ledger.
+WITH g AS (
+  SELECT l_orderkey AS deal_key, l_partkey AS item_key, l_linenumber AS serial, count(*) AS shipped,
+         count(*) FILTER (WHERE l_returnflag = 'R') AS returned, count(*) FILTER (WHERE l_returnflag = 'A') AS sold
+  FROM lineitem GROUP BY ALL
+)
+SELECT *, CASE WHEN sold > 0 THEN 'Sold' WHEN returned > 0 THEN 'Returned' WHEN shipped > 0 THEN 'Shipped' ELSE 'Unknown' END AS status FROM g

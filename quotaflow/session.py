@@ -15,10 +15,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
-STORE_CONF_KEY = "quotaflow.store.dir"
+STORE_CONF_KEY = "spark.quotaflow.store.dir"
 
 
 def build_session(
@@ -80,7 +81,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def store_dir(spark: SparkSession) -> str:
     """Folder where refresh jobs keep their tables when no path is given.
 
-    ``quotaflow.store.dir`` wins; otherwise a ``quotaflow-store`` folder
+    ``spark.quotaflow.store.dir`` wins; otherwise a ``quotaflow-store`` folder
     beside the checkpoints, which is shared storage on a cluster.
     """
     configured = spark.conf.get(STORE_CONF_KEY, None)
