@@ -52,17 +52,21 @@ def with_fiscal(df: DataFrame, date_col: str, calendar: DataFrame, prefix: str =
 
 
 def as_of_fiscal(calendar: DataFrame, as_of: _dt.date | str) -> dict[str, Column]:
-    """Fiscal year, quarter and month of ``as_of`` as scalar subqueries.
+    """Fiscal year, quarter and month of ``as_of`` from one scalar subquery.
 
-    Each value is evaluated once by Spark and inlined, so no join is needed;
-    NULL when ``as_of`` lies outside the calendar.
+    Spark evaluates the subquery once and inlines its value, so no join is
+    needed; values are NULL when ``as_of`` lies outside the calendar.
     """
-    row = calendar.filter(F.col("date") == as_of_date(as_of))
-    return {
-        "year": row.select(F.max("fiscal_year")).scalar(),
-        "quarter": row.select(F.max("fiscal_quarter")).scalar(),
-        "month": row.select(F.max("fiscal_month")).scalar(),
-    }
+    now = (
+        calendar.filter(F.col("date") == as_of_date(as_of))
+        .select(F.max(F.struct(
+            F.col("fiscal_year").alias("year"),
+            F.col("fiscal_quarter").alias("quarter"),
+            F.col("fiscal_month").alias("month"),
+        )))
+        .scalar()
+    )
+    return {"year": now.getField("year"), "quarter": now.getField("quarter"), "month": now.getField("month")}
 
 
 def as_of_date(as_of: _dt.date | str | Column) -> Column:

@@ -128,16 +128,13 @@ def latest_pass(exams: DataFrame, as_of: _dt.date | str | None = None) -> DataFr
 def accreditation_matrix(roster: DataFrame, exams: DataFrame, as_of: _dt.date | str, remind_days: int = REMIND_DAYS) -> DataFrame:
     """Every roster employee by every exam code, with latest completion and reminder.
 
-    The course list is small and bounded; it is gathered into one row, attached
-    to each employee and exploded, which Spark plans as a one-row broadcast.
+    The course catalogue is small and bounded; Spark computes it once as a
+    scalar subquery and each employee row explodes it, so no join is needed.
     """
-    courses = exams.filter(F.col("exam_code").isNotNull()).agg(
-        F.array_sort(F.collect_set("exam_code")).alias("courses")
-    )
-    r = roster.select("employee_id", norm_email("email").alias("person"))
-    grid = r.join(F.broadcast(courses), how="inner").select(
-        "employee_id", "person", F.explode("courses").alias("course")
-    )
+    courses = exams.filter(F.col("exam_code").isNotNull()).select(
+        F.array_sort(F.collect_set("exam_code"))
+    ).scalar()
+    grid = roster.select("employee_id", norm_email("email").alias("person"), F.explode(courses).alias("course"))
     lp = latest_pass(exams, as_of).withColumnRenamed("exam_code", "course")
     j = grid.join(lp, ["person", "course"], "left")
     d = as_date(as_of)
