@@ -100,3 +100,34 @@ def apply_access(facts: DataFrame, access: DataFrame, user_id, district_col: str
     mine = access.filter(F.col("user_id") == (user_id if not isinstance(user_id, str) else F.lit(user_id)))
     mine = mine.select(F.col("district_id").alias("_d")).distinct()
     return facts.join(mine, facts[district_col] == mine["_d"], "left_semi")
+
+
+def subdivision_access(
+    deals: DataFrame, plan_active: DataFrame, subordinates: DataFrame
+) -> DataFrame:
+    """District access granted by CRM sub-division and passed up the management chain.
+
+    An active employee holds the sub-divisions of deals they own or support
+    as SE; a manager also holds those of everyone beneath them
+    (``subordinates`` is (manager_key, employee_key) by numeric employee id).
+    Each held sub-division grants the districts its deals are booked in.
+    ``via`` is 'own' or 'subordinate'; own wins.
+    """
+    users = plan_active.select(
+        F.col("employee_id"), F.col("employee_id").try_cast("bigint").alias("employee_key"),
+        blank_to_null("user_id").alias("_uid"),
+    ).filter(F.col("_uid").isNotNull() & F.col("employee_key").isNotNull())
+    d = deals.select("owner_id", "se_owner_id", blank_to_null("sub_division").alias("sub_division"), "territory_id")
+    people = d.select(F.col("owner_id").alias("_uid"), "sub_division").unionByName(
+        d.select(F.trim("se_owner_id").alias("_uid"), "sub_division")
+    ).filter(F.col("sub_division").isNotNull()).distinct()
+    own = people.join(users, "_uid").select("employee_key", F.col("sub_division").alias("district_id")).distinct()
+    held = access_districts(own, subordinates, users.select("employee_key"))
+    districts = d.filter(F.col("territory_id").isNotNull() & F.col("sub_division").isNotNull()).select(
+        F.col("sub_division").alias("_sd"), F.substring("territory_id", 1, DISTRICT_ID_LENGTH).alias("district_id")
+    ).distinct()
+    out = held.withColumnRenamed("district_id", "sub_division").join(
+        districts, F.col("sub_division") == F.col("_sd")
+    )
+    named = out.join(users.select("employee_key", "employee_id").distinct(), "employee_key")
+    return named.select("employee_id", "sub_division", "district_id", "via")

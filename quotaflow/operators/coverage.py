@@ -245,3 +245,26 @@ def role_classify(plan_active: DataFrame, roster: DataFrame, rules=DEFAULT_ROLE_
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
     role = out.otherwise(F.trim("sales_group"))
     return j.select("employee_id", role.alias("role"))
+
+
+def identity_backfill(plan: DataFrame) -> DataFrame:
+    """Fill a missing CRM user id from the latest plan row of the same name that has one.
+
+    Names match trimmed and case-insensitive; "latest" is the last such row in
+    file order. ``user_id_source`` is 'plan' when the row had an id,
+    'backfilled' when one was found, NULL otherwise.
+    """
+    if "_row" not in plan.columns:
+        plan = plan.withColumn("_row", F.monotonically_increasing_id())
+    order = [c for c in ("_file", "_row") if c in plan.columns]
+    rows = plan.select(
+        F.trim("employee_id").alias("employee_id"), "name", norm_label("name").alias("_name"),
+        F.nullif(F.trim("user_id"), F.lit("")).alias("_uid"), F.struct(*order).alias("_ord"),
+    )
+    known = rows.filter(F.col("_uid").isNotNull()).groupBy("_name").agg(F.max_by("_uid", "_ord").alias("_fill"))
+    j = rows.join(known, "_name", "left")
+    return j.select(
+        "employee_id", "name",
+        F.coalesce("_uid", "_fill").alias("user_id"),
+        F.when(F.col("_uid").isNotNull(), F.lit("plan")).when(F.col("_fill").isNotNull(), F.lit("backfilled")).alias("user_id_source"),
+    )

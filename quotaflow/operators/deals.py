@@ -441,3 +441,61 @@ def forecast_matrix(deals_in_scope: DataFrame, calendar: DataFrame) -> DataFrame
     return j.groupBy("fiscal_year", "fiscal_month", F.trim("forecast_category").alias("category")).agg(
         F.count(F.lit(1)).alias("deal_count"), sum_money("amount_usd").alias("amount_usd")
     )
+
+
+def pooled_credit(
+    facts: DataFrame, se_rosters: DataFrame, se_quota: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Credit covering SEs with the splits of their territories.
+
+    ``facts`` are kept splits with ``deal_se_owner_id`` and ``deal_close_date``;
+    ``se_rosters`` is (territory_id, se_user_id) of covering SEs; ``se_quota``
+    is (se_user_id, fiscal_year, fiscal_quarter, se_quarter_quota).
+
+    A split is temp when the deal's SE owner does not cover the split's
+    territory (a split without SE owner is never temp). A non-temp split goes
+    in full to every SE covering its territory (``credited`` true); a temp
+    split goes to its SE owner only, uncredited. SE quarters with quota but no
+    rows keep a 'No deals' row. Rows are not additive across SEs: one split
+    appears once per credited SE.
+    """
+    f = fiscal_join(facts, calendar)
+    se = blank_to_null("deal_se_owner_id")
+    r = se_rosters.select(F.col("territory_id").alias("_rt"), F.col("se_user_id").alias("_rse")).distinct()
+    owner_covers = f.join(r, (f["territory_id"] == r["_rt"]) & (se == r["_rse"]), "left").select(
+        *[F.col(c) for c in f.columns], F.col("_rse").isNotNull().alias("_covers")
+    )
+    is_temp = se.isNotNull() & ~F.col("_covers")
+    temp = owner_covers.filter(is_temp).select(
+        *f.columns, se.alias("se_user_id"), F.lit(True).alias("is_temp"), F.lit(False).alias("credited")
+    )
+    pooled = owner_covers.filter(~is_temp).join(r, owner_covers["territory_id"] == r["_rt"], "inner").select(
+        *f.columns, F.col("_rse").alias("se_user_id"), F.lit(False).alias("is_temp"), F.lit(True).alias("credited")
+    )
+    rows = temp.unionByName(pooled).withColumn("row_type", F.lit("Split"))
+    q = se_quota.select(
+        F.col("se_user_id").alias("_qse"), F.col("fiscal_year").alias("_qy"),
+        F.col("fiscal_quarter").alias("_qq"), "se_quarter_quota",
+    )
+    with_q = rows.join(
+        q, (rows["se_user_id"] == q["_qse"]) & (rows["fq_year"] == q["_qy"]) & (rows["fq_quarter"] == q["_qq"]), "left"
+    ).drop("_qse", "_qy", "_qq")
+    seen = rows.select(F.col("se_user_id").alias("_s"), F.col("fq_year").alias("_y"), F.col("fq_quarter").alias("_q")).distinct()
+    idle = se_quota.join(
+        seen,
+        (se_quota["se_user_id"] == seen["_s"]) & (se_quota["fiscal_year"] == seen["_y"]) & (se_quota["fiscal_quarter"] == seen["_q"]),
+        "left_anti",
+    ).select(
+        F.lit("No deals").alias("row_type"), "se_user_id",
+        F.col("fiscal_year").alias("fq_year"), F.col("fiscal_quarter").alias("fq_quarter"), "se_quarter_quota",
+    )
+    return with_q.unionByName(idle, allowMissingColumns=True)
+
+
+def fiscal_join(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add ``fq_year``, ``fq_quarter`` and ``fq_month`` of the deal close date."""
+    cal = calendar.select(
+        F.col("date").alias("_fd"), F.col("fiscal_year").alias("fq_year"),
+        F.col("fiscal_quarter").alias("fq_quarter"), F.col("fiscal_month").alias("fq_month"),
+    )
+    return facts.join(cal, facts["deal_close_date"] == cal["_fd"], "left").drop("_fd")

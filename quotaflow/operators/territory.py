@@ -244,3 +244,40 @@ def derive_crosswalk(deals: DataFrame) -> DataFrame:
         F.col("b.d").alias("crm_division"),
         F.col("b.s").alias("crm_sub_division"),
     )
+
+
+# Role type marking inside-sales territories, and the root that replaces the
+# hierarchy code when such a territory moves to the alternate tree. The root
+# keeps the hierarchy code's length, so prefix lengths still name levels.
+INSIDE_ROLE_TYPE = "inside"
+ALTERNATE_ROOT = "IS"
+
+
+def inside_sales_nodes(export: DataFrame, role_type: str = INSIDE_ROLE_TYPE) -> DataFrame:
+    """Valid nodes whose latest row carries the inside-sales role type."""
+    v = valid_rows(export)
+    latest = v.groupBy("territory_id").agg(F.max_by(F.col("role_type"), F.col("ordinal")).alias("rt"))
+    return latest.filter(F.lower(F.trim("rt")) == role_type.lower()).select("territory_id")
+
+
+def territory_remap(
+    df: DataFrame, territory_col: str, inside_nodes: DataFrame, alternate_root: str = ALTERNATE_ROOT
+) -> DataFrame:
+    """Tag rows in inside-sales territories and move them under the alternate tree.
+
+    Adds ``is_inside_sales`` and ``remapped_territory_id`` (the id with its
+    hierarchy code replaced by ``alternate_root``; unchanged when not inside
+    sales) and ``remapped_district_id``.
+    """
+    nodes = inside_nodes.select(F.col("territory_id").alias("_inside")).distinct()
+    j = df.join(nodes, df[territory_col] == nodes["_inside"], "left")
+    inside = F.col("_inside").isNotNull()
+    tid = F.col(territory_col)
+    remapped = F.when(inside, F.concat(F.lit(alternate_root), F.substring(tid, len(alternate_root) + 1, 1 << 20))).otherwise(tid)
+    out = j.select(
+        "*",
+        inside.alias("is_inside_sales"),
+        remapped.alias("remapped_territory_id"),
+        F.substring(remapped, 1, DISTRICT_ID_LENGTH).alias("remapped_district_id"),
+    )
+    return out.drop("_inside")

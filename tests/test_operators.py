@@ -265,3 +265,49 @@ def test_portfolio_residual_rows(spark):
     )
     got = {(r.deal_id, r.family): r.family_usd for r in dl.portfolio_breakdown(deals, lines, products).collect()}
     assert got == {("d1", "Fam A"): Decimal("70.00"), ("d1", "Fam B"): Decimal("30.00"), ("d2", "Unclassified"): Decimal("50.00")}
+
+
+def test_pooled_credit_goes_to_every_covering_se(spark):
+    cal = spark.createDataFrame([(dt.date(2023, 6, 1), 2024, 2, 5)],
+                                "date date, fiscal_year int, fiscal_quarter int, fiscal_month int")
+    facts = spark.createDataFrame(
+        [("s1", "d1", "own", "T1", Decimal("100"), Decimal("100.00"), dt.date(2023, 6, 1), "se1"),
+         ("s2", "d2", "own", "T1", Decimal("100"), Decimal("50.00"), dt.date(2023, 6, 1), "se9")],
+        "split_id string, deal_id string, owner_id string, territory_id string, percent decimal(5,2), "
+        "amount_usd decimal(20,2), deal_close_date date, deal_se_owner_id string",
+    )
+    rosters = spark.createDataFrame([("T1", "se1"), ("T1", "se2")], "territory_id string, se_user_id string")
+    quota_rows = spark.createDataFrame(
+        [("se1", 2024, 2, Decimal("10")), ("se3", 2024, 1, Decimal("5"))],
+        "se_user_id string, fiscal_year int, fiscal_quarter int, se_quarter_quota decimal(20,2)",
+    )
+    rows = {(r.row_type, r.split_id, r.se_user_id): (r.amount_usd, r.is_temp, r.credited)
+            for r in dl.pooled_credit(facts, rosters, quota_rows, cal).collect()}
+    assert rows[("Split", "s1", "se1")] == (Decimal("100.00"), False, True)
+    assert rows[("Split", "s1", "se2")] == (Decimal("100.00"), False, True)
+    assert rows[("Split", "s2", "se9")] == (Decimal("50.00"), True, False)
+    assert ("No deals", None, "se3") in rows and len(rows) == 4
+
+
+def test_territory_remap_moves_inside_sales(spark):
+    ex = spark.createDataFrame(
+        [(1, "WW_AMR_A01_R01_D01_T01", "Q1 FY22", "Territory", "T1", None, "Inside", "1", None, None),
+         (2, "WW_AMR_A01_R01_D01_T02", "Q1 FY22", "Territory", "T2", None, "Field", "1", None, None)],
+        EXPORT_SCHEMA,
+    )
+    df = spark.createDataFrame([("d1", "WW_AMR_A01_R01_D01_T01"), ("d2", "WW_AMR_A01_R01_D01_T02"), ("d3", None)],
+                               "deal_id string, territory_id string")
+    got = {r.deal_id: (r.is_inside_sales, r.remapped_territory_id) for r in
+           territory.territory_remap(df, "territory_id", territory.inside_sales_nodes(ex)).collect()}
+    assert got == {"d1": (True, "IS_AMR_A01_R01_D01_T01"), "d2": (False, "WW_AMR_A01_R01_D01_T02"), "d3": (False, None)}
+
+
+def test_identity_backfill_uses_latest_same_name(spark):
+    plan = plan_rows(spark, [
+        ("1", "Ann Example", "uA", "Field Sales", "", None, None),
+        ("2", "ann example ", "uB", "Field Sales", "", None, None),
+        ("3", "Ann Example", None, "Field Sales", "", None, None),
+        ("4", "Solo Example", " ", "Field Sales", "", None, None),
+    ])
+    got = {r.employee_id: (r.user_id, r.user_id_source) for r in cov.identity_backfill(plan).collect()}
+    assert got == {"1": ("uA", "plan"), "2": ("uB", "plan"), "3": ("uB", "backfilled"), "4": (None, None)}
