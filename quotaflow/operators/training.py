@@ -208,3 +208,49 @@ def training_required(status: DataFrame) -> DataFrame:
         F.count(F.when(required, F.lit(1))).alias("required_count"),
         F.count(F.when(completed, F.lit(1))).alias("completed_count"),
     )
+
+
+def training_log(exams: DataFrame) -> DataFrame:
+    """One training log entry per distinct exam attempt.
+
+    Columns: person, activity_type ('Exam'), activity (the exam code),
+    activity_date, outcome ('Passed', 'Failed' or 'Unknown') and source.
+    Other sources (campaign attendance, learning paths, courses) union in
+    with the same columns.
+    """
+    grade = norm_label("grade")
+    return exam_rows(exams).filter(F.col("person").isNotNull()).select(
+        "person",
+        F.lit("Exam").alias("activity_type"),
+        F.col("exam_code").alias("activity"),
+        F.col("exam_date").alias("activity_date"),
+        F.when(grade == "pass", F.lit("Passed")).when(grade == "fail", F.lit("Failed")).otherwise(F.lit("Unknown")).alias("outcome"),
+        F.lit("exams").alias("source"),
+    ).distinct()
+
+
+def partner_enablement(exams: DataFrame, roster: DataFrame, credentials: dict[str, str] = CREDENTIALS) -> DataFrame:
+    """Certification profile of partner engineers (exam takers not on the roster).
+
+    Per person: their e-mail domain, attempts, distinct passed codes, latest
+    exam date and one flag per credential: 1 passed, 0 attempted without a
+    pass, -1 never attempted.
+    """
+    e = exam_rows(exams).filter(F.col("person").isNotNull()).withColumn(
+        "credential", credential_of(F.col("exam_code"), credentials)
+    )
+    staff = roster_emails(roster).select(F.col("person").alias("_staff")).distinct()
+    partners = e.join(staff, e["person"] == staff["_staff"], "left_anti")
+    is_pass = F.coalesce(F.col("is_pass"), F.lit(False))
+    flags = []
+    for name in credentials.values():
+        tried = F.max((F.col("credential") == name).cast("int"))
+        passed = F.max(((F.col("credential") == name) & is_pass).cast("int"))
+        flags.append(F.when(passed == 1, F.lit(1)).when(tried == 1, F.lit(0)).otherwise(F.lit(-1)).alias(f"{name.lower()}_skill"))
+    return partners.groupBy("person").agg(
+        F.substring_index(F.first("person"), "@", -1).alias("partner_domain"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_distinct(F.when(is_pass, F.col("exam_code"))).alias("passed_codes"),
+        F.max("exam_date").alias("latest_exam_date"),
+        *flags,
+    )

@@ -107,3 +107,14 @@ def serial_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final status of each evaluation unit from its shipment ledger."""
     ledger = inventory.lineitem_ledger(tables(spark, data_dir).lineitem)
     return inventory.serial_status(ledger, ["deal_key", "item_key", "serial"])
+
+
+def training_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training log from the available learning sources (exam attempts)."""
+    return training.training_log(tables(spark, data_dir).exams)
+
+
+def partner_enablement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner engineers with credential skill flags, attempts and passed codes."""
+    t = tables(spark, data_dir)
+    return training.partner_enablement(t.exams, t.org_roster)

@@ -291,3 +291,25 @@ def account_planning_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("deals", F.lit(0)).cast("bigint").alias("deals"),
         F.when(F.col("account_id").isNotNull(), F.count("account_id").over(w)).alias("running_accounts"),
     )
+
+
+def partner_deals_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner deals with their lines in USD and product family; deals without lines kept.
+
+    One row per line of a deal that has a partner or distributor, or one row
+    with NULL line fields for such a deal without lines.
+    """
+    t = tables(spark, data_dir)
+    d = t.deals.filter(F.col("partner_id").isNotNull() | F.col("distributor_id").isNotNull()).select(
+        "deal_id", "partner_id", "distributor_id", "account_id", "stage", "close_date", "amount_usd"
+    )
+    lines = dl.line_to_usd(t.deals, t.deal_lines)
+    prod = t.products.select(F.col("product_id").alias("_pid"), "family")
+    raw = t.deal_lines.select(F.col("line_id").alias("_lid"), "product_id")
+    l = lines.join(raw, lines["line_id"] == raw["_lid"]).join(prod, F.col("product_id") == F.col("_pid"), "left")
+    l = l.select(F.col("deal_id").alias("_ldid"), "line_id", "product_id", "family", "line_usd")
+    j = d.join(l, d["deal_id"] == l["_ldid"], "left")
+    return j.select(
+        "deal_id", "partner_id", "distributor_id", "account_id", "stage", stage_outcome("stage").alias("outcome"),
+        "close_date", "amount_usd", "line_id", "product_id", "family", "line_usd",
+    )

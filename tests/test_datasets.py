@@ -6,12 +6,12 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from quotaflow.plans import activity, calendar, jobs, organization, oracles, pipeline, reports
+from quotaflow.plans import activity, attainment, calendar, extracts, jobs, organization, oracles, pipeline, reports
 from quotaflow.sources.tables import TABLE_COLUMNS
 from quotaflow.streaming import usage_rollup
 from quotaflow.testing import compare, register_tables
 
-MODULES = (activity, calendar, jobs, organization, pipeline, reports, usage_rollup)
+MODULES = (activity, attainment, calendar, extracts, jobs, organization, pipeline, reports, usage_rollup)
 
 
 def dataset(name):
@@ -68,6 +68,10 @@ def _keyed(name):
         "territory_flatten": ["territory_id", "fiscal_year"], "quota_ancestors": ["territory_id", "fiscal_year", "fiscal_quarter"],
         "first_use": ["login", "tool"], "cert_sequence": ["event_id"], "district_access": ["user_id", "district_id"],
         "employee_quota": ["employee_id", "measure", "period"], "portfolio_breakdown": ["deal_id", "family"],
+        "performance_long": ["employee_id", "measure", "period"], "blended_attainment": ["employee_id", "period"],
+        "attainment_report": ["employee_id", "period"], "territory_remap": ["deal_id"],
+        "identity_backfill": ["employee_id"], "channel_executive_extract": ["district_id", "fiscal_year", "fiscal_quarter"],
+        "team_activity_report": ["employee_id"], "open_deals_attainment_extract": ["owner_id"],
     }.get(name)
 
 
@@ -75,6 +79,11 @@ ODD_DATASETS = sorted(set(oracles.oracle_queries()) | {
     "coverage_expand", "org_paths", "district_access", "employee_quota", "portfolio_breakdown",
     "coverage_by_territory", "delegate_access", "employee_home_quota", "overlay_resolve", "role_classify",
     "org_levels", "subordinate_access", "column_lengths", "coverage_alignment", "manager_weekly_extract",
+    "pooled_credit", "participation_extract", "geo_deal_extract", "inside_sales_extract", "territory_remap",
+    "territory_crosswalk", "identity_backfill", "subdivision_access", "open_deals_attainment_extract",
+    "territory_analysis_extract", "channel_executive_extract", "team_activity_report", "account_planning_report",
+    "performance_long", "blended_attainment", "attainment_history", "attainment_report", "training_log",
+    "partner_enablement_report", "partner_deals_extract", "quota_resolve",
 })
 
 

@@ -311,3 +311,27 @@ def test_identity_backfill_uses_latest_same_name(spark):
     ])
     got = {r.employee_id: (r.user_id, r.user_id_source) for r in cov.identity_backfill(plan).collect()}
     assert got == {"1": ("uA", "plan"), "2": ("uB", "plan"), "3": ("uB", "backfilled"), "4": (None, None)}
+
+
+def test_blended_attainment_zero_quota_rules(spark):
+    from quotaflow.operators import attainment as att
+
+    rows = [
+        ("a", "M1", "FY", Decimal("100"), Decimal("80")), ("a", "M2", "FY", None, None),
+        ("b", "M1", "FY", Decimal("100"), Decimal("80")), ("b", "M2", "FY", Decimal("50"), Decimal("40")),
+        ("c", "M1", "FY", Decimal("100"), Decimal("80")), ("c", "M2", "FY", Decimal("0"), Decimal("0")),
+    ]
+    perf = spark.createDataFrame(rows, "employee_id string, measure string, period string, quota decimal(20,2), actual decimal(20,2)")
+    got = {r.employee_id: r.blended_ratio for r in att.blended_attainment(perf).collect()}
+    assert got == {"a": Decimal("0.8000"), "b": Decimal("0.8000"), "c": None}
+
+
+def test_attainment_history_rounds_before_pass(spark):
+    from quotaflow.operators import attainment as att
+
+    yearly = spark.createDataFrame(
+        [("a", 2024, Decimal("0")), ("b", 2024, Decimal("0.994")), ("c", 2024, Decimal("0.996")), ("d", 2024, None)],
+        "employee_id string, fiscal_year int, ratio decimal(12,4)",
+    )
+    got = {r.employee_id: r.passed for r in att.attainment_history(yearly).collect()}
+    assert got == {"a": None, "b": 0, "c": 1, "d": None}
