@@ -268,3 +268,19 @@ def identity_backfill(plan: DataFrame) -> DataFrame:
         F.coalesce("_uid", "_fill").alias("user_id"),
         F.when(F.col("_uid").isNotNull(), F.lit("plan")).when(F.col("_fill").isNotNull(), F.lit("backfilled")).alias("user_id_source"),
     )
+
+
+# Length of a district id: the territory prefix four levels down.
+DISTRICT_ID_LENGTH = 18
+
+
+def coverage_collapse(coverage: DataFrame, id_length: int = DISTRICT_ID_LENGTH) -> DataFrame:
+    """Fold leaf territory assignments up to their ancestor at ``id_length``
+    characters (districts by default): one row per employee and ancestor.
+
+    Rows whose id is shorter than ``id_length`` (above the target level) are
+    kept as they are.
+    """
+    tid = F.trim("territory_id")
+    folded = F.when(F.length(tid) >= id_length, F.substring(tid, 1, id_length)).otherwise(tid)
+    return coverage.select("employee_id", folded.alias("territory_id")).distinct()

@@ -499,3 +499,65 @@ def fiscal_join(facts: DataFrame, calendar: DataFrame) -> DataFrame:
         F.col("fiscal_quarter").alias("fq_quarter"), F.col("fiscal_month").alias("fq_month"),
     )
     return facts.join(cal, facts["deal_close_date"] == cal["_fd"], "left").drop("_fd")
+
+
+def rule_label(value: Column, rules, default: str | None = None) -> Column:
+    """First-match label from ordered rules.
+
+    ``rules`` is a sequence of ``(kind, pattern, label)`` with kind 'equals',
+    'prefix' or 'contains'; matching trims the value and ignores case. The
+    first rule that matches wins; no match gives ``default``.
+    """
+    v = F.lower(F.trim(value))
+    out = None
+    for kind, pattern, label in rules:
+        p = pattern.lower()
+        cond = {"equals": v == p, "prefix": v.startswith(p), "contains": v.contains(p)}[kind]
+        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
+    fallback = F.lit(default) if default is not None else F.lit(None).cast("string")
+    return fallback if out is None else out.otherwise(fallback)
+
+
+def comp_classify(facts: DataFrame, alignment: DataFrame) -> DataFrame:
+    """How each kept split's SE is compensated, with a temp-coverage check.
+
+    ``facts`` carry ``deal_id`` and ``percent``; ``alignment`` is the output of
+    :func:`coverage_alignment`. No SE owner: 'Need SE owner'. A split under
+    100% or an aligned SE: 'Retire quota'. Otherwise 'Temp coverage'.
+    ``temp_check`` flags 'Missing entry' for temp coverage without a live
+    temp-coverage split, and 'Unexpected entry' for a quota-retiring split
+    whose SE nevertheless has one.
+    """
+    a = alignment.select(
+        F.col("deal_id").alias("_adid"), "se_owner_id", "alignment", "temp_record",
+    )
+    j = facts.join(a, facts["deal_id"] == a["_adid"], "left").drop("_adid")
+    comp = (
+        F.when(F.col("se_owner_id").isNull(), F.lit("Need SE owner"))
+        .when(F.coalesce(F.col("percent") < 100, F.lit(False)) | (F.col("alignment") == "Aligned"), F.lit("Retire quota"))
+        .otherwise(F.lit("Temp coverage"))
+    )
+    check = (
+        F.when((comp == "Temp coverage") & (F.col("temp_record") == "Missing"), F.lit("Missing entry"))
+        .when((comp == "Retire quota") & (F.col("temp_record") == "Present"), F.lit("Unexpected entry"))
+    )
+    return j.withColumn("comp_class", comp).withColumn("temp_check", check)
+
+
+def pipeline_vs_quota(facts: DataFrame, quota: DataFrame) -> DataFrame:
+    """Pipeline by SE, fiscal year, quarter and forecast category, with the
+    SE's quarter quota stacked as one more category, 'Quota'.
+
+    ``facts``: se_owner_id, fiscal_year, fiscal_quarter, forecast_category,
+    amount_usd. ``quota``: user_id, fiscal_year, fiscal_quarter, quota.
+    Pipeline is summed before the union, so quota is never repeated per deal.
+    """
+    pipe = facts.filter(F.col("se_owner_id").isNotNull()).groupBy(
+        F.col("se_owner_id").alias("user_id"), "fiscal_year", "fiscal_quarter",
+        F.coalesce(F.trim("forecast_category"), F.lit("Unknown")).alias("category"),
+    ).agg(sum_money("amount_usd").alias("amount"))
+    q = quota.select(
+        "user_id", "fiscal_year", "fiscal_quarter", F.lit("Quota").alias("category"),
+        F.col("quota").cast(MONEY).alias("amount"),
+    )
+    return pipe.unionByName(q)

@@ -219,3 +219,15 @@ def month_window(calendar: DataFrame, as_of: _dt.date | str, months: int = 24) -
         .filter((ordinal <= current) & (ordinal > current - months))
         .distinct()
     )
+
+
+def period_to_days(periods: DataFrame, start_col: str = "start_date", end_col: str = "end_date") -> DataFrame:
+    """One row per day of each inclusive start-end range, as column ``date``.
+
+    Ranges with a missing end or an end before the start give no rows. Each
+    range expands inside its own task (no shuffle).
+    """
+    ok = F.col(start_col).isNotNull() & F.col(end_col).isNotNull() & (F.col(end_col) >= F.col(start_col))
+    return periods.filter(ok).select(
+        "*", F.explode(F.sequence(F.col(start_col), F.col(end_col), F.expr("interval 1 day"))).alias("date")
+    )

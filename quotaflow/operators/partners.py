@@ -1,4 +1,5 @@
-"""Partner operators: repeat business and scorecards.
+"""Partner operators: population, contact matching, attribution, repeat
+business, quote counts and scorecards.
 
 Per-partner and per-account groups may be very uneven (one account can hold a
 large share of deals), so these are aggregations with map-side partial
@@ -10,8 +11,140 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from typing import NamedTuple
+
+from pyspark.sql import Column
+
 from quotaflow.functions.numbers import MONEY, sum_money
 from quotaflow.functions.stages import stage_outcome
+from quotaflow.functions.text import norm_email, norm_label, normalize_login, not_true, text_is_true
+
+# Account types that make an account a channel partner.
+PARTNER_TYPES = ("Reseller", "Distributor")
+# Contact role of a partner's systems engineer.
+PARTNER_ENGINEER_ROLE = "Partner SE"
+
+
+class PartnerPopulation(NamedTuple):
+    partners: DataFrame
+    contacts: DataFrame
+
+
+def partner_population(accounts: DataFrame, contacts: DataFrame, scoped_deals: DataFrame) -> PartnerPopulation:
+    """The partner accounts and partner contacts a channel report covers.
+
+    Partners: accounts typed Reseller or Distributor, plus every partner
+    account named on an in-scope deal. Contacts: partner engineers of such
+    accounts or members of the partner programme, plus every partner engineer
+    named on an in-scope deal. ``scoped_deals`` is already filtered to scope;
+    it carries ``partner_id`` and ``partner_contact_id``. Both outputs are
+    distinct key lists (left semi joins keep the attribute rows whole).
+    """
+    is_partner_type = norm_label("type").isin(*[t.lower() for t in PARTNER_TYPES])
+    partner_ids = (
+        accounts.filter(is_partner_type).select(F.col("account_id").alias("_pid"))
+        .unionByName(scoped_deals.filter(F.col("partner_id").isNotNull()).select(F.col("partner_id").alias("_pid")))
+        .distinct()
+    )
+    partners = accounts.join(partner_ids, accounts["account_id"] == partner_ids["_pid"], "left_semi")
+    typed = accounts.filter(is_partner_type).select(F.col("account_id").alias("_aid"))
+    engineers = contacts.join(typed, contacts["account_id"] == typed["_aid"], "left_semi").filter(
+        norm_label("role_type") == PARTNER_ENGINEER_ROLE.lower()
+    )
+    members = contacts.filter(text_is_true("in_program"))
+    contact_ids = (
+        engineers.select(F.col("contact_id").alias("_cid"))
+        .unionByName(members.select(F.col("contact_id").alias("_cid")))
+        .unionByName(
+            scoped_deals.filter(F.col("partner_contact_id").isNotNull()).select(F.col("partner_contact_id").alias("_cid"))
+        )
+        .distinct()
+    )
+    chosen = contacts.join(contact_ids, contacts["contact_id"] == contact_ids["_cid"], "left_semi")
+    return PartnerPopulation(partners, chosen)
+
+
+def newest_live_contacts(contacts: DataFrame) -> DataFrame:
+    """One contact per normalised e-mail: the newest by creation time among
+    those not deleted (contact id breaks ties). Columns: ``email_key`` plus the
+    contact's ``contact_id``, ``name``, ``email`` and ``account_id``.
+
+    A max_by aggregate, so a shared e-mail with many records combines
+    map-side instead of sorting its rows in one task.
+    """
+    live = contacts.filter(F.col("email").isNotNull() & not_true("deleted"))
+    return live.groupBy(norm_email("email").alias("email_key")).agg(
+        F.max_by(
+            F.struct("contact_id", "name", "email", "account_id"), F.struct("created_at", "contact_id")
+        ).alias("c")
+    ).select("email_key", "c.*")
+
+
+def contact_resolve(
+    events: DataFrame,
+    contacts: DataFrame,
+    email_col: str = "login",
+    accounts: DataFrame | None = None,
+    login_suffix: str | None = None,
+) -> DataFrame:
+    """Attach to each activity row the newest live contact with its e-mail, and
+    that contact's partner account.
+
+    The activity e-mail is trimmed and lower-cased; a trailing
+    ``login_suffix`` (a portal marker on some logins) is removed first. Rows
+    without a matching contact keep NULL contact columns. With ``accounts``
+    the partner's name and type come along (``partner_name``,
+    ``partner_type``). Every activity row is kept exactly once, since the
+    contact side has one row per e-mail.
+    """
+    key = normalize_login(email_col, login_suffix) if login_suffix else norm_email(email_col)
+    c = newest_live_contacts(contacts).select(
+        "email_key",
+        F.col("contact_id"), F.col("name").alias("contact_name"),
+        F.col("email").alias("contact_email"), F.col("account_id").alias("partner_id"),
+    )
+    out = events.withColumn("_ekey", key).join(c, F.col("_ekey") == c["email_key"], "left").drop("_ekey", "email_key")
+    if accounts is not None:
+        a = accounts.select(
+            F.col("account_id").alias("_acc"), F.col("name").alias("partner_name"), F.col("type").alias("partner_type")
+        )
+        out = out.join(a, out["partner_id"] == a["_acc"], "left").drop("_acc")
+    return out
+
+
+def partner_attribution(deal_partner: Column | str, contact_partner: Column | str) -> Column:
+    """The deal's partner when the deal names one, else the contact's employer."""
+    dp = F.col(deal_partner) if isinstance(deal_partner, str) else deal_partner
+    cp = F.col(contact_partner) if isinstance(contact_partner, str) else contact_partner
+    return F.coalesce(dp, cp)
+
+
+def distributor_parent(deals: DataFrame, parents: DataFrame) -> DataFrame:
+    """Add ``parent_distributor`` and ``parent_distributor_theater`` to deals.
+
+    ``parents`` maps a distributor account id to a parent name and theater. A
+    deal with a distributor outside the mapping gets 'Other' for both; a deal
+    without a distributor gets NULL.
+    """
+    p = parents.select(
+        F.col("distributor_id").alias("_dist"), F.col("parent_name").alias("_pn"), F.col("theater").alias("_pt")
+    )
+    j = deals.join(p, deals["distributor_id"] == p["_dist"], "left")
+    has = F.col("distributor_id").isNotNull()
+    mapped = F.col("_dist").isNotNull()
+    return j.withColumn(
+        "parent_distributor", F.when(has & mapped, F.col("_pn")).when(has, F.lit("Other"))
+    ).withColumn(
+        "parent_distributor_theater", F.when(has & mapped, F.col("_pt")).when(has, F.lit("Other"))
+    ).drop("_dist", "_pn", "_pt")
+
+
+def quote_counts(quotes: DataFrame) -> DataFrame:
+    """Per deal: quotes created and quotes created by a partner (community quotes)."""
+    return quotes.filter(F.col("deal_id").isNotNull()).groupBy("deal_id").agg(
+        F.count("quote_id").alias("quotes_created"),
+        F.count(F.when(text_is_true("partner_created"), F.lit(1))).alias("partner_quotes_created"),
+    )
 
 
 def repeat_business(deals: DataFrame) -> DataFrame:

@@ -210,23 +210,70 @@ def training_required(status: DataFrame) -> DataFrame:
     )
 
 
-def training_log(exams: DataFrame) -> DataFrame:
-    """One training log entry per distinct exam attempt.
+# Attendance statuses that do not count as attending a campaign or event.
+NOT_ATTENDED = ("cancelled", "no show")
 
-    Columns: person, activity_type ('Exam'), activity (the exam code),
-    activity_date, outcome ('Passed', 'Failed' or 'Unknown') and source.
-    Other sources (campaign attendance, learning paths, courses) union in
-    with the same columns.
+
+def training_log(
+    exams: DataFrame,
+    attendance: DataFrame | None = None,
+    paths: DataFrame | None = None,
+    courses: DataFrame | None = None,
+) -> DataFrame:
+    """One training log: exam attempts plus any other sources given.
+
+    Columns: person, activity_type, activity, activity_date, outcome and
+    source. Exams give 'Passed', 'Failed' or 'Unknown'. ``attendance``
+    (person_email, campaign, attended_on, status) adds campaign attendance
+    except cancellations and no-shows; ``paths`` (person_email, path,
+    completed_on) and ``courses`` (person_email, course, completed_on) add
+    completed learning paths and courses. E-mails are trimmed and
+    lower-cased; identical entries are kept once.
     """
     grade = norm_label("grade")
-    return exam_rows(exams).filter(F.col("person").isNotNull()).select(
+    log = exam_rows(exams).filter(F.col("person").isNotNull()).select(
         "person",
         F.lit("Exam").alias("activity_type"),
         F.col("exam_code").alias("activity"),
         F.col("exam_date").alias("activity_date"),
         F.when(grade == "pass", F.lit("Passed")).when(grade == "fail", F.lit("Failed")).otherwise(F.lit("Unknown")).alias("outcome"),
         F.lit("exams").alias("source"),
-    ).distinct()
+    )
+    if attendance is not None:
+        log = log.unionByName(attendance.filter(
+            ~F.coalesce(norm_label("status").isin(*NOT_ATTENDED), F.lit(False))
+        ).select(
+            norm_email("person_email").alias("person"), F.lit("Campaign").alias("activity_type"),
+            F.col("campaign").alias("activity"), F.col("attended_on").alias("activity_date"),
+            F.lit("Attended").alias("outcome"), F.lit("attendance").alias("source"),
+        ))
+    for frame, kind, name_col, source in ((paths, "Learning Path", "path", "paths"), (courses, "Course", "course", "courses")):
+        if frame is not None:
+            log = log.unionByName(frame.filter(F.col("completed_on").isNotNull()).select(
+                norm_email("person_email").alias("person"), F.lit(kind).alias("activity_type"),
+                F.col(name_col).alias("activity"), F.col("completed_on").alias("activity_date"),
+                F.lit("Completed").alias("outcome"), F.lit(source).alias("source"),
+            ))
+    return log.filter(F.col("person").isNotNull()).distinct()
+
+
+def program_progress(enrolments: DataFrame) -> DataFrame:
+    """Per enrolment, the person's programme totals: assigned, completed, mean
+    percent complete and an 'n of m' label.
+
+    ``enrolments``: employee_id, program, status, percent_complete,
+    start_date, completed_on. Totals are one aggregate per person joined back
+    on the person, so a person with many enrolments combines map-side.
+    """
+    per = enrolments.groupBy("employee_id").agg(
+        F.count("program").alias("assigned_programs"),
+        F.count("completed_on").alias("completed_programs"),
+        F.avg(F.col("percent_complete").cast("double")).alias("mean_percent_complete"),
+    ).withColumn(
+        "progress_label",
+        F.concat_ws(" of ", F.col("completed_programs").cast("string"), F.col("assigned_programs").cast("string")),
+    )
+    return enrolments.join(per, "employee_id", "left")
 
 
 def partner_enablement(exams: DataFrame, roster: DataFrame, credentials: dict[str, str] = CREDENTIALS) -> DataFrame:
