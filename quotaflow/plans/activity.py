@@ -1,4 +1,4 @@
-"""Tool usage, certification, data-quality and evaluation-inventory datasets."""
+"""Tool usage, certification and data-quality datasets."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.operators import inventory, quality, training, usage
+from quotaflow.operators import quality, training, usage
 from quotaflow.plans.common import STANDARD_AS_OF, tables
 
 
@@ -103,12 +103,6 @@ def column_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.union_all([quality.column_lengths(getattr(t, n), n) for n in LENGTH_CHECKED_TABLES])
 
 
-def serial_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final status of each evaluation unit from its shipment ledger."""
-    ledger = inventory.lineitem_ledger(tables(spark, data_dir).lineitem)
-    return inventory.serial_status(ledger, ["deal_key", "item_key", "serial"])
-
-
 def training_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training log from the available learning sources (exam attempts)."""
     return training.training_log(tables(spark, data_dir).exams)

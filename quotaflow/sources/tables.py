@@ -55,11 +55,6 @@ TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
     "tool_usage": (
         "event_id", "tool", "login", "company_type", "action", "created_at", "deleted_at",
     ),
-    "lineitem": (
-        "l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_quantity",
-        "l_extendedprice", "l_discount", "l_tax", "l_returnflag", "l_linestatus",
-        "l_shipdate",
-    ),
 }
 
 
