@@ -23,6 +23,8 @@ STAFF_LOOKBACK_DAYS = 730
 WIDE_COURSES = ("ACE-100", "ACE-200", "ARP-300", "EXP-400", "CLD-150")
 # Reminder window around as_of for expiring credentials, in days.
 REMIND_DAYS = 90
+# Largest exam catalogue the accreditation grid spreads over every employee.
+CATALOGUE_LIMIT = 10_000
 
 
 def exam_rows(exams: DataFrame) -> DataFrame:
@@ -80,8 +82,12 @@ def cert_latest(
 def cert_sequence(exams: DataFrame, as_of: _dt.date | str) -> DataFrame:
     """Attempt numbering and first / latest dates per person, with an expiry flag.
 
-    Per-person dates and first-in-category come from aggregates; only the
-    attempt number needs an ordered window.
+    Per-person dates and first-in-category come from aggregates. The attempt
+    number is the count of the person's attempts on earlier days plus the
+    attempt's place within its day (by event id): the earlier-days count is
+    a running sum over per-day totals, and the ordered window only spans one
+    person's attempts of one day, so a person with a very long history is
+    never sorted in a single task.
     """
     e = exam_rows(exams).filter(F.col("person").isNotNull()).withColumn(
         "category", prefix_before("exam_code", "-")
@@ -91,15 +97,19 @@ def cert_sequence(exams: DataFrame, as_of: _dt.date | str) -> DataFrame:
         F.min("exam_date").alias("first_date"), F.max("exam_date").alias("latest_date")
     )
     first_cat = e.groupBy("person", "category").agg(F.min(order).alias("_first_cat"))
-    w = Window.partitionBy("person").orderBy("exam_date", "event_id")
+    days = e.groupBy("person", "exam_date").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("person").orderBy("exam_date").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select("person", "exam_date", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    in_day = Window.partitionBy("person", "exam_date").orderBy("event_id")
     numbered = e.select("event_id", "person", "category", "exam_date", "expires_on", order.alias("_k"),
-                        F.row_number().over(w).alias("attempt_no"))
-    j = numbered.join(per_person, "person").join(first_cat, ["person", "category"])
+                        F.row_number().over(in_day).alias("_in_day"))
+    j = numbered.join(offsets, ["person", "exam_date"]).join(per_person, "person").join(first_cat, ["person", "category"])
+    attempt_no = (F.col("_before") + F.col("_in_day")).cast("int")
     return j.select(
         "event_id", "person",
-        F.col("attempt_no").cast("int").alias("attempt_no"),
+        attempt_no.alias("attempt_no"),
         "first_date", "latest_date",
-        (F.col("attempt_no") == 1).cast("int").alias("first_ever"),
+        (attempt_no == 1).cast("int").alias("first_ever"),
         (F.col("_k") == F.col("_first_cat")).cast("int").alias("first_in_category"),
         F.coalesce(F.col("expires_on") <= as_date(as_of), F.lit(False)).cast("int").alias("expired"),
     )
@@ -130,9 +140,14 @@ def accreditation_matrix(roster: DataFrame, exams: DataFrame, as_of: _dt.date |
 
     The course catalogue is small and bounded; Spark computes it once as a
     scalar subquery and each employee row explodes it, so no join is needed.
+    A catalogue above ``CATALOGUE_LIMIT`` codes fails the query with an error
+    instead of shipping an unbounded list to every task.
     """
+    codes = F.collect_set("exam_code")
     courses = exams.filter(F.col("exam_code").isNotNull()).select(
-        F.array_sort(F.collect_set("exam_code"))
+        F.when(F.size(codes) <= CATALOGUE_LIMIT, F.array_sort(codes)).otherwise(
+            F.raise_error(F.lit(f"more than {CATALOGUE_LIMIT} exam codes; the accreditation grid expects a bounded catalogue"))
+        )
     ).scalar()
     grid = roster.select("employee_id", norm_email("email").alias("person"), F.explode(courses).alias("course"))
     lp = latest_pass(exams, as_of).withColumnRenamed("exam_code", "course")

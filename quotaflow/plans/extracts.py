@@ -284,12 +284,17 @@ def account_planning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = t.deals.filter(F.col("territory_id").isNotNull()).groupBy("territory_id", "account_id").agg(
         F.min(F.to_date("created_at")).alias("first_deal_date"), F.count(F.lit(1)).alias("deals")
     )
-    j = latest.join(accounts, "territory_id", "left")
-    w = Window.partitionBy("territory_id").orderBy("first_deal_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # Running count with the RANGE frame (ties share a value): a cumulative
+    # sum over per-day account totals, so the ordered window spans one
+    # territory's distinct days, not all of its accounts.
+    per_day = accounts.groupBy("territory_id", "first_deal_date").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy("territory_id").orderBy("first_deal_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_day.select("territory_id", "first_deal_date", F.sum("_n").over(upto).alias("_running"))
+    j = latest.join(accounts, "territory_id", "left").join(running, ["territory_id", "first_deal_date"], "left")
     return j.select(
         "territory_id", "territory_name", "account_id", "first_deal_date",
         F.coalesce("deals", F.lit(0)).cast("bigint").alias("deals"),
-        F.when(F.col("account_id").isNotNull(), F.count("account_id").over(w)).alias("running_accounts"),
+        F.when(F.col("account_id").isNotNull(), F.col("_running")).cast("bigint").alias("running_accounts"),
     )
 
 

@@ -95,3 +95,27 @@ def test_runs_on_odd_rows(spark, odd_dir, name):
     key = _keyed(name)
     if key:
         assert df.select(*key).distinct().count() == n
+
+
+def test_account_running_count_equals_range_window(spark, sf001):
+    from pyspark.sql import Window
+
+    df = extracts.account_planning_report(spark, sf001)
+    w = Window.partitionBy("territory_id").orderBy("first_deal_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ref = df.withColumn("_ref", F.when(F.col("account_id").isNotNull(), F.count("account_id").over(w)))
+    assert ref.filter(~F.col("_ref").eqNullSafe(F.col("running_accounts"))).count() == 0
+
+
+def test_accreditation_catalogue_bound(spark, monkeypatch):
+    from quotaflow.operators import training
+
+    # Made-up exam rows for the test.
+    exams = spark.createDataFrame(
+        [(i, "a@x.example", f"EX-{i}", "Pass", None, None, None) for i in range(5)],
+        "event_id bigint, person_email string, exam_code string, grade string, exam_date date, expires_on date, created_at timestamp",
+    )
+    roster = spark.createDataFrame([(1, "a@x.example")], "employee_id bigint, email string")
+    assert training.accreditation_matrix(roster, exams, "2023-12-15").count() == 5
+    monkeypatch.setattr(training, "CATALOGUE_LIMIT", 3)
+    with pytest.raises(Exception, match="exam codes"):
+        training.accreditation_matrix(roster, exams, "2023-12-15").collect()
