@@ -370,3 +370,78 @@ def test_read_workbooks_skips_banner_and_footer(spark, tmp_path):
     df = files.read_workbooks(spark, str(tmp_path), "Data", {"A": "member", "C": "points"}, skip_rows=2, skip_footer=1)
     got = sorted((r.member, r.points, r._file.rsplit("/", 1)[-1]) for r in df.collect())
     assert got == [("ann", "10", "m1.xlsx"), ("bob", "20", "m1.xlsx"), ("cy", "5", "m2.xlsx")]
+
+
+def test_campaigns_either_owner_on_team(spark):
+    from quotaflow.operators import engagement
+
+    campaigns = spark.createDataFrame(
+        [("K1", "a@x.example", None), ("K2", "z@x.example", " B@x.example"), ("K3", "z@x.example", "y@x.example"), ("K4", None, None)],
+        "campaign_id string, owner_email string, second_owner_email string",
+    )
+    team = spark.createDataFrame([("A@x.example",), ("b@x.example",), ("b@x.example",)], "email string")
+    assert sorted(r.campaign_id for r in engagement.campaigns_report(campaigns, team).collect()) == ["K1", "K2"]
+
+
+def test_coaching_window_and_scores(spark):
+    from quotaflow.operators import engagement
+
+    a = spark.createDataFrame(
+        [("S1", D(2023, 12, 1), 1, 2), ("S2", D(2023, 1, 1), 1, 2), ("S3", D(2023, 12, 10), 3, 4)],
+        "assessment_id string, assessed_on date, assessor_id int, assessee_id int",
+    )
+    b = spark.createDataFrame(
+        [(D(2023, 12, 1), 1, 2, "Listening", 4), (D(2023, 12, 1), 1, 2, "Clarity", 3), (D(2023, 12, 1), 9, 2, "Other", 1)],
+        "assessed_on date, assessor_id int, assessee_id int, behaviour string, score int",
+    )
+    got = sorted((r.assessment_id, r.behaviour) for r in engagement.coaching_report(a, b, "2023-12-15").collect())
+    assert got == [("S1", "Clarity"), ("S1", "Listening"), ("S3", None)]
+
+
+def test_loyalty_latest_export_and_statuses(spark):
+    from quotaflow.operators import engagement
+
+    members = spark.createDataFrame(
+        [("M1", "Ann", "P1", 10, D(2023, 1, 31)), ("M1", "Ann", "P1", 25, D(2023, 2, 28)), ("M2", "Bo", "P2", 5, D(2023, 2, 28))],
+        "member_id string, member_name string, partner_id string, points int, report_date date",
+    )
+    acts = spark.createDataFrame(
+        [("M1", "Demo", "approved", 5, D(2023, 2, 28)), ("M1", "Talk", "Rejected", 9, D(2023, 2, 28)),
+         ("M1", "Demo", "approved", 5, D(2023, 2, 28))],
+        "member_id string, activity string, status string, points_awarded int, report_date date",
+    )
+    got = sorted((r.member_id, r.points, r.activity, r.activity_status) for r in engagement.loyalty_report(members, acts).collect())
+    assert got == [("M1", 25, "Demo", "Approved"), ("M2", 5, None, None)]
+
+
+def test_feature_requests_union(spark):
+    from quotaflow.operators import engagement
+
+    acc = spark.createDataFrame([("R1", "Faster", "AC1", D(2023, 1, 1)), ("R1", "Faster", "AC1", D(2023, 1, 1))],
+                                "request_id string, feature string, account_id string, requested_on date")
+    dreq = spark.createDataFrame([("R2", "Bigger", "D1", D(2023, 2, 1)), ("R3", "Cheaper", "D9", D(2023, 3, 1))],
+                                 "request_id string, feature string, deal_id string, requested_on date")
+    deals = spark.createDataFrame([("D1", "AC2", Decimal("50.00"))], "deal_id string, account_id string, amount_usd decimal(20,2)")
+    got = sorted((r.request_id, r.level, r.account_id, r.amount_usd) for r in engagement.feature_requests_report(acc, dreq, deals).collect())
+    assert got == [("R1", "Account", "AC1", Decimal("0.00")), ("R2", "Deal", "AC2", Decimal("50.00")), ("R3", "Deal", None, Decimal("0.00"))]
+
+
+def test_poc_monitor_aggregates_children(spark):
+    from quotaflow.operators import engagement
+
+    deals = spark.createDataFrame(
+        [("D1", "Deal", "AC", "O", "S", "Stage 4 - Eval", Decimal("1.00")), ("D2", "Other", "AC", "O", "S", "Stage 1", None)],
+        "deal_id string, name string, account_id string, owner_id string, se_owner_id string, stage string, amount_usd decimal(20,2)",
+    )
+    pocs = spark.createDataFrame([("D1", "POC Installed", D(2023, 1, 1), None)], "deal_id string, eval_stage string, shipped_on date, completed_on date")
+    reqs = spark.createDataFrame([("D1", D(2022, 12, 1)), ("D1", D(2022, 12, 5))], "deal_id string, requested_on date")
+    picks = spark.createDataFrame([], "deal_id string, requested_on date")
+    journal = spark.createDataFrame(
+        [("D1", "S1", 1, 0, 0), ("D1", "S1", 0, 1, 0), ("D1", "S2", 1, 0, 0)],
+        "deal_id string, serial string, shipped_qty int, returned_qty int, sold_qty int",
+    )
+    rows = engagement.poc_monitor_report(deals, pocs, reqs, picks, journal).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.eval_status, r.request_count, r.first_request, r.pickup_count, r.units_shipped, r.units_returned, r.units_sold) == (
+        "Active", 2, D(2022, 12, 1), None, 2, 1, 0)
