@@ -48,19 +48,25 @@ def _changed(current: Column, previous: Column, has_snapshot: Column) -> Column:
     return F.coalesce(~has_snapshot | (current != previous), F.lit(True))
 
 
-def snapshot_diff(deals: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Changed flags against last week's snapshot and an overall status.
-
-    Amounts compare NULL-safely. Status is 'New' without snapshot, 'Updated'
-    when stage, close date or amount changed, else 'No Change' (forecast alone
-    never makes an update).
-    """
+def with_snapshot(deals: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Deals left-joined with last week's snapshot values (``_sid``,
+    ``_s_stage``, ``_s_fc``, ``_s_close``, ``_s_amount``), so several change
+    measures come from one join."""
     s = snapshot.select(
         F.col("deal_id").alias("_sid"), F.col("stage").alias("_s_stage"),
         F.col("forecast_category").alias("_s_fc"), F.col("close_date").alias("_s_close"),
         F.col("amount").alias("_s_amount"),
     )
-    j = deals.join(s, deals["deal_id"] == s["_sid"], "left")
+    return deals.join(s, deals["deal_id"] == s["_sid"], "left")
+
+
+def diff_columns() -> list[Column]:
+    """Changed flags and status over a :func:`with_snapshot` frame.
+
+    Amounts compare NULL-safely. Status is 'New' without snapshot, 'Updated'
+    when stage, close date or amount changed, else 'No Change' (forecast alone
+    never makes an update).
+    """
     has = F.col("_sid").isNotNull()
     stage_c = _changed(F.trim("stage"), F.trim("_s_stage"), has)
     fc_c = _changed(F.trim("forecast_category"), F.trim("_s_fc"), has)
@@ -71,23 +77,27 @@ def snapshot_diff(deals: DataFrame, snapshot: DataFrame) -> DataFrame:
         .when(stage_c | close_c | amount_c, F.lit("Updated"))
         .otherwise(F.lit("No Change"))
     )
-    return j.select(
-        "deal_id",
+    return [
         stage_c.alias("stage_changed"), fc_c.alias("forecast_changed"),
         close_c.alias("close_changed"), amount_c.alias("amount_changed"),
         status.alias("change_status"),
-    )
+    ]
 
 
-def stage_movement(deals: DataFrame, snapshot: DataFrame, as_of: _dt.date | str, lag_days: int = SNAPSHOT_LAG_DAYS) -> DataFrame:
-    """Weekly movement: Won, Loss, New, Advanced, Setback, No change (first match).
+def snapshot_diff(deals: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Changed flags against last week's snapshot and an overall status (see
+    :func:`diff_columns`)."""
+    return with_snapshot(deals, snapshot).select("deal_id", *diff_columns())
+
+
+def movement_columns(as_of: _dt.date | str, lag_days: int = SNAPSHOT_LAG_DAYS) -> list[Column]:
+    """Weekly movement over a :func:`with_snapshot` frame: Won, Loss, New,
+    Advanced, Setback, No change (first match).
 
     Won and Loss need a close date on or after the cutoff. ``new_open`` marks
     new deals still open; ``won_usd`` is the amount of 'Won' rows.
     """
     cut = cutoff_date(as_of, lag_days)
-    s = snapshot.select(F.col("deal_id").alias("_sid"), F.col("stage").alias("_s_stage"))
-    j = deals.join(s, deals["deal_id"] == s["_sid"], "left")
     outcome = stage_outcome("stage")
     now_n, was_n = stage_number("stage"), stage_number("_s_stage")
     closed_recently = F.col("close_date") >= cut
@@ -99,10 +109,15 @@ def stage_movement(deals: DataFrame, snapshot: DataFrame, as_of: _dt.date | str,
         .when(now_n < was_n, F.lit("Setback"))
         .when(now_n == was_n, F.lit("No change"))
     )
-    return j.select(
-        "deal_id",
+    return [
         movement.alias("movement"),
         F.coalesce((movement == "New") & (outcome == "Open"), F.lit(False)).cast("int").alias("new_open"),
         F.when(movement == "Won", F.coalesce(F.col("amount_usd"), zero_money())).otherwise(zero_money())
         .cast(MONEY).alias("won_usd"),
-    )
+    ]
+
+
+def stage_movement(deals: DataFrame, snapshot: DataFrame, as_of: _dt.date | str, lag_days: int = SNAPSHOT_LAG_DAYS) -> DataFrame:
+    """Weekly movement of each deal against last week's snapshot (see
+    :func:`movement_columns`)."""
+    return with_snapshot(deals, snapshot).select("deal_id", *movement_columns(as_of, lag_days))

@@ -257,20 +257,26 @@ def use_case_rollup(deals: DataFrame, mapping: dict[str, str] = USE_CASE_GROUPS,
     )
 
 
-def temp_coverage_rollup(splits: DataFrame) -> DataFrame:
-    """Per deal, its temp-coverage owners in order of first appearance and their count.
-
-    Each owner appears once, at its earliest split (ties by split_id).
-    """
+def temp_owner_lists(splits: DataFrame) -> DataFrame:
+    """(deal_id, temp_owners): a deal's live temp-coverage owners, each once, in
+    order of first appearance (ties by split_id)."""
     t = live_splits(splits, "Temp Coverage").filter(F.col("owner_id").isNotNull())
     first = t.groupBy("deal_id", "owner_id").agg(F.min(F.struct("created_at", "split_id")).alias("f"))
     per_deal = first.groupBy("deal_id").agg(
         F.array_sort(F.collect_list(F.struct(F.col("f"), F.col("owner_id")))).alias("o")
     )
-    return per_deal.select(
+    return per_deal.select("deal_id", F.transform("o", lambda x: x["owner_id"]).alias("temp_owners"))
+
+
+def temp_coverage_rollup(splits: DataFrame) -> DataFrame:
+    """Per deal, its temp-coverage owners in order of first appearance and their count.
+
+    Each owner appears once, at its earliest split (ties by split_id).
+    """
+    return temp_owner_lists(splits).select(
         "deal_id",
-        F.array_join(F.transform("o", lambda s: s["owner_id"]), ";").alias("owner_ids"),
-        F.size("o").cast("int").alias("owner_count"),
+        F.array_join("temp_owners", ";").alias("owner_ids"),
+        F.size("temp_owners").cast("int").alias("owner_count"),
     )
 
 
@@ -373,15 +379,24 @@ def coverage_alignment(
     j = d.join(r, (d["territory_id"] == r["_rt"]) & (d["se"] == r["_ru"]), "left").join(
         temp, (d["deal_id"] == temp["_tdid"]) & (d["se"] == temp["_towner"]), "left"
     )
+    alignment, temp_record = alignment_status(F.col("se"), F.col("_ru").isNotNull(), F.col("_towner").isNotNull())
+    return j.select(
+        "deal_id", F.col("se").alias("se_owner_id"), alignment.alias("alignment"), temp_record.alias("temp_record")
+    )
+
+
+def alignment_status(se: Column, on_roster: Column, has_temp: Column) -> tuple[Column, Column]:
+    """(alignment, temp_record) from the SE owner, whether the SE is on the
+    territory's roster, and whether a live temp-coverage split names the SE."""
     alignment = (
-        F.when(F.col("se").isNull(), F.lit("Empty"))
-        .when(F.col("_ru").isNotNull(), F.lit("Aligned"))
+        F.when(se.isNull(), F.lit("Empty"))
+        .when(on_roster, F.lit("Aligned"))
         .otherwise(F.lit("Not aligned"))
     )
-    temp_record = F.when(alignment == "Not aligned", F.when(F.col("_towner").isNotNull(), F.lit("Present")).otherwise(F.lit("Missing")))
-    return j.select(
-        "deal_id", F.col("se").alias("se_owner_id"), alignment.alias("alignment"), temp_record.alias("temp_record")
+    temp_record = F.when(
+        alignment == "Not aligned", F.when(has_temp, F.lit("Present")).otherwise(F.lit("Missing"))
     )
+    return alignment, temp_record
 
 
 # Deals at or above this USD amount must carry technical detail.

@@ -97,6 +97,38 @@ def resolve_quotas(
     return split_rows.unionByName(quota_rows, allowMissingColumns=True)
 
 
+def weekly_deal_status(
+    scoped_deals: DataFrame, history: DataFrame, splits: DataFrame, rosters: DataFrame, as_of: _dt.date | str
+) -> DataFrame:
+    """Per in-scope deal: SE alignment with the temp-coverage check, the
+    temp-coverage owners, and movement and change status since last week.
+
+    One pass over the deals: the snapshot and the temp-coverage owner lists
+    join on ``deal_id`` (both sides keyed by deal, so no key is hot), the
+    roster lookup is a two-key equi-join, and whether the SE has a temp
+    record is read from the deal's owner list instead of a second join.
+    """
+    snap = changes.snapshot_as_of(history, as_of)
+    owners = dl.temp_owner_lists(splits)
+    d = scoped_deals.select(
+        "deal_id", "territory_id", "se_owner_id", "stage", "forecast_category", "close_date", "amount", "amount_usd"
+    )
+    j = changes.with_snapshot(d, snap).join(owners, "deal_id", "left")
+    r = rosters.select(F.col("territory_id").alias("_rt"), F.col("user_id").alias("_ru"))
+    se = blank_to_null("se_owner_id")
+    j = j.join(r, (j["territory_id"] == r["_rt"]) & (se == r["_ru"]), "left")
+    has_temp = F.coalesce(F.array_contains("temp_owners", se), F.lit(False))
+    alignment, temp_record = dl.alignment_status(se, F.col("_ru").isNotNull(), has_temp)
+    movement = changes.movement_columns(as_of)[0]
+    status = changes.diff_columns()[-1]
+    return j.select(
+        F.col("deal_id").alias("_d_id"),
+        alignment.alias("alignment"), temp_record.alias("temp_record"),
+        F.array_join("temp_owners", ";").alias("temp_owner_ids"),
+        movement, status,
+    )
+
+
 def manager_weekly_extract(
     spark: SparkSession, data_dir: str, as_of: _dt.date = STANDARD_AS_OF, plan_year: int = STANDARD_QUOTA_YEAR
 ) -> DataFrame:
@@ -116,7 +148,8 @@ def manager_weekly_extract(
     t = tables(spark, data_dir)
     deal_cols = ("name", "account_id", "stage", "forecast_category", "close_date", "se_owner_id",
                  "partner_sourced", "amount_usd")
-    facts = dl.split_facts(t.deals, t.splits, deal_cols=deal_cols)
+    scoped = dl.in_scope_deals(t.deals)
+    facts = dl.split_facts(scoped, t.splits, deal_cols=deal_cols)
     plan = cov.active_plan(t.ordered("employee_plan"))
     expanded = cov.coverage_expand(plan, t.territory_export)
     rosters = dl.territory_rosters(plan, expanded)
@@ -124,23 +157,8 @@ def manager_weekly_extract(
     tq = quota.quota_ancestors(t.territory_export)
     sq = se_quarter_quota(plan, plan_year)
     resolved = resolve_quotas(facts, tq, sq, t.fiscal_calendar)
-
-    align = dl.coverage_alignment(t.deals, t.splits, rosters).select(
-        F.col("deal_id").alias("_a_id"), "alignment", "temp_record"
-    )
-    temp = dl.temp_coverage_rollup(t.splits).select(
-        F.col("deal_id").alias("_t_id"), F.col("owner_ids").alias("temp_owner_ids")
-    )
-    snap = changes.snapshot_as_of(t.deal_history, as_of)
-    move = changes.stage_movement(t.deals, snap, as_of).select(F.col("deal_id").alias("_m_id"), "movement")
-    diff = changes.snapshot_diff(t.deals, snap).select(F.col("deal_id").alias("_c_id"), "change_status")
-
-    j = (
-        resolved.join(align, resolved["deal_id"] == align["_a_id"], "left")
-        .join(temp, resolved["deal_id"] == temp["_t_id"], "left")
-        .join(move, resolved["deal_id"] == move["_m_id"], "left")
-        .join(diff, resolved["deal_id"] == diff["_c_id"], "left")
-    )
+    per_deal = weekly_deal_status(scoped, t.deal_history, t.splits, rosters, as_of)
+    j = resolved.join(per_deal, resolved["deal_id"] == per_deal["_d_id"], "left")
     outcome = stage_outcome("deal_stage")
     amt = F.coalesce(F.col("amount_usd"), zero_money())
     is_split = F.col("row_type") == "Split"
