@@ -21,6 +21,34 @@ DEFAULT_CONF = {
 
 STORE_CONF_KEY = "spark.quotaflow.store.dir"
 
+# Shuffle sizing for large inputs: aim for about this much shuffled data per
+# reduce task, so a task's share fits in executor memory and spills rarely.
+TARGET_SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+# Upper bound on shuffle partitions; adaptive execution coalesces small ones.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Settings sized to the data a job reads, for ``build_session(conf=...)``.
+
+    Shuffle partitions start at input size / 256 MiB (at least three waves of
+    tasks, at most 100,000), and adaptive execution coalesces them towards the
+    same advisory size when a stage turns out smaller. Scan splits stay at 256
+    MiB. Skewed partitions five times the median and above 1 GiB are split.
+    For 100 TB of input this gives the 100,000 cap, i.e. about 1 GiB per task
+    before column pruning, which pruning and filters bring well under the
+    advisory size.
+    """
+    wanted = -(-int(input_bytes) // TARGET_SHUFFLE_PARTITION_BYTES)
+    partitions = max(3 * total_cores, min(MAX_SHUFFLE_PARTITIONS, wanted))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_SHUFFLE_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_SHUFFLE_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+    }
+
 
 def build_session(
     app_name: str = "quotaflow",

@@ -58,3 +58,14 @@ def test_split_share_and_text(spark):
                   text_is_true("flag"), normalize_login("login")).first()
     assert r[0] == Decimal("666.70") and r[1] == Decimal("333.30")
     assert r[2] == ["A", "B"] and r[3] is True and r[4] == "x.y@corp.example"
+
+
+def test_scale_conf_bounds():
+    from quotaflow.session import MAX_SHUFFLE_PARTITIONS, scale_conf
+
+    small = scale_conf(10 * 1024 * 1024, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    mid = scale_conf(1024 ** 4, total_cores=8)
+    assert mid["spark.sql.shuffle.partitions"] == str(4096)
+    huge = scale_conf(100 * 1024 ** 4, total_cores=8000)
+    assert huge["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
