@@ -476,18 +476,19 @@ def pooled_credit(
     """
     f = fiscal_join(facts, calendar)
     se = blank_to_null("deal_se_owner_id")
-    r = se_rosters.select(F.col("territory_id").alias("_rt"), F.col("se_user_id").alias("_rse")).distinct()
-    owner_covers = f.join(r, (f["territory_id"] == r["_rt"]) & (se == r["_rse"]), "left").select(
-        *[F.col(c) for c in f.columns], F.col("_rse").isNotNull().alias("_covers")
-    )
-    is_temp = se.isNotNull() & ~F.col("_covers")
-    temp = owner_covers.filter(is_temp).select(
-        *f.columns, se.alias("se_user_id"), F.lit(True).alias("is_temp"), F.lit(False).alias("credited")
-    )
-    pooled = owner_covers.filter(~is_temp).join(r, owner_covers["territory_id"] == r["_rt"], "inner").select(
-        *f.columns, F.col("_rse").alias("se_user_id"), F.lit(False).alias("is_temp"), F.lit(True).alias("credited")
-    )
-    rows = temp.unionByName(pooled).withColumn("row_type", F.lit("Split"))
+    # The covering SEs of a territory form a short list (bounded by the SE
+    # head count), so each split meets its territory's list in one join and
+    # fans out by explode: no second pass over the splits for temp rows.
+    ses = se_rosters.filter(F.col("se_user_id").isNotNull()).groupBy(F.col("territory_id").alias("_rt")).agg(
+        F.array_sort(F.collect_set("se_user_id")).alias("_ses")
+    )
+    j = f.join(ses, f["territory_id"] == ses["_rt"], "left")
+    is_temp = se.isNotNull() & ~F.coalesce(F.array_contains("_ses", se), F.lit(False))
+    credited_to = F.when(is_temp, F.array(se)).otherwise(F.coalesce(F.col("_ses"), F.array().cast("array<string>")))
+    rows = j.select(
+        *f.columns, is_temp.alias("is_temp"), F.explode(credited_to).alias("se_user_id")
+    ).select(*f.columns, "se_user_id", "is_temp", (~F.col("is_temp")).alias("credited"))
+    rows = rows.withColumn("row_type", F.lit("Split"))
     q = se_quota.select(
         F.col("se_user_id").alias("_qse"), F.col("fiscal_year").alias("_qy"),
         F.col("fiscal_quarter").alias("_qq"), "se_quarter_quota",
