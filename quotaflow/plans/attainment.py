@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotaflow.functions.numbers import MONEY, share_of
 from quotaflow.functions.stages import stage_outcome
-from quotaflow.functions.text import blank_to_null
+from quotaflow.functions.text import blank_to_null, not_true
 from quotaflow.operators import attainment as att, coverage as cov, deals as dl, fiscal, org, quota
 from quotaflow.operators.quota import PERIODS
 from quotaflow.plans.common import STANDARD_QUOTA_YEAR, tables
@@ -17,20 +18,23 @@ def booked_credit(t) -> DataFrame:
 
     M1 is the revenue split's amount for its owner and for the deal's SE (once
     per user and split); M2 is the full deal amount for each overlay seller.
+    Revenue and overlay splits meet the won in-scope deals in one join; each
+    split row fans out to its credited users with an explode.
     """
-    facts = dl.split_facts(t.deals, t.splits, deal_cols=("stage", "close_date", "se_owner_id"))
-    won = facts.filter(stage_outcome("deal_stage") == "Won")
-    m1 = won.select("split_id", F.col("owner_id").alias("user_id"), "amount_usd", "deal_close_date").unionByName(
-        won.select("split_id", blank_to_null("deal_se_owner_id").alias("user_id"), "amount_usd", "deal_close_date")
-    ).filter(F.col("user_id").isNotNull()).dropDuplicates(["user_id", "split_id"]).withColumn("measure", F.lit("M1"))
-    overlay = dl.overlay_credit(t.deals, t.splits).filter(F.col("credit_type") == "Overlay")
-    won_deals = t.deals.filter(stage_outcome("stage") == "Won").select(
-        F.col("deal_id").alias("_wid"), F.col("close_date").alias("deal_close_date")
+    won = dl.in_scope_deals(t.deals).filter(stage_outcome("stage") == "Won").select(
+        F.col("deal_id").alias("_did"), F.col("amount_usd").alias("_usd"),
+        F.col("close_date").alias("deal_close_date"), blank_to_null("se_owner_id").alias("_se"),
     )
-    m2 = overlay.join(won_deals, overlay["deal_id"] == won_deals["_wid"]).select(
-        "split_id", F.col("owner_id").alias("user_id"), "amount_usd", "deal_close_date", F.lit("M2").alias("measure")
+    is_rev = dl.split_type_is("Revenue")
+    s = t.splits.filter((is_rev | dl.split_type_is("Overlay")) & not_true("deleted"))
+    j = s.join(won, s["deal_id"] == won["_did"], "inner")
+    users = F.when(is_rev, F.array_distinct(F.array(F.col("owner_id"), F.col("_se")))).otherwise(F.array(F.col("owner_id")))
+    amount = F.when(is_rev, share_of("_usd", "percent")).otherwise(F.col("_usd").cast(MONEY))
+    rows = j.select(
+        F.explode(users).alias("user_id"), amount.alias("amount_usd"), "deal_close_date",
+        F.when(is_rev, F.lit("M1")).otherwise(F.lit("M2")).alias("measure"),
     ).filter(F.col("user_id").isNotNull())
-    rows = fiscal.with_fiscal(m1.unionByName(m2), "deal_close_date", t.fiscal_calendar, prefix="b_")
+    rows = fiscal.with_fiscal(rows, "deal_close_date", t.fiscal_calendar, prefix="b_")
     return rows.filter(F.col("b_year").isNotNull()).select(
         "user_id", "measure", F.col("b_year").alias("fiscal_year"), F.col("b_quarter").alias("fiscal_quarter"), "amount_usd"
     )
@@ -87,19 +91,21 @@ def attainment_report(spark: SparkSession, data_dir: str, plan_year: int = STAND
     t = tables(spark, data_dir)
     roster = t.org_roster
     perf = _performance(t, plan_year)
-    m1 = perf.filter(F.col("measure") == "M1").select(
-        F.col("employee_id").try_cast("bigint").alias("_eid"), "period", "quota", "actual", "ratio", "plan_status"
-    )
-    blended = att.blended_attainment(perf).select(
-        F.col("employee_id").try_cast("bigint").alias("_bid"), F.col("period").alias("_bp"), "blended_ratio"
+    # M1 figures and the blended ratio come from one aggregation of the
+    # performance rows, so the bookings behind them are computed once.
+    both = att.blended_attainment(perf, keep_measures=True).select(
+        F.col("employee_id").try_cast("bigint").alias("_eid"), F.col("period").alias("_p"),
+        F.col("m1_quota").alias("quota"), F.col("m1_actual").alias("actual"),
+        att.ratio(F.col("m1_actual"), F.col("m1_quota")).alias("ratio"),
+        att.plan_status(F.col("m1_quota"), F.col("m1_actual")).alias("plan_status"),
+        "blended_ratio",
     )
     levels = org.org_levels(roster, org.org_paths(roster)).select(
         F.col("employee_id").alias("_lid"), *[f"level{i}_name" for i in range(1, 7)]
     )
     grid = roster.select("employee_id", "name", F.explode(F.array(*[F.lit(p) for p in PERIODS])).alias("period"))
     j = (
-        grid.join(m1, (grid["employee_id"] == m1["_eid"]) & (grid["period"] == m1["period"]), "left")
-        .join(blended, (grid["employee_id"] == blended["_bid"]) & (grid["period"] == blended["_bp"]), "left")
+        grid.join(both, (grid["employee_id"] == both["_eid"]) & (grid["period"] == both["_p"]), "left")
         .join(levels, grid["employee_id"] == levels["_lid"], "left")
     )
     return j.select(
