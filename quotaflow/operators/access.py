@@ -118,9 +118,9 @@ def subdivision_access(
         blank_to_null("user_id").alias("_uid"),
     ).filter(F.col("_uid").isNotNull() & F.col("employee_key").isNotNull())
     d = deals.select("owner_id", "se_owner_id", blank_to_null("sub_division").alias("sub_division"), "territory_id")
-    people = d.select(F.col("owner_id").alias("_uid"), "sub_division").unionByName(
-        d.select(F.trim("se_owner_id").alias("_uid"), "sub_division")
-    ).filter(F.col("sub_division").isNotNull()).distinct()
+    people = d.filter(F.col("sub_division").isNotNull()).select(
+        F.explode(F.array(F.col("owner_id"), F.trim("se_owner_id"))).alias("_uid"), "sub_division"
+    ).distinct()
     own = people.join(users, "_uid").select("employee_key", F.col("sub_division").alias("district_id")).distinct()
     held = access_districts(own, subordinates, users.select("employee_key"))
     districts = d.filter(F.col("territory_id").isNotNull() & F.col("sub_division").isNotNull()).select(
