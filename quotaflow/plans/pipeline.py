@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotaflow.operators import changes, deals as dl, partners
 from quotaflow.operators.coverage import active_plan, coverage_expand
