@@ -93,11 +93,13 @@ def cert_sequence(exams: DataFrame, as_of: _dt.date | str) -> DataFrame:
         "category", prefix_before("exam_code", "-")
     )
     order = F.struct("exam_date", "event_id")
-    per_person = e.groupBy("person").agg(
-        F.min("exam_date").alias("first_date"), F.max("exam_date").alias("latest_date")
-    )
     first_cat = e.groupBy("person", "category").agg(F.min(order).alias("_first_cat"))
     days = e.groupBy("person", "exam_date").agg(F.count(F.lit(1)).alias("_n"))
+    # First and latest dates come from the per-day totals, which are already
+    # shuffled by person for the running offsets.
+    per_person = days.groupBy("person").agg(
+        F.min("exam_date").alias("first_date"), F.max("exam_date").alias("latest_date")
+    )
     earlier = Window.partitionBy("person").orderBy("exam_date").rowsBetween(Window.unboundedPreceding, -1)
     offsets = days.select("person", "exam_date", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     in_day = Window.partitionBy("person", "exam_date").orderBy("event_id")
