@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.functions.dates import as_date
@@ -577,3 +577,28 @@ def pipeline_vs_quota(facts: DataFrame, quota: DataFrame) -> DataFrame:
         F.col("quota").cast(MONEY).alias("amount"),
     )
     return pipe.unionByName(q)
+
+
+# Salt buckets that split one ranking group before the final ranking.
+RANK_SALT_BUCKETS = 64
+
+
+def top_k_per_group(
+    df: DataFrame, keys: list[str], value_col: str, k: int, id_col: str, buckets: int = RANK_SALT_BUCKETS
+) -> DataFrame:
+    """Rows ranking in the top ``k`` of their group by ``value_col`` descending,
+    ties kept (SQL ``RANK() <= k``), with the rank in column ``rank``.
+
+    A group is first split into ``buckets`` salt buckets by a hash of
+    ``id_col`` (deterministic, so a retried task sees the same split); each
+    bucket keeps its own top ``k``, and only those candidates are ranked per
+    group. Every row of true rank <= k is a candidate in its bucket, and all
+    rows ranked above it are candidates too, so the final rank is exact while
+    no window sorts a whole hot group. NULL values rank last.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)))
+    by_bucket = Window.partitionBy(*keys, "_salt").orderBy(F.col(value_col).desc_nulls_last())
+    cand = salted.withColumn("_bucket_rank", F.rank().over(by_bucket)).filter(F.col("_bucket_rank") <= k)
+    by_group = Window.partitionBy(*keys).orderBy(F.col(value_col).desc_nulls_last())
+    ranked = cand.withColumn("rank", F.rank().over(by_group)).filter(F.col("rank") <= k)
+    return ranked.drop("_salt", "_bucket_rank")

@@ -445,3 +445,22 @@ def test_poc_monitor_aggregates_children(spark):
     r = rows[0]
     assert (r.eval_status, r.request_count, r.first_request, r.pickup_count, r.units_shipped, r.units_returned, r.units_sold) == (
         "Active", 2, D(2022, 12, 1), None, 2, 1, 0)
+
+
+def test_top_k_per_group_matches_plain_rank(spark):
+    from pyspark.sql import Window
+
+    # One hot group holding most rows, ties at the cut-off, NULL amounts and a small group.
+    rows = [("hot", f"d{i}", float(i % 37)) for i in range(3000)]
+    rows += [("hot", "dn1", None), ("small", "s1", 5.0), ("small", "s2", 5.0), ("small", "s3", 1.0), ("small", "s4", None)]
+    df = spark.createDataFrame(rows, "se string, deal_id string, amount double")
+    got = dl.top_k_per_group(df, ["se"], "amount", 3, "deal_id", buckets=8)
+    w = Window.partitionBy("se").orderBy(F.col("amount").desc_nulls_last())
+    want = df.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= 3)
+
+    def key(r):
+        return (r.se, r.deal_id, r.amount, r.rank)
+
+    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
+    # The top amount repeats in the hot group, so ties beyond k are kept.
+    assert got.filter(F.col("se") == "hot").count() > 3
