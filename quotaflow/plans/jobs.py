@@ -114,8 +114,11 @@ def deal_extract(spark: SparkSession, data_dir: str, store: str | None = None) -
     with_owner = d.join(owners, d["owner_id"] == owners["_uid"], "left").drop("_uid")
     overwrite_table(temp, table_location(out, "temp_coverage_splits"))
     overwrite_table(with_owner, table_location(out, "deals_with_owner"))
-    path = overwrite_table(revenue, table_location(out, "revenue_splits"))
-    return spark.read.parquet(path)
+    # Dashboards read the split extract by close period, so it is stored by
+    # close month and period filters prune files.
+    by_month = revenue.withColumn("close_month", F.trunc("close_date", "month"))
+    path = overwrite_table(by_month, table_location(out, "revenue_splits"), partition_by=["close_month"])
+    return spark.read.parquet(path).select(*revenue.columns)
 
 
 def usage_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -18,10 +18,16 @@ def overwrite_table(
 
     ``types`` casts columns to declared types first. Partitioned tables are
     replaced whole (static overwrite), so partitions that disappeared from the
-    source disappear from the table too.
+    source disappear from the table too. Before a partitioned write the rows
+    are rebalanced on the partition columns (the ``rebalance`` hint), so
+    adaptive execution writes files near its advisory size: a small month
+    does not become one file per task, and a large month is split over
+    several tasks instead of landing in one.
     """
     if types:
         df = df.select(*[df[c].cast(types[c]).alias(c) if c in types else df[c] for c in df.columns])
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
