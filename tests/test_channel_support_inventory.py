@@ -464,3 +464,27 @@ def test_top_k_per_group_matches_plain_rank(spark):
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
     # The top amount repeats in the hot group, so ties beyond k are kept.
     assert got.filter(F.col("se") == "hot").count() > 3
+
+
+def test_attempt_numbers_equal_a_plain_row_number(spark):
+    from hypothesis import given, settings, strategies as st
+    from pyspark.sql import Window
+
+    from quotaflow.operators import training as tr
+
+    # Made-up attempts: few people, few days, so many attempts share a day.
+    attempt = st.tuples(st.sampled_from(["a@x.example", "b@x.example", "c@x.example"]), st.integers(0, 5), st.sampled_from(["ACE-1", "ARP-2"]))
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(attempt, min_size=1, max_size=40))
+    def check(items):
+        rows = [(i, p, code, "Pass", D(2023, 1, 1) + dt.timedelta(days=day), None, TS(2023, 1, 1)) for i, (p, day, code) in enumerate(items)]
+        exams = spark.createDataFrame(
+            rows, "event_id bigint, person_email string, exam_code string, grade string, exam_date date, expires_on date, created_at timestamp"
+        )
+        got = {(r.event_id, r.attempt_no) for r in tr.cert_sequence(exams, "2023-12-15").collect()}
+        w = Window.partitionBy("person_email").orderBy("exam_date", "event_id")
+        want = {(r.event_id, r.n) for r in exams.select("event_id", F.row_number().over(w).alias("n")).collect()}
+        assert got == want
+
+    check()
