@@ -6,6 +6,8 @@ Spark's ``round`` on decimals rounds half away from zero.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,27 @@ def share_of(amount: Column | str, percent: Column | str) -> Column:
     return round_money(col_(amount) * col_(percent) / F.lit(100))
 
 
+def prorate(amount: Column | str, part: Column | str, whole: Column | str) -> Column:
+    """``amount x part / whole`` to cents, rounded half away from zero exactly once.
+
+    Plain decimal division keeps six decimals and rounds there first, so a
+    value just under half a cent can round up twice. Here all three are taken
+    in whole cents and the quotient is formed with an exact remainder:
+    cents = (2|a*p| + |w|) div (2|w|), signed. NULL when any input is NULL or
+    ``whole`` is 0.
+    """
+    def cents(c: Column | str) -> Column:
+        return (col_(c) * F.lit(100)).cast("decimal(38,0)")
+
+    num = cents(amount) * cents(part)
+    den = cents(whole)
+    n = F.abs(num) * F.lit(2) + F.abs(den)
+    d = F.abs(den) * F.lit(2)
+    q = ((n - n % d) / d).cast("decimal(38,0)")
+    signed = F.when((num < 0) != (den < 0), -q).otherwise(q)
+    return F.when(den != 0, (signed * F.lit(decimal.Decimal("0.01"))).cast(MONEY))
+
+
 def zero_money() -> Column:
     return F.lit(0).cast(MONEY)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.functions.dates import as_date
-from quotaflow.functions.numbers import MONEY, round_money, share_of, sum_money, zero_money
+from quotaflow.functions.numbers import MONEY, prorate, share_of, sum_money, zero_money
 from quotaflow.functions.stages import stage_band, stage_number, stage_outcome
 from quotaflow.functions.text import blank_to_null, norm_label, not_true, split_items, text_is_true
 
@@ -315,7 +315,7 @@ def portfolio_breakdown(
         "deal_id",
         F.coalesce(F.col("family"), F.lit(UNCLASSIFIED_FAMILY)).alias("family"),
         F.when(F.col("family_total").isNull(), amt)
-        .otherwise(round_money(amt * ft / tot)).cast(MONEY).alias("family_usd"),
+        .otherwise(prorate(amt, ft, tot)).cast(MONEY).alias("family_usd"),
     )
 
 
@@ -327,7 +327,7 @@ def line_to_usd(deals: DataFrame, lines: DataFrame) -> DataFrame:
     d = deals.select(F.col("deal_id").alias("_did"), F.col("amount").alias("_amt"), F.col("amount_usd").alias("_usd"))
     j = lines.join(d, lines["deal_id"] == d["_did"], "inner")
     usd = F.when(F.col("_amt") == 0, zero_money()).otherwise(
-        round_money(F.col("total_price") * F.col("_usd") / F.col("_amt"))
+        prorate(F.col("total_price"), F.col("_usd"), F.col("_amt"))
     )
     return j.select("line_id", "deal_id", usd.cast(MONEY).alias("line_usd"))
 

@@ -69,3 +69,23 @@ def test_scale_conf_bounds():
     assert mid["spark.sql.shuffle.partitions"] == str(4096)
     huge = scale_conf(100 * 1024 ** 4, total_cores=8000)
     assert huge["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
+
+
+def test_prorate_rounds_once(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from quotaflow.functions.numbers import prorate
+
+    rows = [
+        (Decimal("0.01"), Decimal("49999.99"), Decimal("100000.00")),   # 0.4999999 cent: stays 0.00
+        (Decimal("0.01"), Decimal("50000.00"), Decimal("100000.00")),   # half a cent: away from zero
+        (Decimal("-0.01"), Decimal("50000.00"), Decimal("100000.00")),
+        (Decimal("100.00"), Decimal("1.00"), Decimal("3.00")),
+        (Decimal("100.00"), Decimal("1.00"), Decimal("0.00")),
+        (None, Decimal("1.00"), Decimal("3.00")),
+    ]
+    df = spark.createDataFrame(rows, "a decimal(20,2), p decimal(22,2), w decimal(22,2)")
+    got = [r.x for r in df.select(prorate(F.col("a"), F.col("p"), F.col("w")).alias("x")).collect()]
+    assert got == [Decimal("0.00"), Decimal("0.01"), Decimal("-0.01"), Decimal("33.33"), None, None]
