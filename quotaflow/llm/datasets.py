@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import line_dedup
+from quotaflow.llm import line_dedup, packing
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -25,3 +25,9 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         line_dedup.line_bitmaps(docs),
     )
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document's tokens, its place in a training sequence and the checksum of its ids."""
+    pieces = packing.token_pieces(read(spark, data_dir, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
