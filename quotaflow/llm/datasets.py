@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import line_dedup, packing
+from quotaflow.llm import line_dedup, packing, quality
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -31,3 +31,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document's tokens, its place in a training sequence and the checksum of its ids."""
     pieces = packing.token_pieces(read(spark, data_dir, "documents"))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its repetition counts, its distances from its language, and whether it is kept."""
+    docs = read(spark, data_dir, "documents")
+    return quality.verdicts(docs, quality.language_references(docs))
