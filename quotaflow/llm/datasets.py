@@ -10,13 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import line_dedup, packing, quality
+from quotaflow.llm import archives, line_dedup, packing, quality
+from quotaflow.llm.storage import new_folder
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back, and return each page's record without its payload."""
+    archives.register(spark)
+    folder, prefix = new_folder(spark, "archives"), "urn:page:"
+    pages = read(spark, data_dir, "pages").select(
+        "page_id",
+        F.concat(F.lit(prefix), F.col("page_id").cast("string")).alias("record_id"),
+        F.col("url").alias("target_uri"),
+        F.encode("html", "UTF-8").alias("payload"),
+    )
+    archives.mark_revisits(pages, newest="page_id").drop("page_id").write.format("warc").mode("append").save(folder)
+    headers = "record_id string, record_type string, payload_digest string, refers_to string, payload_length long"
+    records = spark.read.format("warc").schema(headers).load(folder)
+    page_id = lambda name: F.substring(name, len(prefix) + 1, 20).cast("long")
+    return records.where(F.col("record_type").isin("response", "revisit")).select(
+        page_id("record_id").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        page_id("refers_to").alias("refers_to"),
+    )
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many lines it had and lost, and the digest of what is left."""
     docs = read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
