@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import archives, line_dedup, packing, quality
+from quotaflow.llm import archives, licences, line_dedup, packing, quality
 from quotaflow.llm.storage import new_folder
 
 
@@ -61,3 +61,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its repetition counts, its distances from its language, and whether it is kept."""
     docs = read(spark, data_dir, "documents")
     return quality.verdicts(docs, quality.language_references(docs))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence that a document's text grants or names, with its place in the text."""
+    return licences.scan(read(spark, data_dir, "documents"))
