@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import archives, licences, line_dedup, packing, quality
+from quotaflow.llm import archives, decontaminate, licences, line_dedup, packing, quality
 from quotaflow.llm.storage import new_folder
 
 
@@ -66,3 +66,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence that a document's text grants or names, with its place in the text."""
     return licences.scan(read(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the place and size of each overlap."""
+    return decontaminate.benchmark_overlaps(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
