@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from quotaflow.llm.storage import stored
-from quotaflow.llm.words import slices
+from quotaflow.llm.words import IS_SPACE, slices, text_bytes, word_spans
 
 #: Pieces packed at once by one task, about.
 GROUP_PIECES = 20_000
@@ -31,7 +32,7 @@ REOPENED = 4
 #: Times that groups exchange pieces, at most; lengths that no packing can fit would go round for ever.
 EXCHANGES = 4
 
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 
 
 class _WordTokens:
@@ -50,36 +51,55 @@ class _WordTokens:
         self.forget()
 
     def forget(self) -> None:
-        # The empty word stands for the end of a text.
-        self.known = {b"": 0}
+        # Number 0 is the end of a text.
+        self.known: dict[bytes, int] = {}
+        self.stems: dict[str, list[int]] = {}
         self.ids = np.array([self.end_id], np.uint32)
         self.starts = np.zeros(1, np.int64)
         self.counts = np.ones(1, np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        """Encode new words; letters and a stop after them are tokens apart, so that stems are shared."""
+        parts, stems = [], set()
+        for word in words:
+            text = word.decode()
+            stem, mark = (text[:-1], text[-1]) if text[-1] in ".," and text[:-1].isalpha() else (text, "")
+            stem = stem.lower() if stem.isascii() and stem.isalpha() else stem
+            parts.append((stem, mark))
+            stems.add(stem)
+            stems.add(mark)
+        new = stems.difference(self.stems)
+        # Small ASCII letters are one piece that the vocabulary's steps before the merges leave as it is.
+        plain = [stem for stem in new if stem.isascii() and stem.isalpha()]
+        self.stems.update((stem, [token.id for token in self.tokenizer.model.tokenize(stem)]) for stem in plain)
+        other = list(new.difference(plain))
+        encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self.stems.update(zip(other, (e.ids for e in encoded)))
+        ids = [self.stems[stem] + self.stems[mark] for stem, mark in parts]
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.known.update(zip(words, range(len(self.known) + 1, len(self.known) + 1 + len(words))))
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts) - counts)
         self.counts = np.append(self.counts, counts)
-        self.ids = np.append(self.ids, np.fromiter((i for ids in encoded for i in ids), np.uint32))
+        self.ids = np.append(self.ids, np.array(list(chain.from_iterable(ids)), np.uint32))
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids end."""
-        words, ends = [], []
-        for text in texts:
-            words += (text or "").encode().split()
-            words.append(b"")
-            ends.append(len(words))
+        data, offsets = text_bytes(texts)
+        first, end, bounds = word_spans(data, offsets)
+        letters = pa.py_buffer(data[~IS_SPACE[data]])
+        places = pa.py_buffer(np.append(0, np.cumsum(end - first)))
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, places, letters]).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > _CACHED_WORDS:
             self.forget()
-        if new := set(words).difference(self.known):
-            self.learn(list(new))
-        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if new := [word for word in distinct if word not in self.known]:
+            self.learn(new)
+        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        numbers = np.insert(numbers[words.indices.to_numpy()], bounds[1:], 0)
         counts = self.counts[numbers]
         after = np.cumsum(counts)
         places = np.arange(after[-1]) + np.repeat(self.starts[numbers] - after + counts, counts)
-        return self.ids[places], after[np.array(ends) - 1]
+        return self.ids[places], after[bounds[1:] + np.arange(len(texts))]
 
 
 _word_tokens = cache(_WordTokens)
@@ -88,7 +108,7 @@ _word_tokens = cache(_WordTokens)
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, max_tokens: int) -> Iterator[pa.RecordBatch]:
     encoder = _word_tokens(tokenizer, end_id)
     for batch in slices(batches, "text"):
-        ids, ends = encoder.encode(batch.column("text").to_pylist())
+        ids, ends = encoder.encode(batch.column("text"))
         lengths = np.diff(ends, prepend=0)
         pieces = -(-lengths // max_tokens)
         doc = np.repeat(np.arange(len(lengths)), pieces)
