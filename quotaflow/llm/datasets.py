@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import archives, decontaminate, licences, line_dedup, packing, quality
+from quotaflow.llm import archives, decontaminate, licences, line_dedup, near_duplicates, packing, quality
 from quotaflow.llm.storage import new_folder
 
 
@@ -71,3 +71,9 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the place and size of each overlap."""
     return decontaminate.benchmark_overlaps(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates and whether it is the one that stays."""
+    groups = near_duplicates.near_duplicates(read(spark, data_dir, "documents"), shingle_words=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
