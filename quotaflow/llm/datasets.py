@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import archives, decontaminate, licences, line_dedup, near_duplicates, packing, quality
+from quotaflow.llm import archives, decontaminate, licences, line_dedup, near_duplicates, packing, passages, quality
 from quotaflow.llm.storage import new_folder
 
 
@@ -77,3 +77,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of near duplicates and whether it is the one that stays."""
     groups = near_duplicates.near_duplicates(read(spark, data_dir, "documents"), shingle_words=4)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share passages of 50 words or more with others, with the places of these."""
+    return passages.repeated_passages(read(spark, data_dir, "documents"))
