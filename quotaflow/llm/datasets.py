@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import archives, decontaminate, licences, line_dedup, near_duplicates, packing, passages, quality
+from quotaflow.llm import archives, decontaminate, language_model, licences, line_dedup, near_duplicates, packing, passages, quality
 from quotaflow.llm.storage import new_folder
 
 
@@ -82,3 +82,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share passages of 50 words or more with others, with the places of these."""
     return passages.repeated_passages(read(spark, data_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log probability under a model of nine tenths of the documents, picked by a checksum."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model, counts = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
