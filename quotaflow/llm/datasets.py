@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import archives, decontaminate, language_model, licences, line_dedup, near_duplicates, packing, passages, quality
+from quotaflow.llm import (
+    archives,
+    decontaminate,
+    language_model,
+    licences,
+    line_dedup,
+    near_duplicates,
+    packing,
+    passages,
+    perspectives,
+    quality,
+)
 from quotaflow.llm.storage import new_folder
 
 
@@ -92,3 +103,8 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score(docs, model, counts).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dialogue as a chat example from each speaker's side."""
+    return perspectives.rotate(read(spark, data_dir, "conversations"))
