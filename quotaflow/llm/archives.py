@@ -321,8 +321,10 @@ def mark_revisits(records: DataFrame, newest: str, min_bytes: int = 0) -> DataFr
     Among rows with equal payloads of at least ``min_bytes``, the one with the
     largest value of the column ``newest`` (unique, never null) is the
     response; the others become revisits of it and lose their payload. A null
-    payload counts as empty.
+    payload counts as empty. Columns that already have one of the new names are
+    replaced.
     """
+    records = records.drop("payload_digest", "payload_length", "record_type", "refers_to", "_copies")
     filled = records.withColumn("payload", F.coalesce("payload", F.lit(b"")))
     measured = filled.withColumns(
         {"payload_digest": sha1_base32(F.col("payload")), "payload_length": F.length("payload").cast("long")}

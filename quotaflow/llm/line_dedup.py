@@ -165,13 +165,13 @@ def _kept_text(batches: Iterator[pa.RecordBatch], text: int, bitmap: int) -> Ite
 def drop_lines(docs: DataFrame, bitmaps: DataFrame, count: str = "n_dropped") -> DataFrame:
     """``docs`` with each text reduced to the lines that its bitmap keeps, joined by \\n.
 
-    All columns stay; ``count`` is added and tells how many lines went. Texts
-    that lose nothing, null ones too, stay as they are.
+    All columns stay; ``count`` is added, in place of any of that name, and
+    tells how many lines went. Texts that lose nothing, null ones too, stay as
+    they are.
     """
-    if count in docs.columns:
-        raise ValueError(f"docs already has a column {count!r}")
+    docs = docs.drop(count)
     keep = bitmaps.select(F.col("doc_id").alias("_id"), F.col("keep_lines").alias("_keep"))
-    joined = docs.join(keep, docs["doc_id"] == keep["_id"], "left").drop("_id")
+    joined = docs.join(keep, docs["doc_id"] == keep["_id"], "left").drop(keep["_id"])
     plain = [f"c{i}" for i in range(len(joined.columns))]
     types = [*(field.dataType for field in docs.schema), LongType()]
     cut = joined.toDF(*plain).mapInArrow(

@@ -214,12 +214,11 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``);
     its other columns ride along, so keep them few. Adds ``sequence_id`` (any
-    numbers) and ``offset``; a sequence's pieces follow each other without
-    gaps from 0. Repeated rows are packed as often as they come.
+    numbers) and ``offset``, in place of any columns of these names; a
+    sequence's pieces follow each other without gaps from 0. Repeated rows are
+    packed as often as they come.
     """
-    clashing = {"sequence_id", "offset", "_open", "_order"} & set(pieces.columns)
-    if clashing:
-        raise ValueError(f"pieces already has columns {sorted(clashing)}")
+    pieces = pieces.drop("sequence_id", "offset", "_open", "_order")
     schema = StructType(
         [
             *pieces.schema.fields,

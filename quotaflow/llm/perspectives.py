@@ -43,7 +43,7 @@ def rotate(turns: DataFrame, context_role: str = "system", part_turns: int = PAR
     speakers' names and texts, and turns without a number come last, in a part
     of their own. A dialogue makes a new ``part`` at each multiple of
     ``part_turns``; who says nothing in a part gets no example of it. Turns of
-    ``context_role`` are shown to all and are nobody's perspective. A null
+    ``context_role`` are shown to all in their part and are nobody's perspective. A null
     speaker is called unknown, a null text is empty, and repeated rows stay.
 
     ``learn`` lists the ``start`` and ``end`` in ``text`` of what the speaker
