@@ -45,8 +45,9 @@ def components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     merges = []
     while left.count() > task_links:
         both = left.union(left.select("b", "a"))
-        first = F.least(F.min(F.struct(F.xxhash64("b"), "b")), F.struct(F.xxhash64("a"), "a"))
-        into = stored(both.groupBy("a").agg(first.alias("first")).select("a", F.col("first.b").alias("into")), "merges")
+        ranked = lambda name: F.struct(F.xxhash64(name).alias("rank"), F.col(name).alias("node"))
+        first = F.least(F.min(ranked("b")), ranked("a"))
+        into = stored(both.groupBy("a").agg(first.alias("first")).select("a", F.col("first.node").alias("into")), "merges")
         merges.append(into)
         for end in ("a", "b"):
             left = left.join(into.select(F.col("a").alias(end), "into"), end).drop(end).withColumnRenamed("into", end)

@@ -125,7 +125,7 @@ def _overlaps(batches: Iterator[pa.RecordBatch], least_percent: int) -> Iterator
             item, _ = word_numbers(pa.array([row["text"]]))
             words, shift = np.array(row["words"], np.int64).view(np.uint64), row["shift"]
             equal = np.zeros(len(item), dtype=bool)
-            low, high = max(0, -shift), min(len(item), len(words) - shift)
+            low, high = max(0, -shift), max(0, -shift, min(len(item), len(words) - shift))
             equal[low:high] = item[low:high] == words[low + shift : high + shift]
             first, end = longest_stretch(equal, least_percent)
             if end - first >= min(STRETCH, len(item)) and end > first:
