@@ -3,9 +3,10 @@
 Every shingle ranks the places of a signature in an order of its own, and each
 place keeps the least rank; ranks of one shingle differ, which makes signatures
 vary less than with independent hashes, and a text is done once no further rank
-can be least. Texts that agree in a band of places are compared in full.
-Equal sets count once, and a large bucket is not compared pair by pair: what is
-already connected needs no more links.
+can be least. Texts that agree in a band of places, also by way of others, form
+a cluster. Within it they are compared in full, each of those outside its
+largest group with all others, and union-find joins what is similar. Equal sets
+count once. A cluster too large for one task is cut into blocks that share a text.
 """
 
 from __future__ import annotations
@@ -22,14 +23,12 @@ from quotaflow.llm.components import components
 from quotaflow.llm.storage import stored
 from quotaflow.llm.words import mix, slices, text_of_word, window_numbers, word_numbers
 
-#: 28 bands of 4 places: of pairs at a similarity of 0.8, less than 1 in a million agree in none.
-BANDS = 28
-BAND_PLACES = 4
+#: 30 bands of 5 places: of pairs at a similarity of 0.8, 7 in a million agree in none.
+BANDS = 30
+BAND_PLACES = 5
 
-#: Rounds in which one text of a bucket's largest component meets the rest, before the rest meet all.
-HUB_ROUNDS = 4
-#: Texts of a bucket that meet all others in one round after that, about.
-ROUND_TEXTS = 64
+#: Shingles that one task compares with each other, about.
+BLOCK_SHINGLES = 2_000_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,50 +104,74 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         )
 
 
-def _similar(batches: Iterator[pa.RecordBatch], size: int, least_percent: int) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in slices([whole], "text"):
-            keys = []
-            for name in ("text", "other_text"):
-                shingles, pair = shingle_sets(batch.column(name), size)
-                keys.append((mix(shingles + pair.astype(np.uint64) * _GOLDEN), pair))
-            (one, pair), (other, other_pair) = keys
-            common = np.bincount(pair[np.isin(one, other)], minlength=len(batch))
-            both = np.bincount(pair, minlength=len(batch)) + np.bincount(other_pair, minlength=len(batch)) - common
-            links = batch.filter(pa.array(100 * common >= least_percent * both))
-            yield pa.record_batch([links.column("a"), links.column("b")], ["a", "b"])
+def _links(rows: pa.Table, size: int, least_percent: int) -> Iterator[tuple[int, int]]:
+    """Enough links between similar texts to connect all that are connected.
 
-
-def _meetings(members: DataFrame, round_number: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare this round, and the bucket members that have then met all others.
-
-    ``members`` has ``bucket, doc, component``. Only texts of different
-    components meet.
+    ``rows`` has ``doc``, ``text`` and ``hub``. Texts with ``hub`` false are
+    only compared with those that have it.
     """
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc"), "doc")).alias("hub"))
-    largest = parts.groupBy("bucket").agg(
-        F.max(F.struct("n", "component", "hub")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("parts")
+    docs, hub = rows.column("doc").to_pylist(), np.array(rows.column("hub").to_pylist())
+    shingles, text = shingle_sets(rows.column("text").combine_chunks(), size)
+    _, shingles = np.unique(shingles, return_inverse=True)
+    n = np.bincount(text, minlength=len(docs))
+    starts = np.cumsum(n) - n
+    group = np.arange(len(docs))
+    seen = np.zeros(shingles.max(initial=0) + 1, dtype=bool)
+    waiting = hub.copy()
+    while True:
+        # Texts of the largest group meet the others when it is the others' turn.
+        outside = waiting & (group != np.bincount(group).argmax())
+        if not waiting.any() or hub.all() and not outside.any():
+            return
+        one = int(np.argmax(outside if outside.any() else waiting))
+        waiting[one] = False
+        own = shingles[starts[one] : starts[one] + n[one]]
+        seen[own] = True
+        common = np.add.reduceat(seen[shingles], starts, dtype=np.int64)
+        seen[own] = False
+        similar = 100 * common >= least_percent * (n + n[one] - common)
+        for other in np.flatnonzero(similar & (group != group[one])):
+            if group[other] != group[one]:
+                yield docs[one], docs[other]
+                group[group == group[other]] = group[one]
+
+
+def _compare(texts: DataFrame, keys: list[str], size: int, least_percent: int) -> DataFrame:
+    """Links within each group of rows that agree in the keys."""
+
+    def links(rows: pa.Table) -> pa.Table:
+        found = list(_links(rows, size, least_percent))
+        return pa.table([pa.array([link[i] for link in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return stored(texts.select(*keys, "doc", "text", "hub").groupBy(keys).applyInArrow(links, "a long, b long"), "similar-texts")
+
+
+def _similar_texts(docs: DataFrame, clusters: DataFrame, size: int, least_percent: int) -> DataFrame:
+    """Links that connect all similar texts of each cluster; ``clusters`` has ``doc, component, n_shingles``."""
+    sizes = clusters.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    placed = clusters.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks"))
+    # The smallest text is in every block, so that what is similar to it is one group at once.
+    every = F.when(F.col("doc") == F.col("component"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
+    placed = stored(placed.withColumn("block", F.explode(every)).drop("n_shingles"), "cluster-blocks")
+    texts = lambda rows: rows.join(docs.withColumnRenamed("doc_id", "doc"), "doc")
+    links = _compare(texts(placed.withColumn("hub", F.lit(True))), ["component", "block"], size, least_percent)
+    large = placed.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    groups = components(links).withColumnsRenamed({"node": "doc", "component": "group"})
+    grouped = large.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    largest = grouped.groupBy("component", "group").count().groupBy("component").agg(F.max_by("group", "count").alias("largest"))
+    outside = stored(
+        grouped.join(largest, "component").where("group != largest").select("doc", "component", "block", "blocks"), "outside-texts"
     )
-    open_buckets = stored(
-        largest.where("parts > 1").select(
-            "bucket",
-            F.col("top.component").alias("top"),
-            F.col("top.hub.doc").alias("hub"),
-            (F.col("n") - F.col("top.n")).alias("others"),
-        ),
-        "open-buckets",
+    # Each block of texts outside the largest group meets every block of the cluster.
+    meeting = outside.select("component", F.col("block").alias("from")).distinct()
+    visits = outside.withColumn("to", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = visits.select("doc", "component", F.col("block").alias("from"), "to", F.lit(True).alias("hub")).union(
+        large.join(meeting, "component").select("doc", "component", "from", F.col("block").alias("to"), F.lit(False).alias("hub"))
     )
-    still = members.join(open_buckets, "bucket")
-    if round_number < HUB_ROUNDS:
-        met = open_buckets.select("bucket", F.col("hub").alias("doc"))
-        pairs = still.where(F.col("component") != F.col("top")).select(F.col("hub").alias("a"), F.col("doc").alias("b"))
-    else:
-        share = F.ceil(F.col("others") / (ROUND_TEXTS << (round_number - HUB_ROUNDS)))
-        chosen = (F.col("component") != F.col("top")) & (F.pmod(F.xxhash64("doc", F.lit(round_number)), share) == 0)
-        met = still.where(chosen).select("bucket", "doc", "component")
-        others = still.select("bucket", F.col("doc").alias("b"), F.col("component").alias("other"))
-        pairs = met.join(others, "bucket").where("component != other").select(F.col("doc").alias("a"), "b")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), met.select("bucket", "doc")
+    once = rows.groupBy("doc", "component", "from", "to").agg(F.max("hub").alias("hub"))
+    return links.union(_compare(texts(once), ["component", "from", "to"], size, least_percent))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, least_percent: int = 80) -> DataFrame:
@@ -174,31 +197,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, least_percent: int
         "shingle-sets",
     )
     buckets = classes.select("doc", F.explode("bands").alias("bucket"))
-    crowded = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = stored(buckets.join(crowded, "bucket"), "bucket-members")
-    links: DataFrame | None = None
-    groups = docs.sparkSession.createDataFrame([], "node long, component long")
-    round_number = 0
-    while True:
-        placed = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-        placed = stored(placed.withColumn("component", F.coalesce("component", "doc")), "placed-members")
-        pairs, met = _meetings(placed, round_number)
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            break
-        texts = pairs.join(docs.withColumnRenamed("doc_id", "a"), "a").join(
-            docs.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b"
-        )
-        found = stored(
-            texts.select("a", "b", "text", "other_text").mapInArrow(
-                partial(_similar, size=shingle_words, least_percent=least_percent), "a long, b long"
-            ),
-            "similar-pairs",
-        )
-        links = found if links is None else links.union(found)
-        groups = components(links)
-        members = stored(members.join(met, ["bucket", "doc"], "left_anti"), "bucket-members")
-        round_number += 1
+    first = stored(
+        buckets.groupBy("bucket").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "crowded-buckets"
+    )
+    near = components(buckets.join(first, "bucket").select(F.col("first").alias("a"), F.col("doc").alias("b")))
+    clusters = near.withColumnRenamed("node", "doc").join(classes.select("doc", "n_shingles"), "doc")
+    groups = components(_similar_texts(docs, clusters, shingle_words, least_percent))
     grouped = stored(
         classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
             *same_set, F.coalesce("component", "doc").alias("component_id")

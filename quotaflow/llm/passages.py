@@ -159,7 +159,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     and a passage that repeats only inside one text doesn't count. Returns
     ``doc_id, passages, copies``, both lists of ``start, end`` in words of the
     text: all that is shared, and of that what the smallest doc_id that holds
-    it may keep for all. ``min_words`` is 32 or more.
+    it may keep for all. ``min_words`` is 32 or more. Words are compared by one
+    byte each, so a passage can seem a word or two longer than it is.
 
     A text is compared with its neighbours in the sorted order. Where another
     text agrees with it longer to the right of every minimiser but shorter to
