@@ -61,6 +61,15 @@ def prorate(amount: Column | str, part: Column | str, whole: Column | str) -> Co
     return F.when(den != 0, (signed * F.lit(decimal.Decimal("0.01"))).cast(MONEY))
 
 
+def mean_money(total: Column | str, count: Column | str) -> Column:
+    """``total / count`` to two places, rounded half away from zero once; NULL when ``count`` is 0.
+
+    Spark's decimal average rounds at four more places first, which can round
+    the same value up twice.
+    """
+    return prorate(total, F.lit(1), F.nullif(col_(count), F.lit(0)))
+
+
 def zero_money() -> Column:
     return F.lit(0).cast(MONEY)
 

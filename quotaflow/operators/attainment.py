@@ -111,35 +111,3 @@ def attainment_history(yearly: DataFrame) -> DataFrame:
         "employee_id", "fiscal_year", r.alias("ratio"),
         F.when(r > 0, (r >= 1).cast("int")).alias("passed"),
     )
-
-
-def attainment_to_date(wide: DataFrame) -> DataFrame:
-    """Year-to-date attainment from a wide performance row.
-
-    ``wide`` carries ``fy_quota`` and quarter actuals ``q1_actual`` ..
-    ``q4_actual``. ``attainment_to_date`` is the four quarters' actuals over
-    the annual quota: NULL when any quarter is NULL (a quarter not yet
-    reported) or the quota is NULL or 0. Other columns, such as
-    quarter-to-date and projected figures, pass through.
-    """
-    total = F.col("q1_actual") + F.col("q2_actual") + F.col("q3_actual") + F.col("q4_actual")
-    return wide.withColumn("attainment_to_date", ratio(total, F.col("fy_quota")))
-
-
-def current_quarter_attainment(actual: Column, quota: Column) -> Column:
-    """Actual over quota; at a zero or NULL quota, 0 without a positive actual
-    and 1 with one."""
-    at_zero = F.when(F.coalesce(actual, F.lit(0)) > 0, F.lit(1)).otherwise(F.lit(0)).cast(RATIO)
-    return F.when(F.coalesce(quota, F.lit(0)) == 0, at_zero).otherwise(ratio(actual, quota))
-
-
-def monthly_achievement(monthly: DataFrame, quarter_quota: DataFrame) -> DataFrame:
-    """Monthly results beside their quarter's quota.
-
-    ``monthly``: employee_id, fiscal_year, fiscal_month, actual (several
-    years may be stacked with ``unionByName`` before the call).
-    ``quarter_quota``: employee_id, fiscal_year, fiscal_quarter, quota. Fiscal
-    months 1-3 are quarter 1, 4-6 quarter 2, and so on. No ranking is made.
-    """
-    m = monthly.withColumn("fiscal_quarter", ((F.col("fiscal_month") - 1) / 3).cast("int") + 1)
-    return m.join(quarter_quota, ["employee_id", "fiscal_year", "fiscal_quarter"], "left")

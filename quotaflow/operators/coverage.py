@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotaflow.functions.text import is_blank, norm_email, norm_label, split_items
+from quotaflow.functions.text import blank_to_null, is_blank, norm_email, norm_label, split_items
 from quotaflow.operators.territory import (
     DISTRICT_ID_LENGTH, LEAF_LEVEL, known_nodes, leaf_bridge,
 )
@@ -247,40 +247,25 @@ def role_classify(plan_active: DataFrame, roster: DataFrame, rules=DEFAULT_ROLE_
     return j.select("employee_id", role.alias("role"))
 
 
-def identity_backfill(plan: DataFrame) -> DataFrame:
-    """Fill a missing CRM user id from the latest plan row of the same name that has one.
+def identity_backfill(plan: DataFrame, users: DataFrame) -> DataFrame:
+    """Fill a missing CRM user id from the most recently modified CRM user of the same name.
 
-    Names match trimmed and case-insensitive; "latest" is the last such row in
-    file order. ``user_id_source`` is 'plan' when the row had an id,
+    Names match trimmed and case-insensitive. Ids that the plan gives to some
+    employee are taken and never given to a namesake. Equal times go to the
+    greatest id. ``user_id_source`` is 'plan' when the row had an id,
     'backfilled' when one was found, NULL otherwise.
     """
-    if "_row" not in plan.columns:
-        plan = plan.withColumn("_row", F.monotonically_increasing_id())
-    order = [c for c in ("_file", "_row") if c in plan.columns]
     rows = plan.select(
-        F.trim("employee_id").alias("employee_id"), "name", norm_label("name").alias("_name"),
-        F.nullif(F.trim("user_id"), F.lit("")).alias("_uid"), F.struct(*order).alias("_ord"),
+        F.trim("employee_id").alias("employee_id"), "name", norm_label("name").alias("_name"), blank_to_null("user_id").alias("_uid")
     )
-    known = rows.filter(F.col("_uid").isNotNull()).groupBy("_name").agg(F.max_by("_uid", "_ord").alias("_fill"))
-    j = rows.join(known, "_name", "left")
+    taken = rows.filter(F.col("_uid").isNotNull()).select(F.col("_uid").alias("user_id"))
+    free = users.join(taken, "user_id", "left_anti").groupBy(norm_label("name").alias("_name")).agg(
+        F.max(F.struct("modified_at", "user_id")).alias("_latest")
+    )
+    j = rows.join(free, "_name", "left")
+    found = F.col("_latest.user_id")
     return j.select(
         "employee_id", "name",
-        F.coalesce("_uid", "_fill").alias("user_id"),
-        F.when(F.col("_uid").isNotNull(), F.lit("plan")).when(F.col("_fill").isNotNull(), F.lit("backfilled")).alias("user_id_source"),
+        F.coalesce("_uid", found).alias("user_id"),
+        F.when(F.col("_uid").isNotNull(), F.lit("plan")).when(found.isNotNull(), F.lit("backfilled")).alias("user_id_source"),
     )
-
-
-# Length of a district id: the territory prefix four levels down.
-DISTRICT_ID_LENGTH = 18
-
-
-def coverage_collapse(coverage: DataFrame, id_length: int = DISTRICT_ID_LENGTH) -> DataFrame:
-    """Fold leaf territory assignments up to their ancestor at ``id_length``
-    characters (districts by default): one row per employee and ancestor.
-
-    Rows whose id is shorter than ``id_length`` (above the target level) are
-    kept as they are.
-    """
-    tid = F.trim("territory_id")
-    folded = F.when(F.length(tid) >= id_length, F.substring(tid, 1, id_length)).otherwise(tid)
-    return coverage.select("employee_id", folded.alias("territory_id")).distinct()

@@ -403,30 +403,31 @@ def alignment_status(se: Column, on_roster: Column, has_temp: Column) -> tuple[C
 DETAIL_THRESHOLD = 250_000
 
 
-def detail_compliance(deals: DataFrame, threshold: int = DETAIL_THRESHOLD) -> DataFrame:
-    """Whether a deal needs technical detail, and whether the detail is complete.
+def detail_columns(prefix: str = "", threshold: int = DETAIL_THRESHOLD) -> tuple[Column, Column]:
+    """Whether a deal needs technical detail, and whether it is complete (NULL when not needed), as 1 or 0.
 
     Required at or above ``threshold`` for open deals in stage 3-7 and for
-    closed deals that closed from stage 3 or later.
+    closed deals that closed from stage 3 or later. ``prefix`` stands before
+    the names of the deal's columns.
     """
-    outcome = stage_outcome("stage")
-    num = stage_number("stage")
-    before = stage_number("stage_before_close")
-    required = (
-        (F.col("amount_usd") >= threshold)
-        & (((outcome == "Open") & num.between(3, 7)) | (outcome.isin("Won", "Lost") & (before >= 3)))
+    stage = f"{prefix}stage"
+    outcome = stage_outcome(stage)
+    advanced = ((outcome == "Open") & stage_number(stage).between(3, 7)) | (
+        outcome.isin("Won", "Lost") & (stage_number(f"{prefix}stage_before_close") >= 3)
     )
-    required = F.coalesce(required, F.lit(False))
+    required = F.coalesce((F.col(f"{prefix}amount_usd") >= threshold) & advanced, F.lit(False))
     complete = (
-        blank_to_null("technical_win_state").isNotNull()
-        & blank_to_null("partner_engagement").isNotNull()
-        & F.col("next_steps_at").isNotNull()
-    )
-    return deals.select(
-        "deal_id",
-        required.cast("int").alias("detail_required"),
-        F.when(required, complete.cast("int")).alias("detail_complete"),
+        blank_to_null(f"{prefix}technical_win_state").isNotNull()
+        & blank_to_null(f"{prefix}partner_engagement").isNotNull()
+        & F.col(f"{prefix}next_steps_at").isNotNull()
     )
+    return required.cast("int"), F.when(required, complete.cast("int"))
+
+
+def detail_compliance(deals: DataFrame, threshold: int = DETAIL_THRESHOLD) -> DataFrame:
+    """Whether each deal needs technical detail, and whether the detail is complete."""
+    required, complete = detail_columns(threshold=threshold)
+    return deals.select("deal_id", required.alias("detail_required"), complete.alias("detail_complete"))
 
 
 def deal_event_log(deals: DataFrame, as_of: _dt.date | str) -> DataFrame:
@@ -463,31 +464,31 @@ def pooled_credit(
 ) -> DataFrame:
     """Credit covering SEs with the splits of their territories.
 
-    ``facts`` are kept splits with ``deal_se_owner_id`` and ``deal_close_date``;
-    ``se_rosters`` is (territory_id, se_user_id) of covering SEs; ``se_quota``
-    is (se_user_id, fiscal_year, fiscal_quarter, se_quarter_quota).
+    ``facts`` are kept splits with ``deal_se_owner_id``, ``deal_close_date`` and
+    the seller's profile territory ``seller_territory_id``; ``se_rosters`` is
+    (territory_id, se_user_id) of covering SEs; ``se_quota`` is (se_user_id,
+    fiscal_year, fiscal_quarter, se_quarter_quota).
 
-    A split is temp when the deal's SE owner does not cover the split's
+    A split is temp when the deal's SE owner does not cover the seller's profile
     territory (a split without SE owner is never temp). A non-temp split goes
-    in full to every SE covering its territory (``credited`` true); a temp
+    in full to every SE covering its own territory (``credited`` true); a temp
     split goes to its SE owner only, uncredited. SE quarters with quota but no
     rows keep a 'No deals' row. Rows are not additive across SEs: one split
     appears once per credited SE.
     """
     f = fiscal_join(facts, calendar)
     se = blank_to_null("deal_se_owner_id")
-    # The covering SEs of a territory form a short list (bounded by the SE
-    # head count), so each split meets its territory's list in one join and
-    # fans out by explode: no second pass over the splits for temp rows.
-    ses = se_rosters.filter(F.col("se_user_id").isNotNull()).groupBy(F.col("territory_id").alias("_rt")).agg(
-        F.array_sort(F.collect_set("se_user_id")).alias("_ses")
-    )
-    j = f.join(ses, f["territory_id"] == ses["_rt"], "left")
-    is_temp = se.isNotNull() & ~F.coalesce(F.array_contains("_ses", se), F.lit(False))
-    credited_to = F.when(is_temp, F.array(se)).otherwise(F.coalesce(F.col("_ses"), F.array().cast("array<string>")))
-    rows = j.select(
-        *f.columns, is_temp.alias("is_temp"), F.explode(credited_to).alias("se_user_id")
-    ).select(*f.columns, "se_user_id", "is_temp", (~F.col("is_temp")).alias("credited"))
+    pairs = se_rosters.filter(F.col("se_user_id").isNotNull()).distinct()
+    home = pairs.select(F.col("territory_id").alias("_ht"), F.col("se_user_id").alias("_hs"))
+    j = f.join(home, (F.col("seller_territory_id") == home["_ht"]) & (se == home["_hs"]), "left")
+    j = j.withColumn("is_temp", se.isNotNull() & F.col("_hs").isNull()).drop("_ht", "_hs")
+    # Temp splits match no territory; keys of their own spread them over all tasks.
+    key = F.when(F.col("is_temp") | F.col("territory_id").isNull(), F.concat(F.lit("temp "), F.col("split_id"))).otherwise(F.col("territory_id"))
+    covering = pairs.select(F.col("territory_id").alias("_ct"), F.col("se_user_id").alias("_cs"))
+    rows = j.join(covering, key == covering["_ct"], "left").select(
+        *f.columns, F.when(F.col("is_temp"), se).otherwise(F.col("_cs")).alias("se_user_id"),
+        "is_temp", (~F.col("is_temp")).alias("credited"),
+    ).filter(F.col("se_user_id").isNotNull())
     rows = rows.withColumn("row_type", F.lit("Split"))
     q = se_quota.select(
         F.col("se_user_id").alias("_qse"), F.col("fiscal_year").alias("_qy"),
@@ -517,68 +518,6 @@ def fiscal_join(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     return facts.join(cal, facts["deal_close_date"] == cal["_fd"], "left").drop("_fd")
 
 
-def rule_label(value: Column, rules, default: str | None = None) -> Column:
-    """First-match label from ordered rules.
-
-    ``rules`` is a sequence of ``(kind, pattern, label)`` with kind 'equals',
-    'prefix' or 'contains'; matching trims the value and ignores case. The
-    first rule that matches wins; no match gives ``default``.
-    """
-    v = F.lower(F.trim(value))
-    out = None
-    for kind, pattern, label in rules:
-        p = pattern.lower()
-        cond = {"equals": v == p, "prefix": v.startswith(p), "contains": v.contains(p)}[kind]
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    fallback = F.lit(default) if default is not None else F.lit(None).cast("string")
-    return fallback if out is None else out.otherwise(fallback)
-
-
-def comp_classify(facts: DataFrame, alignment: DataFrame) -> DataFrame:
-    """How each kept split's SE is compensated, with a temp-coverage check.
-
-    ``facts`` carry ``deal_id`` and ``percent``; ``alignment`` is the output of
-    :func:`coverage_alignment`. No SE owner: 'Need SE owner'. A split under
-    100% or an aligned SE: 'Retire quota'. Otherwise 'Temp coverage'.
-    ``temp_check`` flags 'Missing entry' for temp coverage without a live
-    temp-coverage split, and 'Unexpected entry' for a quota-retiring split
-    whose SE nevertheless has one.
-    """
-    a = alignment.select(
-        F.col("deal_id").alias("_adid"), "se_owner_id", "alignment", "temp_record",
-    )
-    j = facts.join(a, facts["deal_id"] == a["_adid"], "left").drop("_adid")
-    comp = (
-        F.when(F.col("se_owner_id").isNull(), F.lit("Need SE owner"))
-        .when(F.coalesce(F.col("percent") < 100, F.lit(False)) | (F.col("alignment") == "Aligned"), F.lit("Retire quota"))
-        .otherwise(F.lit("Temp coverage"))
-    )
-    check = (
-        F.when((comp == "Temp coverage") & (F.col("temp_record") == "Missing"), F.lit("Missing entry"))
-        .when((comp == "Retire quota") & (F.col("temp_record") == "Present"), F.lit("Unexpected entry"))
-    )
-    return j.withColumn("comp_class", comp).withColumn("temp_check", check)
-
-
-def pipeline_vs_quota(facts: DataFrame, quota: DataFrame) -> DataFrame:
-    """Pipeline by SE, fiscal year, quarter and forecast category, with the
-    SE's quarter quota stacked as one more category, 'Quota'.
-
-    ``facts``: se_owner_id, fiscal_year, fiscal_quarter, forecast_category,
-    amount_usd. ``quota``: user_id, fiscal_year, fiscal_quarter, quota.
-    Pipeline is summed before the union, so quota is never repeated per deal.
-    """
-    pipe = facts.filter(F.col("se_owner_id").isNotNull()).groupBy(
-        F.col("se_owner_id").alias("user_id"), "fiscal_year", "fiscal_quarter",
-        F.coalesce(F.trim("forecast_category"), F.lit("Unknown")).alias("category"),
-    ).agg(sum_money("amount_usd").alias("amount"))
-    q = quota.select(
-        "user_id", "fiscal_year", "fiscal_quarter", F.lit("Quota").alias("category"),
-        F.col("quota").cast(MONEY).alias("amount"),
-    )
-    return pipe.unionByName(q)
-
-
 # Salt buckets that split one ranking group before the final ranking.
 RANK_SALT_BUCKETS = 64
 

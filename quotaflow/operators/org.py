@@ -30,7 +30,7 @@ def manager_edges(roster: DataFrame) -> DataFrame:
     return e.join(ids, e["manager_id"] == ids["_mid"], "left_semi")
 
 
-def org_closure(roster: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def org_closure(roster: DataFrame) -> DataFrame:
     """All (employee_id, ancestor_id, distance >= 1) pairs of the manager chain.
 
     One join per level of the deepest chain. Raises ``ManagementCycleError``
@@ -45,7 +45,7 @@ def org_closure(roster: DataFrame, max_depth: int = 10_000) -> DataFrame:
         F.col("_e").alias("employee_id"), F.col("_m").alias("ancestor_id"), F.lit(1).alias("distance")
     )
     levels = []
-    for _ in range(max_depth):
+    while True:
         frontier = frontier.checkpoint()
         stats = frontier.agg(
             F.count(F.lit(1)).alias("n"),
@@ -59,8 +59,6 @@ def org_closure(roster: DataFrame, max_depth: int = 10_000) -> DataFrame:
         frontier = frontier.join(edges, frontier["ancestor_id"] == edges["_e"]).select(
             "employee_id", F.col("_m").alias("ancestor_id"), (F.col("distance") + 1).alias("distance")
         )
-    else:
-        raise ManagementCycleError(f"manager chain deeper than {max_depth}")
     if not levels:
         return roster.sparkSession.createDataFrame([], "employee_id bigint, ancestor_id bigint, distance int")
     out = levels[0]

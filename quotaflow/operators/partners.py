@@ -1,4 +1,4 @@
-"""Partner operators: population, contact matching, attribution, repeat
+"""Partner operators: contact matching, attribution, repeat
 business, quote counts and scorecards.
 
 Per-partner and per-account groups may be very uneven (one account can hold a
@@ -8,60 +8,12 @@ results; the only join-back is on an aggregated key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typing import NamedTuple
-
-from pyspark.sql import Column
-
-from quotaflow.functions.numbers import MONEY, sum_money
+from quotaflow.functions.numbers import mean_money, sum_money
 from quotaflow.functions.stages import stage_outcome
-from quotaflow.functions.text import norm_email, norm_label, normalize_login, not_true, text_is_true
-
-# Account types that make an account a channel partner.
-PARTNER_TYPES = ("Reseller", "Distributor")
-# Contact role of a partner's systems engineer.
-PARTNER_ENGINEER_ROLE = "Partner SE"
-
-
-class PartnerPopulation(NamedTuple):
-    partners: DataFrame
-    contacts: DataFrame
-
-
-def partner_population(accounts: DataFrame, contacts: DataFrame, scoped_deals: DataFrame) -> PartnerPopulation:
-    """The partner accounts and partner contacts a channel report covers.
-
-    Partners: accounts typed Reseller or Distributor, plus every partner
-    account named on an in-scope deal. Contacts: partner engineers of such
-    accounts or members of the partner programme, plus every partner engineer
-    named on an in-scope deal. ``scoped_deals`` is already filtered to scope;
-    it carries ``partner_id`` and ``partner_contact_id``. Both outputs are
-    distinct key lists (left semi joins keep the attribute rows whole).
-    """
-    is_partner_type = norm_label("type").isin(*[t.lower() for t in PARTNER_TYPES])
-    partner_ids = (
-        accounts.filter(is_partner_type).select(F.col("account_id").alias("_pid"))
-        .unionByName(scoped_deals.filter(F.col("partner_id").isNotNull()).select(F.col("partner_id").alias("_pid")))
-        .distinct()
-    )
-    partners = accounts.join(partner_ids, accounts["account_id"] == partner_ids["_pid"], "left_semi")
-    typed = accounts.filter(is_partner_type).select(F.col("account_id").alias("_aid"))
-    engineers = contacts.join(typed, contacts["account_id"] == typed["_aid"], "left_semi").filter(
-        norm_label("role_type") == PARTNER_ENGINEER_ROLE.lower()
-    )
-    members = contacts.filter(text_is_true("in_program"))
-    contact_ids = (
-        engineers.select(F.col("contact_id").alias("_cid"))
-        .unionByName(members.select(F.col("contact_id").alias("_cid")))
-        .unionByName(
-            scoped_deals.filter(F.col("partner_contact_id").isNotNull()).select(F.col("partner_contact_id").alias("_cid"))
-        )
-        .distinct()
-    )
-    chosen = contacts.join(contact_ids, contacts["contact_id"] == contact_ids["_cid"], "left_semi")
-    return PartnerPopulation(partners, chosen)
+from quotaflow.functions.text import norm_email, normalize_login, not_true, text_is_true
 
 
 def newest_live_contacts(contacts: DataFrame) -> DataFrame:
@@ -183,20 +135,20 @@ def partner_scorecard(deals: DataFrame) -> DataFrame:
     days = F.datediff(F.col("close_date"), F.to_date("created_at"))
     g = deals.filter(F.col("partner_id").isNotNull()).groupBy("partner_id").agg(
         F.count(F.lit(1)).alias("deal_count"),
-        F.avg(usd).alias("_mean"),
+        F.sum(usd).alias("_usd"), F.count(usd).alias("_sized"),
         sum_money(F.when(outcome == "Open", usd)).alias("open_usd"),
         sum_money(F.when(outcome == "Won", usd)).alias("won_usd"),
         sum_money(F.when(outcome == "Lost", usd)).alias("lost_usd"),
         F.count(F.when(outcome == "Won", F.lit(1))).alias("won_count"),
         F.count(F.when(outcome == "Lost", F.lit(1))).alias("lost_count"),
-        F.avg(F.when(outcome == "Won", days).cast("decimal(12,0)")).alias("_days"),
+        F.sum(F.when(outcome == "Won", days)).alias("_days"), F.count(F.when(outcome == "Won", days)).alias("_timed"),
     )
     closed = F.col("won_count") + F.col("lost_count")
     rate = F.when(closed > 0, F.round(F.col("won_count").cast("decimal(20,0)") * 100 / closed.cast("decimal(20,0)"), 2))
     return g.select(
         "partner_id", "deal_count",
-        F.round("_mean", 2).cast(MONEY).alias("mean_usd"),
+        mean_money("_usd", "_sized").alias("mean_usd"),
         "open_usd", "won_usd", "lost_usd", "won_count", "lost_count",
         rate.cast("decimal(5,2)").alias("win_rate"),
-        F.round("_days", 2).cast("decimal(10,2)").alias("mean_days_to_win"),
+        mean_money("_days", "_timed").cast("decimal(10,2)").alias("mean_days_to_win"),
     )

@@ -23,8 +23,6 @@ STAFF_LOOKBACK_DAYS = 730
 WIDE_COURSES = ("ACE-100", "ACE-200", "ARP-300", "EXP-400", "CLD-150")
 # Reminder window around as_of for expiring credentials, in days.
 REMIND_DAYS = 90
-# Largest exam catalogue the accreditation grid spreads over every employee.
-CATALOGUE_LIMIT = 10_000
 
 
 def exam_rows(exams: DataFrame) -> DataFrame:
@@ -140,18 +138,11 @@ def latest_pass(exams: DataFrame, as_of: _dt.date | str | None = None) -> DataFr
 def accreditation_matrix(roster: DataFrame, exams: DataFrame, as_of: _dt.date | str, remind_days: int = REMIND_DAYS) -> DataFrame:
     """Every roster employee by every exam code, with latest completion and reminder.
 
-    The course catalogue is small and bounded; Spark computes it once as a
-    scalar subquery and each employee row explodes it, so no join is needed.
-    A catalogue above ``CATALOGUE_LIMIT`` codes fails the query with an error
-    instead of shipping an unbounded list to every task.
+    The full grid is what is asked for, so the roster is cross-joined with the
+    distinct codes.
     """
-    codes = F.collect_set("exam_code")
-    courses = exams.filter(F.col("exam_code").isNotNull()).select(
-        F.when(F.size(codes) <= CATALOGUE_LIMIT, F.array_sort(codes)).otherwise(
-            F.raise_error(F.lit(f"more than {CATALOGUE_LIMIT} exam codes; the accreditation grid expects a bounded catalogue"))
-        )
-    ).scalar()
-    grid = roster.select("employee_id", norm_email("email").alias("person"), F.explode(courses).alias("course"))
+    courses = exams.filter(F.col("exam_code").isNotNull()).select(F.col("exam_code").alias("course")).distinct()
+    grid = roster.select("employee_id", norm_email("email").alias("person")).crossJoin(courses)
     lp = latest_pass(exams, as_of).withColumnRenamed("exam_code", "course")
     j = grid.join(lp, ["person", "course"], "left")
     d = as_date(as_of)
@@ -193,11 +184,12 @@ def training_status(
 
     Not taken: 'Onboarding' within the grace days after hire, else
     'Incompleted'. Taken m months ago with validity V years: 'Completed' when
-    m < 12V - 3, 'Expire soon' when m <= 12V, else 'Expired'.
+    m < 12V - 3, 'Expire soon' when m <= 12V, else 'Expired'. With validity
+    NULL a course never expires.
     """
     d = as_date(as_of)
     r = roster.select("employee_id", norm_email("email").alias("person"), norm_label("role").alias("role_key"), "hire_date")
-    req = r.join(F.broadcast(requirements), "role_key")
+    req = r.join(requirements, "role_key")
     lp = latest_pass(exams, as_of).select("person", F.col("exam_code").alias("course"), "last_passed")
     ever = passes(exams).select("person", F.col("exam_code").alias("course")).distinct().withColumn("_ever", F.lit(True))
     j = req.join(lp, ["person", "course"], "left").join(ever, ["person", "course"], "left")
@@ -207,7 +199,7 @@ def training_status(
     status = (
         F.when(F.col("last_passed").isNull() & in_grace, F.lit("Onboarding"))
         .when(F.col("last_passed").isNull(), F.lit("Incompleted"))
-        .when(m < valid_months - 3, F.lit("Completed"))
+        .when(valid_months.isNull() | (m < valid_months - 3), F.lit("Completed"))
         .when(m <= valid_months, F.lit("Expire soon"))
         .otherwise(F.lit("Expired"))
     )

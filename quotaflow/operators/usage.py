@@ -20,18 +20,22 @@ USAGE_COLUMNS = ("event_id", "tool", "login", "company_type", "action", "created
 
 
 def parse_usage(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``_created``/``_deleted`` parsed; re-delivered copies dropped.
-
-    Re-deliveries are exact copies sharing an event id, so one row per event id
-    is kept (a shuffle on the id, which spreads evenly).
-    """
-    return raw.dropDuplicates(["event_id"]).select(
+    """Raw rows with ``_created``/``_deleted`` parsed; re-delivered copies are still there."""
+    return raw.select(
         *USAGE_COLUMNS,
         parse_mixed_timestamp("created_at").alias("_created"),
         parse_mixed_timestamp("deleted_at").alias("_deleted"),
     )
 
 
+def one_per_event(rows: DataFrame) -> DataFrame:
+    """Drop re-delivered copies, which are equal in all columns.
+
+    Filter first: the rows are shuffled by event id, which spreads evenly.
+    """
+    return rows.dropDuplicates(["event_id"])
+
+
 def clean_events(parsed: DataFrame) -> DataFrame:
     """Rows whose creation time parses, with normalised login and company type."""
     return parsed.filter(F.col("_created").isNotNull()).select(
@@ -110,11 +114,14 @@ def trailing_activity(
 ) -> DataFrame:
     """Per roster employee: tool events and exam attempts in the trailing window.
 
-    Each source is counted per e-mail before the join to the roster, so a hot
-    login costs one partial aggregate, not a skewed join. Counts are NULL when
-    there are none.
+    ``events`` may still hold re-delivered copies: the window is applied first,
+    and only its events are shuffled by id. Each source is counted per e-mail
+    before the join to the roster, so a hot login costs one partial aggregate,
+    not a skewed join. Counts are NULL when there are none.
     """
-    tools = trailing_counts(events, F.col("login"), F.to_date("created_at"), as_of, days)
+    window = F.to_date("created_at").between(F.date_sub(as_date(as_of), days), as_date(as_of))
+    recent = one_per_event(events.filter(window))
+    tools = trailing_counts(recent, F.col("login"), F.to_date("created_at"), as_of, days)
     tests = trailing_counts(exams, norm_email("person_email"), F.col("exam_date"), as_of, days, "event_id")
     r = roster.select("employee_id", norm_email("email").alias("_email"))
     t = tools.select(F.col("_key").alias("_tk"), F.col("n").alias("tool_events"))

@@ -7,13 +7,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.operators import quality, training, usage
+from quotaflow.operators import inventory, quality, training, usage
 from quotaflow.plans.common import STANDARD_AS_OF, tables
 
 
 def usage_events(t) -> DataFrame:
     """Clean usage events: one per event id, parseable times, normalised login."""
-    return usage.clean_events(usage.parse_usage(t.tool_usage))
+    return usage.one_per_event(usage.clean_events(usage.parse_usage(t.tool_usage)))
 
 
 def first_use(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_activity(spark: SparkSession, data_dir: str, as_of: _dt.date = STANDARD_AS_OF) -> DataFrame:
     """Per roster employee, tool events and exam attempts in the 90 days to as_of."""
     t = tables(spark, data_dir)
-    return usage.trailing_activity(t.org_roster, usage_events(t), t.exams, as_of)
+    return usage.trailing_activity(t.org_roster, usage.clean_events(usage.parse_usage(t.tool_usage)), t.exams, as_of)
 
 
 def cert_latest(spark: SparkSession, data_dir: str, as_of: _dt.date = STANDARD_AS_OF) -> DataFrame:
@@ -103,6 +103,14 @@ def column_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.union_all([quality.column_lengths(getattr(t, n), n) for n in LENGTH_CHECKED_TABLES])
 
 
+def poc_status(spark: SparkSession, data_dir: str, as_of: _dt.date = STANDARD_AS_OF) -> DataFrame:
+    """Status and age of every hardware evaluation of the accounts' deals."""
+    loans = tables(spark, data_dir).accounts.select("account_id", F.inline("evaluations")).select(
+        "deal_id", "account_id", F.col("stage").alias("eval_stage"), "shipped_on", "completed_on"
+    )
+    return inventory.poc_status(loans, as_of)
+
+
 def training_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training log from the available learning sources (exam attempts)."""
     return training.training_log(tables(spark, data_dir).exams)

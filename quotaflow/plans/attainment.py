@@ -64,7 +64,7 @@ def blended_attainment(spark: SparkSession, data_dir: str, plan_year: int = STAN
 
 
 def attainment_history(spark: SparkSession, data_dir: str, plan_year: int = STANDARD_QUOTA_YEAR) -> DataFrame:
-    """Per employee and fiscal year with bookings: M1 full-year ratio and pass flag.
+    """Per employee and fiscal year with bookings or quota: M1 full-year ratio and pass flag.
 
     Plans carry one year's quota, so years other than ``plan_year`` have no
     ratio.
@@ -75,8 +75,9 @@ def attainment_history(spark: SparkSession, data_dir: str, plan_year: int = STAN
     q = quota.employee_quota(plan).filter((F.col("measure") == "M1") & (F.col("period") == "FY")).select(
         "employee_id", F.lit(plan_year).alias("fiscal_year"), "quota"
     )
-    yearly = fy.join(q, ["employee_id", "fiscal_year"], "left").select(
-        "employee_id", "fiscal_year", att.ratio(F.col("actual"), F.col("quota")).alias("ratio")
+    actual = F.coalesce(F.col("actual"), F.lit(0)).cast(MONEY)
+    yearly = fy.join(q.filter(F.col("quota").isNotNull()), ["employee_id", "fiscal_year"], "full").select(
+        "employee_id", "fiscal_year", att.ratio(actual, F.col("quota")).alias("ratio")
     )
     return att.attainment_history(yearly)
 

@@ -30,18 +30,27 @@ def se_rosters(plan_active: DataFrame, export: DataFrame) -> DataFrame:
     return rosters.select("territory_id", F.col("user_id").alias("se_user_id"))
 
 
+def seller_territories(users: DataFrame) -> DataFrame:
+    """(owner_id, seller_territory_id): each CRM user's profile territory."""
+    return users.select(F.col("user_id").alias("owner_id"), F.col("territory_id").alias("seller_territory_id"))
+
+
+def _pooled(t, plan_year: int, deal_cols: tuple[str, ...] = ()) -> DataFrame:
+    plan = _plan(t)
+    facts = dl.split_facts(t.deals, t.splits, deal_cols=("close_date", "se_owner_id", *deal_cols))
+    facts = facts.join(seller_territories(t.crm_users), "owner_id", "left")
+    return dl.pooled_credit(facts, se_rosters(plan, t.territory_export), se_quarter_quota(plan, plan_year), t.fiscal_calendar)
+
+
 def pooled_credit(spark: SparkSession, data_dir: str, plan_year: int = STANDARD_QUOTA_YEAR) -> DataFrame:
     """Covering SEs credited with every non-temp split of their territories.
 
-    Temp splits (the deal's SE does not cover the territory) go to their SE
-    uncredited; SE quarters with quota and no splits keep a 'No deals' row.
-    One split appears once per credited SE, so amounts do not add up across SEs.
+    Temp splits (the deal's SE does not cover the seller's profile territory)
+    go to their SE uncredited; SE quarters with quota and no splits keep a 'No
+    deals' row. One split appears once per credited SE, so amounts do not add
+    up across SEs.
     """
-    t = tables(spark, data_dir)
-    plan = _plan(t)
-    facts = dl.split_facts(t.deals, t.splits, deal_cols=("close_date", "se_owner_id"))
-    rows = dl.pooled_credit(facts, se_rosters(plan, t.territory_export), se_quarter_quota(plan, plan_year), t.fiscal_calendar)
-    return rows.select(
+    return _pooled(tables(spark, data_dir), plan_year).select(
         "row_type", "se_user_id", "split_id", "deal_id", "territory_id",
         F.col("fq_year").alias("fiscal_year"), F.col("fq_quarter").alias("fiscal_quarter"),
         "amount_usd", "is_temp", "credited", "se_quarter_quota",
@@ -50,24 +59,19 @@ def pooled_credit(spark: SparkSession, data_dir: str, plan_year: int = STANDARD_
 
 def participation_extract(spark: SparkSession, data_dir: str, plan_year: int = STANDARD_QUOTA_YEAR) -> DataFrame:
     """SE by split with pooled credit, quarter quota, stage amounts and detail compliance."""
-    t = tables(spark, data_dir)
-    credit = pooled_credit(spark, data_dir, plan_year)
-    d = t.deals.select(
-        F.col("deal_id").alias("_did"), "stage", "amount_usd", F.col("amount_usd").alias("_deal_usd"),
-        "stage_before_close", "technical_win_state", "partner_engagement", "next_steps_at",
-    )
-    detail = dl.detail_compliance(d.withColumnRenamed("_did", "deal_id")).withColumnRenamed("deal_id", "_cid")
-    j = credit.join(d.select("_did", "stage"), credit["deal_id"] == F.col("_did"), "left").join(
-        detail, credit["deal_id"] == F.col("_cid"), "left"
-    )
-    outcome = stage_outcome("stage")
+    detail = ("stage", "amount_usd", "stage_before_close", "technical_win_state", "partner_engagement", "next_steps_at")
+    rows = _pooled(tables(spark, data_dir), plan_year, detail)
+    outcome = stage_outcome("deal_stage")
     amt = F.coalesce(F.col("amount_usd"), zero_money())
-    return j.select(
-        "row_type", "se_user_id", "split_id", "deal_id", "territory_id", "fiscal_year", "fiscal_quarter",
-        "is_temp", "credited", "stage", outcome.alias("outcome"),
+    required, complete = dl.detail_columns("deal_")
+    on_split = F.col("split_id").isNotNull()
+    return rows.select(
+        "row_type", "se_user_id", "split_id", "deal_id", "territory_id",
+        F.col("fq_year").alias("fiscal_year"), F.col("fq_quarter").alias("fiscal_quarter"),
+        "is_temp", "credited", F.col("deal_stage").alias("stage"), outcome.alias("outcome"),
         F.when(outcome == "Open", amt).otherwise(zero_money()).cast(MONEY).alias("open_usd"),
         F.when(outcome == "Won", amt).otherwise(zero_money()).cast(MONEY).alias("booked_usd"),
-        "se_quarter_quota", "detail_required", "detail_complete",
+        "se_quarter_quota", F.when(on_split, required).alias("detail_required"), complete.alias("detail_complete"),
     )
 
 
@@ -133,8 +137,9 @@ def territory_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan employees with a missing CRM user id filled from the latest same-name row."""
-    return cov.identity_backfill(tables(spark, data_dir).ordered("employee_plan"))
+    """Plan employees with a missing CRM user id filled from the CRM user of the same name."""
+    t = tables(spark, data_dir)
+    return cov.identity_backfill(t.employee_plan, t.crm_users)
 
 
 def subdivision_access(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Refresh and ingest jobs that replace stored tables.
 
 Each job reads the source tables of a data folder, rebuilds its tables and
-overwrites them under a store folder (``spark.quotaflow.store.dir``, else beside
-the session's checkpoint folder), then returns its main table read back from
-storage. Rerunning a job, also after a stop half way, replaces its tables.
+replaces them in that folder's store (under ``spark.quotaflow.store.dir``, else
+beside the session's checkpoint folder), then returns its main table read back
+from storage. Rerunning a job, also after a stop half way, replaces its tables.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from quotaflow.session import store_dir
 from quotaflow.sources.sinks import overwrite_table, table_location
 
 
-def _store(spark: SparkSession, store: str | None) -> str:
-    return store if store is not None else store_dir(spark)
+def _store(spark: SparkSession, store: str | None, data_dir: str) -> str:
+    return store if store is not None else store_dir(spark, data_dir)
 
 
 def territory_quota_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def territory_quota_refresh(spark: SparkSession, data_dir: str, store: str | Non
     read.
     """
     t = tables(spark, data_dir)
-    out = _store(spark, store)
+    out = _store(spark, store, data_dir)
     export = t.territory_export
     overwrite_table(terr.territory_flatten(export), table_location(out, "territory_master"))
     quota_path = overwrite_table(
@@ -48,7 +48,7 @@ def coverage_refresh(spark: SparkSession, data_dir: str, store: str | None = Non
     """Turn employee plans into resolved, expanded coverage and replace ``coverage``."""
     t = tables(spark, data_dir)
     rows = cov.coverage_rows(t.ordered("employee_plan"), t.overlay_map, t.territory_export)
-    path = overwrite_table(rows, table_location(_store(spark, store), "coverage"))
+    path = overwrite_table(rows, table_location(_store(spark, store, data_dir), "coverage"))
     return spark.read.parquet(path)
 
 
@@ -85,7 +85,7 @@ def access_refresh(spark: SparkSession, data_dir: str, store: str | None = None)
     and ``manager_subordinate`` (manager, person beneath, depth).
     """
     t = tables(spark, data_dir)
-    out = _store(spark, store)
+    out = _store(spark, store, data_dir)
     rows, pairs = access_rows(t)
     overwrite_table(pairs, table_location(out, "manager_subordinate"))
     path = overwrite_table(rows, table_location(out, "user_district_access"))
@@ -98,7 +98,7 @@ def deal_extract(spark: SparkSession, data_dir: str, store: str | None = None) -
     Returns the revenue split extract.
     """
     t = tables(spark, data_dir)
-    out = _store(spark, store)
+    out = _store(spark, store, data_dir)
     attrs = ("name", "account_id", "stage", "forecast_category", "close_date")
     facts = dl.split_facts(t.deals, t.splits, deal_cols=attrs)
     revenue = facts.select(
@@ -107,9 +107,10 @@ def deal_extract(spark: SparkSession, data_dir: str, store: str | None = None) -
     )
     temp = dl.live_splits(t.splits, "Temp Coverage").filter(F.coalesce(F.col("approved"), F.lit(False)))
     owners = cov.latest_plan_rows(t.ordered("employee_plan")).select(
-        blank_to_null("user_id").alias("_uid"), F.col("name").alias("owner_name"),
-        F.lower(F.trim("email")).alias("owner_email"),
-    ).filter(F.col("_uid").isNotNull()).dropDuplicates(["_uid"])
+        blank_to_null("user_id").alias("_uid"), F.struct("employee_id", "name", "email").alias("owner"),
+    ).filter(F.col("_uid").isNotNull()).groupBy("_uid").agg(F.max("owner").alias("owner")).select(
+        "_uid", F.col("owner.name").alias("owner_name"), F.lower(F.trim("owner.email")).alias("owner_email")
+    )
     d = dl.in_scope_deals(t.deals)
     with_owner = d.join(owners, d["owner_id"] == owners["_uid"], "left").drop("_uid")
     overwrite_table(temp, table_location(out, "temp_coverage_splits"))
@@ -130,10 +131,10 @@ def usage_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -
     partitioned by event month, so time-bounded reads prune files.
     """
     t = tables(spark, data_dir)
-    out = _store(spark, store)
+    out = _store(spark, store, data_dir)
     parsed = usage.parse_usage(t.tool_usage)
-    overwrite_table(usage.quarantined_events(parsed), table_location(out, "usage_quarantine"))
-    clean = usage.clean_events(parsed).withColumn("event_month", F.trunc(F.to_date("created_at"), "month"))
+    overwrite_table(usage.one_per_event(usage.quarantined_events(parsed)), table_location(out, "usage_quarantine"))
+    clean = usage.one_per_event(usage.clean_events(parsed)).withColumn("event_month", F.trunc(F.to_date("created_at"), "month"))
     path = overwrite_table(clean, table_location(out, "usage_events"), partition_by=["event_month"])
     return spark.read.parquet(path).select(*usage.USAGE_COLUMNS)
 
@@ -155,7 +156,7 @@ def territory_quota_report(
         "own_quota", "district_quota", "region_quota",
         offset.alias("quarter_offset"),
     ).withColumn("relative_quarter", fiscal.offset_label(F.col("quarter_offset"), "quarter"))
-    path = overwrite_table(report, table_location(_store(spark, store), "territory_quota_report"))
+    path = overwrite_table(report, table_location(_store(spark, store, data_dir), "territory_quota_report"))
     return spark.read.parquet(path)
 
 

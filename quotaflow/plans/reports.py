@@ -45,56 +45,57 @@ def se_quarter_quota(plan_active: DataFrame, plan_year: int) -> DataFrame:
     ).dropDuplicates(["se_user_id", "fiscal_year", "fiscal_quarter"])
 
 
+def with_home_quota(se_quota: DataFrame, plan: DataFrame, territory_quota: DataFrame) -> DataFrame:
+    """Add the district and region quarter quota of each SE's home district to :func:`se_quarter_quota`."""
+    home = cov.with_home_district(plan).select("employee_id", F.col("home_district_id").alias("territory_id"))
+    quotas = territory_quota.select(
+        "territory_id", "fiscal_year", "fiscal_quarter",
+        F.col("own_quota").alias("home_district_quota"), F.col("region_quota").alias("home_region_quota"),
+    )
+    return se_quota.join(home, "employee_id", "left").join(quotas, ["territory_id", "fiscal_year", "fiscal_quarter"], "left").drop("territory_id")
+
+
 def resolve_quotas(
     facts: DataFrame, territory_quota: DataFrame, se_quota: DataFrame, calendar: DataFrame
 ) -> DataFrame:
-    """Attach geography and personal quota to split facts; add quota-only SE rows.
+    """Choose geography and personal quota for split facts; add quota-only SE rows.
 
     ``facts`` carry ``territory_id``, ``deal_close_date`` and
-    ``deal_se_owner_id``. Geography quota is the split territory's own,
-    district and region quarter quota. Personal quota is the SE owner's
-    quarter quota. An SE quarter without any split keeps one quota-only row
-    dated in the quarter's middle month. Splits without an SE never enter the
-    SE-keyed join, so a NULL key cannot pile up in one task.
+    ``deal_se_owner_id``; ``se_quota`` comes from :func:`with_home_quota`.
+    District and region quota are those above the split's territory, or those
+    of the SE's home district when that territory has none. Personal quota is
+    the SE owner's, or the territory's own when the owner has none. An SE
+    quarter without any split keeps one quota-only row dated in the quarter's
+    middle month.
+
+    One full join finds both the SE's quota and the SE quarters without splits.
+    Splits without an SE get a key of their own there, so that they spread over
+    all tasks.
     """
     f = fiscal.with_fiscal(facts, "deal_close_date", calendar, prefix="fq_")
     tq = territory_quota.select(
         "territory_id", F.col("fiscal_year").alias("fq_year"), F.col("fiscal_quarter").alias("fq_quarter"),
-        F.col("own_quota").alias("territory_quota"), "district_quota", "region_quota",
+        F.col("own_quota").alias("territory_quota"),
+        F.when(F.length("territory_id") == DISTRICT_ID_LENGTH, F.col("own_quota")).otherwise(F.col("district_quota")).alias("district_quota"),
+        "region_quota",
     )
-    f = f.join(tq, ["territory_id", "fq_year", "fq_quarter"], "left")
-    sq = se_quota.select(
-        F.col("se_user_id").alias("_se"), F.col("fiscal_year").alias("_sy"),
-        F.col("fiscal_quarter").alias("_sq"), "se_quarter_quota",
-    )
-    se = blank_to_null("deal_se_owner_id")
-    with_se = f.filter(se.isNotNull())
-    without_se = f.filter(se.isNull()).withColumn("se_quarter_quota", F.lit(None).cast(MONEY))
-    joined = with_se.join(
-        sq,
-        (se == sq["_se"]) & (with_se["fq_year"] == sq["_sy"]) & (with_se["fq_quarter"] == sq["_sq"]),
-        "left",
-    ).drop("_se", "_sy", "_sq")
-    split_rows = joined.unionByName(without_se).withColumn("row_type", F.lit("Split"))
-    covered = with_se.select(
-        se.alias("_se"), F.col("fq_year").alias("_sy"), F.col("fq_quarter").alias("_sq")
-    ).distinct()
-    empty = se_quota.join(
-        covered,
-        (se_quota["se_user_id"] == covered["_se"]) & (se_quota["fiscal_year"] == covered["_sy"])
-        & (se_quota["fiscal_quarter"] == covered["_sq"]),
-        "left_anti",
+    f = f.join(tq, ["territory_id", "fq_year", "fq_quarter"], "left").withColumn(
+        "_key", F.coalesce(blank_to_null("deal_se_owner_id"), F.concat(F.lit("no SE "), F.col("split_id")))
     )
+    q = se_quota.drop("employee_id")
+    same = (f["_key"] == q["se_user_id"]) & (f["fq_year"] == q["fiscal_year"]) & (f["fq_quarter"] == q["fiscal_quarter"])
     month = F.create_map(*[F.lit(x) for kv in MIDDLE_MONTH.items() for x in kv])
-    quota_rows = empty.select(
-        F.lit("Quota only").alias("row_type"),
-        F.col("se_user_id").alias("deal_se_owner_id"),
-        F.col("fiscal_year").alias("fq_year"),
-        F.col("fiscal_quarter").alias("fq_quarter"),
-        F.element_at(month, F.col("fiscal_quarter")).alias("fq_month"),
-        "se_quarter_quota",
-    )
-    return split_rows.unionByName(quota_rows, allowMissingColumns=True)
+    on_split = F.col("split_id").isNotNull()
+    return f.join(q, same, "full").withColumns({
+        "row_type": F.when(on_split, "Split").otherwise("Quota only"),
+        "deal_se_owner_id": F.when(on_split, F.col("deal_se_owner_id")).otherwise(F.col("se_user_id")),
+        "fq_year": F.when(on_split, F.col("fq_year")).otherwise(F.col("fiscal_year")),
+        "fq_month": F.when(on_split, F.col("fq_month")).otherwise(F.element_at(month, F.col("fiscal_quarter"))),
+        "fq_quarter": F.when(on_split, F.col("fq_quarter")).otherwise(F.col("fiscal_quarter")),
+        "district_quota": F.coalesce("district_quota", "home_district_quota"),
+        "region_quota": F.coalesce("region_quota", "home_region_quota"),
+        "se_quarter_quota": F.coalesce("se_quarter_quota", "territory_quota"),
+    }).drop("_key", "se_user_id", "fiscal_year", "fiscal_quarter", "home_district_quota", "home_region_quota")
 
 
 def weekly_deal_status(
@@ -155,7 +156,7 @@ def manager_weekly_extract(
     rosters = dl.territory_rosters(plan, expanded)
 
     tq = quota.quota_ancestors(t.territory_export)
-    sq = se_quarter_quota(plan, plan_year)
+    sq = with_home_quota(se_quarter_quota(plan, plan_year), plan, tq)
     resolved = resolve_quotas(facts, tq, sq, t.fiscal_calendar)
     per_deal = weekly_deal_status(scoped, t.deal_history, t.splits, rosters, as_of)
     j = resolved.join(per_deal, resolved["deal_id"] == per_deal["_d_id"], "left")
@@ -200,9 +201,9 @@ def quota_resolve(
     t = tables(spark, data_dir)
     facts = dl.split_facts(t.deals, t.splits, deal_cols=("close_date", "se_owner_id"))
     plan = cov.active_plan(t.ordered("employee_plan"))
-    resolved = resolve_quotas(
-        facts, quota.quota_ancestors(t.territory_export), se_quarter_quota(plan, plan_year), t.fiscal_calendar
-    )
+    territory_quota = quota.quota_ancestors(t.territory_export)
+    se_quota = with_home_quota(se_quarter_quota(plan, plan_year), plan, territory_quota)
+    resolved = resolve_quotas(facts, territory_quota, se_quota, t.fiscal_calendar)
     return resolved.select(
         "row_type", "split_id", "deal_id", F.col("deal_se_owner_id").alias("se_owner_id"), "territory_id",
         F.col("fq_year").alias("fiscal_year"), F.col("fq_quarter").alias("fiscal_quarter"),

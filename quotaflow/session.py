@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -24,23 +25,18 @@ STORE_CONF_KEY = "spark.quotaflow.store.dir"
 # Shuffle sizing for large inputs: aim for about this much shuffled data per
 # reduce task, so a task's share fits in executor memory and spills rarely.
 TARGET_SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
-# Upper bound on shuffle partitions; adaptive execution coalesces small ones.
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
     """Settings sized to the data a job reads, for ``build_session(conf=...)``.
 
     Shuffle partitions start at input size / 256 MiB (at least three waves of
-    tasks, at most 100,000), and adaptive execution coalesces them towards the
-    same advisory size when a stage turns out smaller. Scan splits stay at 256
-    MiB. Skewed partitions five times the median and above 1 GiB are split.
-    For 100 TB of input this gives the 100,000 cap, i.e. about 1 GiB per task
-    before column pruning, which pruning and filters bring well under the
-    advisory size.
+    tasks), and adaptive execution coalesces them towards the same advisory
+    size when a stage turns out smaller. Scan splits stay at 256 MiB. Skewed
+    partitions five times the median and above 1 GiB are split.
     """
     wanted = -(-int(input_bytes) // TARGET_SHUFFLE_PARTITION_BYTES)
-    partitions = max(3 * total_cores, min(MAX_SHUFFLE_PARTITIONS, wanted))
+    partitions = max(3 * total_cores, wanted)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_SHUFFLE_PARTITION_BYTES),
@@ -106,18 +102,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
-def store_dir(spark: SparkSession) -> str:
-    """Folder where refresh jobs keep their tables when no path is given.
+def store_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder where refresh jobs keep the tables of a data folder when no path is given.
 
+    Each data folder has a store of its own below a common one.
     ``spark.quotaflow.store.dir`` wins; otherwise a ``quotaflow-store`` folder
     beside the checkpoints, which is shared storage on a cluster.
     """
-    configured = spark.conf.get(STORE_CONF_KEY, None)
-    if configured:
-        return configured.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
-    parent = base.rsplit("/", 1)[0] if "/" in base else base
-    return f"{parent}/quotaflow-store"
+    base = spark.conf.get(STORE_CONF_KEY, None)
+    if not base:
+        checkpoints = checkpoint_dir(spark).rstrip("/")
+        parent = checkpoints.rsplit("/", 1)[0] if "/" in checkpoints else checkpoints
+        base = f"{parent}/quotaflow-store"
+    return join_path(base, hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12])
 
 
 def join_path(base: str, *parts: str) -> str:

@@ -1,42 +1,40 @@
-"""Readers for exported files: delimited text, spreadsheet workbooks, and the
-helpers that type columns from a spec and stamp rows with the report date in
-a file's name.
+"""Readers for delimited exports, and the helpers that type columns from a spec
+and stamp rows with the report date in a file's name.
 
-Every reader takes a folder (or glob) so that many exports load in parallel;
-workbooks decode on executors, one file per task, and nothing passes through
-the driver.
+Every reader takes a folder (or glob) so that many exports load in parallel.
 """
 
 from __future__ import annotations
 
-import io
-import re
-import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
-from xml.etree import ElementTree
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], sep: str = ",") -> DataFrame:
-    """Read delimited exports whose header may sit below a banner line.
+def read_delimited(
+    spark: SparkSession, path: str, columns: Sequence[str], sep: str = ",", banner: str | None = None
+) -> DataFrame:
+    """Read delimited exports whose header may sit below banner lines.
 
-    Every line is read as text under the given column names; header lines
-    (the first field equals the first column name) and banner lines (only the
-    first field set) are dropped, wherever they occur in each file.
+    Every line is read as text under the given column names. Dropped, wherever
+    they occur in a file, are lines that repeat the whole header, and lines
+    with only the first field set whose text matches the regular expression
+    ``banner``. All other lines are data, also those with one value.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
     df = spark.read.csv(path, schema=schema, sep=sep, header=False, mode="PERMISSIVE")
-    first, rest = columns[0], columns[1:]
-    is_header = F.coalesce(F.trim(F.col(first)) == first, F.lit(False))
-    only_first = F.lit(True)
-    for c in rest:
-        only_first = only_first & F.col(c).isNull()
-    return df.filter(~is_header & ~(only_first if rest else F.lit(False)))
+    drop = F.lit(True)
+    for c in columns:
+        drop = drop & F.trim(F.col(c)).eqNullSafe(F.lit(c))
+    if banner is not None:
+        alone = F.coalesce(F.col(columns[0]).rlike(banner), F.lit(False))
+        for c in columns[1:]:
+            alone = alone & F.col(c).isNull()
+        drop = drop | alone
+    return df.filter(~drop)
 
 
 class SpecRow(NamedTuple):
@@ -71,91 +69,3 @@ def stamp_report_date(df: DataFrame, pattern: str, date_format: str, column: str
     """
     text = F.regexp_extract(F.col("_metadata.file_name"), pattern, 1)
     return df.withColumn(column, F.try_to_date(F.nullif(text, F.lit("")), date_format))
-
-
-_MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-
-
-def _column_index(letters: str) -> int:
-    n = 0
-    for ch in letters.upper():
-        n = n * 26 + (ord(ch) - ord("A") + 1)
-    return n - 1
-
-
-def _sheet_path(zf: zipfile.ZipFile, sheet: str) -> str | None:
-    book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
-    rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL_NS}Relationship")}
-    for s in book.iter(f"{_MAIN_NS}sheet"):
-        if s.get("name") == sheet:
-            target = targets.get(s.get(f"{_REL_NS}id"), "")
-            return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-    return None
-
-
-def decode_sheet(content: bytes, sheet: str, letters: Sequence[str]) -> list[list[str | None]]:
-    """Rows of one sheet of an ``.xlsx`` file as text, for the given column
-    letters. Shared strings and inline strings are resolved; numbers keep
-    their stored text."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        path = _sheet_path(zf, sheet)
-        if path is None:
-            return []
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in zf.namelist():
-            sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = ["".join(t.text or "" for t in si.iter(f"{_MAIN_NS}t")) for si in sst.iter(f"{_MAIN_NS}si")]
-        wanted = {_column_index(x): i for i, x in enumerate(letters)}
-        rows = []
-        for row in ElementTree.fromstring(zf.read(path)).iter(f"{_MAIN_NS}row"):
-            out: list[str | None] = [None] * len(letters)
-            for c in row.iter(f"{_MAIN_NS}c"):
-                ref = re.match(r"[A-Z]+", c.get("r", ""))
-                pos = wanted.get(_column_index(ref.group(0))) if ref else None
-                if pos is None:
-                    continue
-                kind = c.get("t")
-                if kind == "inlineStr":
-                    out[pos] = "".join(t.text or "" for t in c.iter(f"{_MAIN_NS}t"))
-                else:
-                    v = c.find(f"{_MAIN_NS}v")
-                    text = v.text if v is not None else None
-                    out[pos] = shared[int(text)] if kind == "s" and text is not None else text
-            rows.append(out)
-        return rows
-
-
-def read_workbooks(
-    spark: SparkSession,
-    path: str,
-    sheet: str,
-    columns: dict[str, str],
-    skip_rows: int = 0,
-    skip_footer: int = 0,
-) -> DataFrame:
-    """Read one sheet from every ``.xlsx`` file under ``path``.
-
-    ``columns`` maps column letters to output names (all text). The first
-    ``skip_rows`` rows (banners, header) and the last ``skip_footer`` rows of
-    each file are dropped. Files load with the ``binaryFile`` source and
-    decode on executors, one file per task; ``_file`` names the source file.
-    """
-    letters = list(columns)
-    names = list(columns.values())
-    schema = StructType([StructField(n, StringType()) for n in names] + [StructField("_file", StringType())])
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for file_path, content in zip(batch["path"], batch["content"]):
-                rows = decode_sheet(bytes(content), sheet, letters)
-                end = len(rows) - skip_footer if skip_footer else len(rows)
-                kept = rows[skip_rows:end]
-                frame = pd.DataFrame(kept, columns=names) if kept else pd.DataFrame(columns=names)
-                frame["_file"] = file_path
-                yield frame
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
-    return files.mapInPandas(decode, schema)

@@ -1,12 +1,17 @@
 """Writers for stored tables and exports.
 
-Refresh jobs replace whole tables: a rerun after a failed or stopped run
-overwrites what was there and never appends to it.
+A stored table is a folder of runs. Each refresh writes a run of its own, which
+counts once it is complete, so a stopped refresh leaves the table as it was and
+frames read earlier keep their files. Old runs stay until someone who knows
+that nobody reads them any more removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from quotaflow.session import join_path
 
@@ -14,25 +19,39 @@ from quotaflow.session import join_path
 def overwrite_table(
     df: DataFrame, path: str, partition_by: list[str] | None = None, types: dict[str, str] | None = None
 ) -> str:
-    """Replace the parquet table at ``path`` with ``df``; returns the path.
-
-    ``types`` casts columns to declared types first. Partitioned tables are
-    replaced whole (static overwrite), so partitions that disappeared from the
-    source disappear from the table too. Before a partitioned write the rows
-    are rebalanced on the partition columns (the ``rebalance`` hint), so
-    adaptive execution writes files near its advisory size: a small month
-    does not become one file per task, and a large month is split over
-    several tasks instead of landing in one.
+    """Write ``df`` as the new content of the table at ``path``; returns the run's folder.
+
+    ``types`` casts columns to declared types first. Before a partitioned write
+    the rows are rebalanced on the partition columns (the ``rebalance`` hint),
+    so adaptive execution writes files near its advisory size: a small month
+    does not become one file per task, and a large month is split over several
+    tasks instead of landing in one.
     """
     if types:
         df = df.select(*[df[c].cast(types[c]).alias(c) if c in types else df[c] for c in df.columns])
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    run = join_path(path, f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    writer.parquet(run)
+    return run
+
+
+def current_run(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete run of the table at ``path``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(join_path(path, "run-*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    runs = sorted(str(status.getPath().getParent()) for status in found or [])
+    if not runs:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return runs[-1]
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The table that the last complete refresh left at ``path``."""
+    return spark.read.parquet(current_run(spark, path))
 
 
 def table_location(store: str, name: str) -> str:

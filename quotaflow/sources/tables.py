@@ -55,6 +55,16 @@ TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
     "tool_usage": (
         "event_id", "tool", "login", "company_type", "action", "created_at", "deleted_at",
     ),
+    "crm_users": ("user_id", "name", "email", "territory_id", "active", "modified_at", "role_override", "enrolments"),
+    "performance": ("employee_id",),
+    "accounts": (
+        "account_id", "name", "account_type", "partner_tier", "parent_key", "territory_id", "deleted",
+        "plans", "quotes", "quote_lines", "evaluations",
+    ),
+    "contacts": (
+        "contact_id", "account_id", "first_name", "last_name", "email", "role_type", "in_program",
+        "can_size", "can_demo", "deleted", "created_at", "deal_ids", "campaigns", "learning",
+    ),
 }
 
 

@@ -12,8 +12,10 @@ folder named for the batch id, with overwrite, so a batch replayed after a
 failure replaces its own output. The roll-up reads the latest count per key
 and sums per (day, tool, action); distinct users are the logins with counts.
 
-At large scale the id state should live in the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``).
+The ids live in the RocksDB state store, so they need disk rather than memory,
+and a backlog is taken in micro-batches of a bounded number of files. A log file
+that changes under its name starts a roll-up of its own, since its old rows
+can't be taken back from the counts.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ from quotaflow.session import join_path, store_dir
 from quotaflow.sources.tables import table_path
 
 
+FILES_PER_BATCH = 1000
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _stream_counts(raw: DataFrame) -> DataFrame:
     parsed = raw.select(
         "event_id", "tool", "action",
@@ -56,7 +62,7 @@ def _stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]
 
 
 def run_usage_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> None:
     """Process every file now in ``source`` and stop (``availableNow`` trigger).
 
@@ -67,8 +73,8 @@ def run_usage_stream(
     reader = spark.readStream.schema(schema)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     counts = _stream_counts(reader.parquet(folder).select(*USAGE_COLUMNS))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -97,12 +103,21 @@ def rollup_from_updates(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def _log_version(spark: SparkSession, source: str) -> str:
+    """A tag that changes when the log is one file and that file is replaced.
+
+    In a log kept as a folder, new files have new names and continue the count.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    state = "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+    return hashlib.sha1(f"{source} {state}".encode()).hexdigest()[:12]
+
+
 def usage_stream_rollup(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Run the usage stream over the folder's log to completion and return the roll-up."""
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    base = store if store is not None else store_dir(spark)
-    output = join_path(base, f"usage_rollup_{tag}", "updates")
-    ckpt = join_path(base, f"usage_rollup_{tag}", "checkpoint")
-    run_usage_stream(spark, table_path(data_dir, "tool_usage"), output, ckpt)
+    source = table_path(data_dir, "tool_usage")
+    base = join_path(store if store is not None else store_dir(spark, data_dir), f"usage_rollup_{_log_version(spark, source)}")
+    output = join_path(base, "updates")
+    run_usage_stream(spark, source, output, join_path(base, "checkpoint"))
     return rollup_from_updates(spark, output)
-

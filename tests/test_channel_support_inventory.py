@@ -6,40 +6,18 @@ tests.
 """
 
 import datetime as dt
-import zipfile
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from quotaflow.operators import attainment, coverage, deals as dl, fiscal, inventory, partners, support, training
+from quotaflow.functions.text import rule_label
+from quotaflow.operators import attainment, deals as dl, fiscal, inventory, partners, support, training
 from quotaflow.sources import files
 
 D = dt.date
 TS = dt.datetime
 
 
-def test_partner_population_unions_types_and_deal_partners(spark):
-    accounts = spark.createDataFrame(
-        [("A1", "Reseller One", "Reseller"), ("A2", "Dist", " distributor"), ("A3", "Customer", "Customer"),
-         ("A4", "Named on deal", "Customer"), ("A5", None, None)],
-        "account_id string, name string, type string",
-    )
-    contacts = spark.createDataFrame(
-        [("C1", "A1", "Partner SE", "No"), ("C2", "A3", "Partner SE", "No"), ("C3", "A3", None, "Yes"),
-         ("C4", "A2", "Sales", None), ("C5", "A4", None, None), ("C1", "A1", "Partner SE", "No")],
-        "contact_id string, account_id string, role_type string, in_program string",
-    )
-    scoped = spark.createDataFrame(
-        [("D1", "A4", "C5"), ("D2", "A4", None), ("D3", None, None)],
-        "deal_id string, partner_id string, partner_contact_id string",
-    )
-    pop = partners.partner_population(accounts, contacts, scoped)
-    assert sorted(r.account_id for r in pop.partners.collect()) == ["A1", "A2", "A4"]
-    # C1 is a partner engineer of a reseller (listed twice, both rows kept by the semi join),
-    # C3 is a programme member, C5 is named on an in-scope deal.
-    assert sorted(r.contact_id for r in pop.contacts.collect()) == ["C1", "C1", "C3", "C5"]
-
-
 def test_contact_resolve_takes_newest_live_contact(spark):
     contacts = spark.createDataFrame(
         [("C1", "Old", "ann@partner.example", "P1", TS(2021, 1, 1), False),
@@ -116,48 +94,45 @@ def test_ticket_target_is_exclusive(spark):
         "deal_id string, name string, account_id string, stage string, amount_usd decimal(20,2), owner_id string, "
         "se_owner_id string, theater string, division string, sub_division string",
     )
-    out = {r.ticket_id: r for r in support.ticket_target(tickets(spark).dropDuplicates(), deals).collect()}
-    assert (out["T1"].support_target, out["T1"].stage, out["T1"].amount_usd) == ("Opportunity", "Stage 4-5, POC, Eval", Decimal("100.00"))
-    assert out["T1"].theater == "AMER" and out["T1"].division == "Div" and out["T1"].sub_division == "Unknown"
+    stages = [("prefix", "Stage 4", "Evaluation"), ("contains", "Lost", "Lost")]
+    theaters = [("prefix", "Amer", "West"), ("equals", "Europe", "EMEA")]
+    out = {r.ticket_id: r for r in support.ticket_target(tickets(spark).dropDuplicates(), deals, stages, theaters).collect()}
+    assert (out["T1"].support_target, out["T1"].stage, out["T1"].amount_usd) == ("Opportunity", "Evaluation", Decimal("100.00"))
+    assert out["T1"].theater == "West" and out["T1"].division == "Div" and out["T1"].sub_division == "Unknown"
     assert (out["T2"].support_target, out["T2"].deal_id, out["T2"].amount_usd) == ("Opportunity", "006000000000001AAA", Decimal("0.00"))
-    assert out["T2"].stage == "Closed Lost" and out["T2"].sub_division == "Renewals"
+    assert out["T2"].stage == "Lost" and out["T2"].sub_division == "Unknown"
     assert (out["T3"].support_target, out["T3"].amount_usd, out["T3"].theater) == ("Account", Decimal("0.01"), "Unknown")
     assert (out["T4"].support_target, out["T4"].theater, out["T4"].stage) == ("Company", "EMEA", None)
 
 
 def test_specialist_group_newest_and_parsed(spark):
     groups = spark.createDataFrame(
-        [("G1", "SE Specialist - Data-AMER"), ("G2", "SE-Specialist -- Cloud-EMEA"), ("G3", "HR Specialist"),
-         ("G4", "SE-Backup Specialist (vTeam)-APJ"), ("G5", "SE Specialist SE APJ"), ("G6", "Sales Ops")],
+        [("G1", "Specialist - Data - West"), ("G2", "specialist-Cloud"), ("G3", "Hiring Specialist - X"), ("G4", "Specialist")],
         "group_id string, group_name string",
     )
     members = spark.createDataFrame(
-        [("G1", "U1", TS(2021, 1, 1)), ("G2", "U1", TS(2022, 1, 1)), ("G3", "U2", TS(2023, 1, 1)),
-         ("G4", "U3", TS(2022, 1, 1)), ("G5", "U4", TS(2022, 1, 1)), ("G6", "U5", TS(2022, 1, 1))],
+        [("G1", "U1", TS(2021, 1, 1)), ("G2", "U1", TS(2022, 1, 1)), ("G3", "U2", TS(2023, 1, 1)), ("G1", "U3", TS(2022, 1, 1)),
+         ("G4", "U4", TS(2022, 1, 1)), ("G1", None, TS(2022, 1, 1))],
         "group_id string, user_id string, created_at timestamp",
     )
     users = spark.createDataFrame([("U1", "Una")], "user_id string, name string")
-    out = {r.user_id: r for r in support.specialist_group(groups, members, users).collect()}
-    assert set(out) == {"U1", "U3", "U4"}
-    assert (out["U1"].subgroup, out["U1"].team, out["U1"].theater, out["U1"].user_name) == ("Cloud-EMEA", "Cloud", "EMEA", "Una")
-    assert (out["U3"].subgroup, out["U3"].team, out["U3"].theater) == ("vTeam| Backup Specialist-APJ", "Backup Specialist vTeam", "APJ")
-    assert (out["U4"].subgroup, out["U4"].team, out["U4"].theater) == ("APJ", "APJ", "All")
+    out = {r.user_id: (r.team, r.theater, r.user_name) for r in support.specialist_group(groups, members, users).collect()}
+    assert out == {"U1": ("Cloud", "All", "Una"), "U3": ("Data", "West", None), "U4": ("Other", "All", None)}
 
 
 def test_transfer_direction_rules(spark):
     df = spark.createDataFrame(
-        [("PUR-0001", "POC Stock"), ("a" * 18, "Foxconn site"), (None, "Main POC Hub"), (None, "Cokeva returns"),
-         ("X", "Sales & Marketing EMEA Inv"), (None, None), ("PUR-", None)],
+        [("PICKUP-1", "Main store"), ("REQ-1", "Returns desk"), (None, "Returns desk"), (" ", "repair shop"), (None, "Main store"), (None, None)],
         "ref string, loc string",
     )
     got = [r.d for r in df.select(inventory.transfer_direction(F.col("ref"), F.col("loc")).alias("d")).collect()]
-    assert got == ["Return", "Ship", "Ship", "Return", "Ship", "Ship", "Return"]
+    assert got == ["Return", "Ship", "Return", "Return", "Ship", "Ship"]
 
 
 def test_asset_journal_matches_receipts_and_adds_sales(spark):
     tx = spark.createDataFrame([
-        ("TO1", "TO-1", "Transfer Order", None, "D1", "PUR-7", "Warehouse", "Closed", None),
-        ("TO2", "TO-2", "Transfer Order", None, "D1", "b" * 18, "POC pool", "Closed", None),
+        ("TO1", "TO-1", "Transfer Order", None, "D1", "PICKUP-7", "Warehouse", "Closed", None),
+        ("TO2", "TO-2", "Transfer Order", None, "D1", "b" * 18, "Evaluation pool", "Closed", None),
         ("SO1", "SO-1", "Sales Order", None, "D1", None, None, "Billed", None),
         ("F1", "IF-1", "Item Fulfillment", "TO1", "D1", None, None, None, D(2022, 1, 1)),
         ("R1", "IR-1", "Item Receipt", "TO1", "D1", None, None, None, D(2022, 2, 1)),
@@ -200,16 +175,14 @@ def test_inventory_adjustments_need_a_serial(spark):
     ]
 
 
-def test_poc_status_schemes_and_age(spark):
+def test_poc_status_and_age(spark):
     pocs = spark.createDataFrame(
-        [("D1", "POC Installed", D(2023, 12, 1), None), ("D2", "POC Give-Away", D(2023, 1, 1), D(2023, 1, 31)),
-         ("D3", None, None, None), ("D4", "Mystery", D(2023, 12, 14), None)],
+        [("D1", "Installed", D(2023, 12, 1), None), ("D2", "converted ", D(2023, 1, 1), D(2023, 1, 31)), ("D3", None, None, None),
+         ("D4", "Mystery", D(2023, 12, 14), None)],
         "deal_id string, eval_stage string, shipped_on date, completed_on date",
     )
-    a = {r.deal_id: (r.eval_status, r.age_days) for r in inventory.poc_status(pocs, "2023-12-15").collect()}
-    assert a == {"D1": ("Active", 14), "D2": ("Completed", 30), "D3": ("No POC", None), "D4": ("Error", 1)}
-    b = {r.deal_id: r.eval_status for r in inventory.poc_status(pocs, "2023-12-15", scheme="channel").collect()}
-    assert b == {"D1": "POC in progress", "D2": "POC Completed", "D3": "No POC", "D4": "Error"}
+    found = {r.deal_id: (r.eval_status, r.age_days) for r in inventory.poc_status(pocs, "2023-12-15").collect()}
+    assert found == {"D1": ("Active", 14), "D2": ("Completed", 30), "D3": ("None", None), "D4": ("Unknown", 1)}
 
 
 def test_bundle_members_one_level(spark):
@@ -257,61 +230,10 @@ def test_training_log_sources_and_programme_progress(spark):
 def test_rule_label_first_match(spark):
     rules = [("equals", "none", "No competitor"), ("prefix", "big", "Big Co"), ("contains", "cloud", "Cloud")]
     df = spark.createDataFrame([(" None ",), ("BigCloud",), ("my cloud",), ("other",), (None,)], "c string")
-    got = [r.l for r in df.select(dl.rule_label(F.col("c"), rules, "Other").alias("l")).collect()]
+    got = [r.l for r in df.select(rule_label(F.col("c"), rules, "Other").alias("l")).collect()]
     assert got == ["No competitor", "Big Co", "Cloud", "Other", "Other"]
 
 
-def test_comp_classify_and_pipeline_vs_quota(spark):
-    facts = spark.createDataFrame(
-        [("D1", Decimal("100")), ("D2", Decimal("50")), ("D3", Decimal("100")), ("D4", Decimal("100")), ("D5", None)],
-        "deal_id string, percent decimal(5,2)",
-    )
-    align = spark.createDataFrame(
-        [("D1", None, "Empty", None), ("D2", "S1", "Not aligned", "Present"), ("D3", "S1", "Aligned", None),
-         ("D4", "S2", "Not aligned", "Missing"), ("D5", "S3", "Not aligned", "Present")],
-        "deal_id string, se_owner_id string, alignment string, temp_record string",
-    )
-    got = {r.deal_id: (r.comp_class, r.temp_check) for r in dl.comp_classify(facts, align).collect()}
-    assert got == {"D1": ("Need SE owner", None), "D2": ("Retire quota", "Unexpected entry"), "D3": ("Retire quota", None),
-                   "D4": ("Temp coverage", "Missing entry"), "D5": ("Temp coverage", None)}
-    pipe = spark.createDataFrame(
-        [("S1", 2023, 1, "Commit", Decimal("10.00")), ("S1", 2023, 1, "Commit", Decimal("5.00")), ("S1", 2023, 1, None, Decimal("1.00")),
-         (None, 2023, 1, "Commit", Decimal("7.00"))],
-        "se_owner_id string, fiscal_year int, fiscal_quarter int, forecast_category string, amount_usd decimal(20,2)",
-    )
-    quota = spark.createDataFrame([("S1", 2023, 1, Decimal("100.00"))], "user_id string, fiscal_year int, fiscal_quarter int, quota decimal(20,2)")
-    got = sorted((r.category, r.amount) for r in dl.pipeline_vs_quota(pipe, quota).collect())
-    assert got == [("Commit", Decimal("15.00")), ("Quota", Decimal("100.00")), ("Unknown", Decimal("1.00"))]
-
-
-def test_coverage_collapse_to_districts(spark):
-    cov = spark.createDataFrame(
-        [(1, "WW_AMR_A01_R01_D01_T01"), (1, "WW_AMR_A01_R01_D01_T02"), (1, "WW_AMR_A01_R01_D02"), (2, "WW_AMR"), (2, None)],
-        "employee_id int, territory_id string",
-    )
-    got = sorted((r.employee_id, r.territory_id) for r in coverage.coverage_collapse(cov).collect() if r.territory_id)
-    assert got == [(1, "WW_AMR_A01_R01_D01"), (1, "WW_AMR_A01_R01_D02"), (2, "WW_AMR")]
-
-
-def test_attainment_variants(spark):
-    wide = spark.createDataFrame(
-        [(1, Decimal("100"), Decimal("10"), Decimal("20"), Decimal("30"), Decimal("40")),
-         (2, Decimal("100"), Decimal("10"), None, Decimal("30"), Decimal("40")),
-         (3, Decimal("0"), Decimal("10"), Decimal("20"), Decimal("30"), Decimal("40"))],
-        "employee_id int, fy_quota decimal(20,2), q1_actual decimal(20,2), q2_actual decimal(20,2), q3_actual decimal(20,2), q4_actual decimal(20,2)",
-    )
-    got = {r.employee_id: r.attainment_to_date for r in attainment.attainment_to_date(wide).collect()}
-    assert got == {1: Decimal("1.0000"), 2: None, 3: None}
-    df = spark.createDataFrame([(Decimal("5"), Decimal("10")), (Decimal("0"), Decimal("0")), (Decimal("3"), None), (None, Decimal("0"))],
-                               "a decimal(20,2), q decimal(20,2)")
-    got = [r.r for r in df.select(attainment.current_quarter_attainment(F.col("a"), F.col("q")).alias("r")).collect()]
-    assert got == [Decimal("0.5000"), Decimal("0.0000"), Decimal("1.0000"), Decimal("0.0000")]
-    monthly = spark.createDataFrame([(1, 2023, 1, 5), (1, 2023, 4, 6), (1, 2023, 12, 7)], "employee_id int, fiscal_year int, fiscal_month int, actual int")
-    qq = spark.createDataFrame([(1, 2023, 1, 50), (1, 2023, 4, 70)], "employee_id int, fiscal_year int, fiscal_quarter int, quota int")
-    got = sorted((r.fiscal_month, r.fiscal_quarter, r.quota) for r in attainment.monthly_achievement(monthly, qq).collect())
-    assert got == [(1, 1, 50), (4, 2, None), (12, 4, 70)]
-
-
 def test_period_to_days(spark):
     p = spark.createDataFrame(
         [("a", D(2023, 1, 30), D(2023, 2, 1)), ("b", D(2023, 1, 1), D(2023, 1, 1)), ("c", D(2023, 1, 2), D(2023, 1, 1)), ("d", None, D(2023, 1, 1))],
@@ -325,13 +247,13 @@ def test_spec_ingest_and_delimited_reader(spark, tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
     (folder / "one.txt").write_text("Report generated for the team\nid|amount|when\n1|10.5|2023-01-01\n2|oops|2023-01-02\n")
-    (folder / "two.txt").write_text("id|amount|when\n3|7|bad date\n")
-    raw = files.read_delimited(spark, str(folder), ["id", "amount", "when"], sep="|")
+    (folder / "two.txt").write_text("id|amount|when\n3|7|bad date\n4||\n")
+    raw = files.read_delimited(spark, str(folder), ["id", "amount", "when"], sep="|", banner="^Report ")
     typed = files.spec_ingest(raw, [(True, "id", "row_id", "int"), (False, "when", "ignored", "string"),
                                     (True, "amount", "amount", "decimal(10,2)"), (True, "when", "day", "date")])
     got = sorted(tuple(r) for r in typed.collect())
     assert typed.columns == ["row_id", "amount", "day"]
-    assert got == [(1, Decimal("10.50"), D(2023, 1, 1)), (2, None, D(2023, 1, 2)), (3, Decimal("7.00"), None)]
+    assert got == [(1, Decimal("10.50"), D(2023, 1, 1)), (2, None, D(2023, 1, 2)), (3, Decimal("7.00"), None), (4, None, None)]
 
 
 def test_report_date_stamp_from_file_name(spark, tmp_path):
@@ -342,36 +264,6 @@ def test_report_date_stamp_from_file_name(spark, tmp_path):
     assert got == [("1", D(2023, 3, 31)), ("2", None)]
 
 
-def _write_xlsx(path, rows):
-    """A minimal workbook with one sheet named 'Data'; the first column uses shared strings."""
-    shared = sorted({r[0] for r in rows if r[0] is not None})
-    sheet_rows = []
-    for i, (a, b) in enumerate(rows, start=1):
-        cells = []
-        if a is not None:
-            cells.append(f'<c r="A{i}" t="s"><v>{shared.index(a)}</v></c>')
-        if b is not None:
-            cells.append(f'<c r="C{i}"><v>{b}</v></c>')
-        sheet_rows.append(f'<row r="{i}">{"".join(cells)}</row>')
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    rel_ns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel_ns}><sheets><sheet name="Data" sheetId="1" r:id="rId1"/></sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                   '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
-        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData>{"".join(sheet_rows)}</sheetData></worksheet>')
-        z.writestr("xl/sharedStrings.xml", f'<sst {ns}>' + "".join(f"<si><t>{s}</t></si>" for s in shared) + "</sst>")
-
-
-def test_read_workbooks_skips_banner_and_footer(spark, tmp_path):
-    _write_xlsx(tmp_path / "m1.xlsx", [("Banner", None), ("Name", "Points"), ("ann", 10), ("bob", 20), ("Total", 30)])
-    _write_xlsx(tmp_path / "m2.xlsx", [("Banner", None), ("Name", "Points"), ("cy", 5), ("Total", 5)])
-    df = files.read_workbooks(spark, str(tmp_path), "Data", {"A": "member", "C": "points"}, skip_rows=2, skip_footer=1)
-    got = sorted((r.member, r.points, r._file.rsplit("/", 1)[-1]) for r in df.collect())
-    assert got == [("ann", "10", "m1.xlsx"), ("bob", "20", "m1.xlsx"), ("cy", "5", "m2.xlsx")]
-
-
 def test_campaigns_either_owner_on_team(spark):
     from quotaflow.operators import engagement
 
@@ -433,7 +325,7 @@ def test_poc_monitor_aggregates_children(spark):
         [("D1", "Deal", "AC", "O", "S", "Stage 4 - Eval", Decimal("1.00")), ("D2", "Other", "AC", "O", "S", "Stage 1", None)],
         "deal_id string, name string, account_id string, owner_id string, se_owner_id string, stage string, amount_usd decimal(20,2)",
     )
-    pocs = spark.createDataFrame([("D1", "POC Installed", D(2023, 1, 1), None)], "deal_id string, eval_stage string, shipped_on date, completed_on date")
+    pocs = spark.createDataFrame([("D1", "Installed", D(2023, 1, 1), None)], "deal_id string, eval_stage string, shipped_on date, completed_on date")
     reqs = spark.createDataFrame([("D1", D(2022, 12, 1)), ("D1", D(2022, 12, 5))], "deal_id string, requested_on date")
     picks = spark.createDataFrame([], "deal_id string, requested_on date")
     journal = spark.createDataFrame(

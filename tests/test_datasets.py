@@ -6,12 +6,13 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from quotaflow.plans import activity, attainment, calendar, extracts, jobs, organization, oracles, pipeline, reports
+from quotaflow.plans import activity, attainment, calendar, extracts, jobs, organization, oracles, pipeline, reports, scorecards
+from quotaflow.sources.sinks import overwrite_table, read_stored
 from quotaflow.sources.tables import TABLE_COLUMNS
 from quotaflow.streaming import usage_rollup
 from quotaflow.testing import compare, register_tables
 
-MODULES = (activity, attainment, calendar, extracts, jobs, organization, pipeline, reports, usage_rollup)
+MODULES = (activity, attainment, calendar, extracts, jobs, organization, pipeline, reports, scorecards, usage_rollup)
 
 
 def dataset(name):
@@ -84,6 +85,7 @@ ODD_DATASETS = sorted(set(oracles.oracle_queries()) | {
     "territory_analysis_extract", "channel_executive_extract", "team_activity_report", "account_planning_report",
     "performance_long", "blended_attainment", "attainment_history", "attainment_report", "training_log",
     "partner_enablement_report", "partner_deals_extract", "quota_resolve",
+    "comp_classify", "forecast_vs_quota", "coverage_collapse", "monthly_achievement", "training_status", "poc_status",
 })
 
 
@@ -106,16 +108,32 @@ def test_account_running_count_equals_range_window(spark, sf001):
     assert ref.filter(~F.col("_ref").eqNullSafe(F.col("running_accounts"))).count() == 0
 
 
-def test_accreditation_catalogue_bound(spark, monkeypatch):
-    from quotaflow.operators import training
-
-    # Made-up exam rows for the test.
-    exams = spark.createDataFrame(
-        [(i, "a@x.example", f"EX-{i}", "Pass", None, None, None) for i in range(5)],
-        "event_id bigint, person_email string, exam_code string, grade string, exam_date date, expires_on date, created_at timestamp",
-    )
-    roster = spark.createDataFrame([(1, "a@x.example")], "employee_id bigint, email string")
-    assert training.accreditation_matrix(roster, exams, "2023-12-15").count() == 5
-    monkeypatch.setattr(training, "CATALOGUE_LIMIT", 3)
-    with pytest.raises(Exception, match="exam codes"):
-        training.accreditation_matrix(roster, exams, "2023-12-15").collect()
+def test_refreshes_of_two_folders_stay_readable(spark, sf0001, sf001):
+    first = jobs.coverage_refresh(spark, sf0001)
+    rows = first.count()
+    second = jobs.coverage_refresh(spark, sf001)
+    assert first.count() == rows < second.count()
+    jobs.coverage_refresh(spark, sf0001)
+    assert first.count() == rows
+
+
+def test_stopped_refresh_leaves_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    overwrite_table(spark.range(3), path)
+    with pytest.raises(Exception, match="stopped half way"):
+        overwrite_table(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stopped half way"))).alias("id")), path)
+    assert read_stored(spark, path).count() == 3
+    overwrite_table(spark.range(5), path)
+    assert read_stored(spark, path).count() == 5
+
+
+def test_stream_counts_a_replaced_log_anew(spark, sf0001, tmp_path):
+    log = spark.read.parquet(f"{sf0001}/tool_usage.parquet").toPandas()
+    (tmp_path / "data").mkdir()
+    target, store = tmp_path / "data" / "tool_usage.parquet", str(tmp_path / "store")
+    counted = lambda: usage_rollup.usage_stream_rollup(spark, str(tmp_path / "data"), store=store).agg(F.sum("events")).first()[0]
+    log.head(200).to_parquet(target, coerce_timestamps="us")
+    few = counted()
+    log.to_parquet(target, coerce_timestamps="us")
+    all_of_it = counted()
+    assert all_of_it > few and counted() == all_of_it

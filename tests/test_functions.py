@@ -61,14 +61,14 @@ def test_split_share_and_text(spark):
 
 
 def test_scale_conf_bounds():
-    from quotaflow.session import MAX_SHUFFLE_PARTITIONS, scale_conf
+    from quotaflow.session import scale_conf
 
     small = scale_conf(10 * 1024 * 1024, total_cores=8)
     assert small["spark.sql.shuffle.partitions"] == "24"
     mid = scale_conf(1024 ** 4, total_cores=8)
     assert mid["spark.sql.shuffle.partitions"] == str(4096)
     huge = scale_conf(100 * 1024 ** 4, total_cores=8000)
-    assert huge["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
+    assert huge["spark.sql.shuffle.partitions"] == str(4 * 100 * 1024)
 
 
 def test_prorate_rounds_once(spark):

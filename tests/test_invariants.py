@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.plans import activity, attainment, calendar, extracts, jobs, organization, pipeline, reports
 from quotaflow.sources import files
-from quotaflow.sources.sinks import csv_export, overwrite_table
+from quotaflow.sources.sinks import csv_export, overwrite_table, read_stored
 from quotaflow.testing import normalise_rows
 
 PLAN_MODULES = (activity, attainment, calendar, extracts, organization, pipeline, reports)
@@ -86,12 +86,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
 
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "BroadcastNestedLoopJoin", "CartesianProduct")
+# The full grid of employees and courses is what this dataset is for.
+FULL_GRID = {"accreditation_matrix"}
 # Jobs write their tables when called, so their plans are checked through the
 # datasets they are built from.
 SKIP = {name for name, _ in inspect.getmembers(jobs, inspect.isfunction)}
 
 
-@pytest.mark.parametrize("name", sorted(set(datasets()) - SKIP))
+@pytest.mark.parametrize("name", sorted(set(datasets()) - SKIP - FULL_GRID))
 def test_plans_hold_no_python_udf_or_nested_loop(spark, sf0001, name):
     df = datasets()[name](spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -111,7 +113,7 @@ def test_overwrite_table_round_trip_and_replace(spark, sf0001, tmp_path):
     path = str(tmp_path / "bounds")
     overwrite_table(df, path)
     overwrite_table(df, path)
-    back = spark.read.parquet(path)
+    back = read_stored(spark, path)
     # Parquet stores every column as nullable; names and types must survive.
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, df.collect()))

@@ -271,10 +271,10 @@ def test_pooled_credit_goes_to_every_covering_se(spark):
     cal = spark.createDataFrame([(dt.date(2023, 6, 1), 2024, 2, 5)],
                                 "date date, fiscal_year int, fiscal_quarter int, fiscal_month int")
     facts = spark.createDataFrame(
-        [("s1", "d1", "own", "T1", Decimal("100"), Decimal("100.00"), dt.date(2023, 6, 1), "se1"),
-         ("s2", "d2", "own", "T1", Decimal("100"), Decimal("50.00"), dt.date(2023, 6, 1), "se9")],
+        [("s1", "d1", "own", "T1", Decimal("100"), Decimal("100.00"), dt.date(2023, 6, 1), "se1", "T1"),
+         ("s2", "d2", "own", "T1", Decimal("100"), Decimal("50.00"), dt.date(2023, 6, 1), "se1", "T2")],
         "split_id string, deal_id string, owner_id string, territory_id string, percent decimal(5,2), "
-        "amount_usd decimal(20,2), deal_close_date date, deal_se_owner_id string",
+        "amount_usd decimal(20,2), deal_close_date date, deal_se_owner_id string, seller_territory_id string",
     )
     rosters = spark.createDataFrame([("T1", "se1"), ("T1", "se2")], "territory_id string, se_user_id string")
     quota_rows = spark.createDataFrame(
@@ -285,7 +285,7 @@ def test_pooled_credit_goes_to_every_covering_se(spark):
             for r in dl.pooled_credit(facts, rosters, quota_rows, cal).collect()}
     assert rows[("Split", "s1", "se1")] == (Decimal("100.00"), False, True)
     assert rows[("Split", "s1", "se2")] == (Decimal("100.00"), False, True)
-    assert rows[("Split", "s2", "se9")] == (Decimal("50.00"), True, False)
+    assert rows[("Split", "s2", "se1")] == (Decimal("50.00"), True, False)
     assert ("No deals", None, "se3") in rows and len(rows) == 4
 
 
@@ -302,15 +302,28 @@ def test_territory_remap_moves_inside_sales(spark):
     assert got == {"d1": (True, "IS_AMR_A01_R01_D01_T01"), "d2": (False, "WW_AMR_A01_R01_D01_T02"), "d3": (False, None)}
 
 
-def test_identity_backfill_uses_latest_same_name(spark):
+def test_identity_backfill_never_takes_a_namesakes_id(spark):
     plan = plan_rows(spark, [
         ("1", "Ann Example", "uA", "Field Sales", "", None, None),
-        ("2", "ann example ", "uB", "Field Sales", "", None, None),
-        ("3", "Ann Example", None, "Field Sales", "", None, None),
-        ("4", "Solo Example", " ", "Field Sales", "", None, None),
+        ("2", "ann example ", None, "Field Sales", "", None, None),
+        ("3", "Solo Example", " ", "Field Sales", "", None, None),
     ])
-    got = {r.employee_id: (r.user_id, r.user_id_source) for r in cov.identity_backfill(plan).collect()}
-    assert got == {"1": ("uA", "plan"), "2": ("uB", "plan"), "3": ("uB", "backfilled"), "4": (None, None)}
+    day = lambda n: dt.datetime(2023, 1, n)
+    users = spark.createDataFrame(
+        [("uA", "Ann Example", day(9)), ("uB", "ANN EXAMPLE", day(2)), ("uC", "Ann Example ", day(2)), ("uD", "Ann Example", day(1))],
+        "user_id string, name string, modified_at timestamp",
+    )
+    got = {r.employee_id: (r.user_id, r.user_id_source) for r in cov.identity_backfill(plan, users).collect()}
+    assert got == {"1": ("uA", "plan"), "2": ("uC", "backfilled"), "3": (None, None)}
+
+
+def test_partner_means_round_once(spark):
+    # 51 days over 101 won deals are 0.50495, which rounds to 0.50.
+    day = dt.datetime(2023, 1, 1)
+    rows = [("P", "Stage 8 - Closed/Won", Decimal("1.00"), day, (day + dt.timedelta(days=int(i < 51))).date()) for i in range(101)]
+    deals = spark.createDataFrame(rows, "partner_id string, stage string, amount_usd decimal(20,2), created_at timestamp, close_date date")
+    row = partners.partner_scorecard(deals).first()
+    assert (row.mean_days_to_win, row.mean_usd) == (Decimal("0.50"), Decimal("1.00"))
 
 
 def test_blended_attainment_zero_quota_rules(spark):
@@ -335,3 +348,36 @@ def test_attainment_history_rounds_before_pass(spark):
     )
     got = {r.employee_id: r.passed for r in att.attainment_history(yearly).collect()}
     assert got == {"a": None, "b": 0, "c": 1, "d": None}
+
+
+def test_quota_choice_falls_back_to_home_and_territory(spark):
+    from quotaflow.plans import reports
+
+    money = Decimal
+    facts = spark.createDataFrame(
+        [("s1", "T1", dt.date(2023, 12, 1), "se1"), ("s2", "T9", dt.date(2023, 12, 1), "se1"), ("s3", "T1", dt.date(2023, 12, 1), None),
+         ("s4", "T1", dt.date(2023, 12, 1), "other"), ("s5", None, None, " ")],
+        "split_id string, territory_id string, deal_close_date date, deal_se_owner_id string",
+    )
+    territory_quota = spark.createDataFrame(
+        [("T1", 2024, 4, money(10), money(100), money(1000))],
+        "territory_id string, fiscal_year int, fiscal_quarter int, own_quota decimal(20,2), district_quota decimal(20,2), region_quota decimal(20,2)",
+    )
+    se_quota = spark.createDataFrame(
+        [("1", "se1", 2024, 4, money(7), money(70), money(700)), ("1", "se1", 2024, 1, money(6), money(60), None)],
+        "employee_id string, se_user_id string, fiscal_year int, fiscal_quarter int, se_quarter_quota decimal(20,2),"
+        " home_district_quota decimal(20,2), home_region_quota decimal(20,2)",
+    )
+    calendar = spark.createDataFrame([(dt.date(2023, 12, 1), 2024, 4, 11)], "date date, fiscal_year int, fiscal_quarter int, fiscal_month int")
+    rows = reports.resolve_quotas(facts, territory_quota, se_quota, calendar).collect()
+    number = lambda v: None if v is None else int(v)
+    got = {r.split_id: (r.row_type, r.deal_se_owner_id, r.fq_month, *map(number, (r.district_quota, r.region_quota, r.se_quarter_quota))) for r in rows}
+    assert len(rows) == 6
+    assert got == {
+        "s1": ("Split", "se1", 11, 100, 1000, 7),
+        "s2": ("Split", "se1", 11, 70, 700, 7),
+        "s3": ("Split", None, 11, 100, 1000, 10),
+        "s4": ("Split", "other", 11, 100, 1000, 10),
+        "s5": ("Split", " ", None, None, None, None),
+        None: ("Quota only", "se1", 2, 60, None, 6),
+    }
