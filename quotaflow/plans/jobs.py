@@ -52,6 +52,30 @@ def coverage_refresh(spark: SparkSession, data_dir: str, store: str | None = Non
     return spark.read.parquet(path)
 
 
+def plan_roster_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Clean the sales plan export into the stored roster of active employees and replace ``plan_roster``.
+
+    The plan code stands in parentheses in the plan name. A role set by hand on
+    the employee's CRM user takes the place of the standard one.
+    """
+    t = tables(spark, data_dir)
+    rows = t.ordered("employee_plan")
+    plan = cov.active_plan(rows, drop_placeholders=True)
+    users = cov.identity_backfill(cov.latest_plan_rows(rows), t.crm_users).select("employee_id", "user_id")
+    overrides = t.crm_users.select("user_id", blank_to_null("role_override").alias("_override")).filter("_override is not null")
+    roster = (
+        plan.select(
+            F.trim("employee_id").alias("employee_id"), F.trim("name").alias("name"),
+            blank_to_null(F.regexp_extract("plan_name", r"\(([^)]*)\)", 1)).alias("plan_code"),
+        )
+        .join(cov.role_classify(plan, t.org_roster), "employee_id", "left")
+        .join(users, "employee_id", "left")
+        .join(overrides, "user_id", "left")
+        .select("employee_id", "name", "plan_code", F.coalesce("_override", "role").alias("role"), "user_id")
+    )
+    return spark.read.parquet(overwrite_table(roster, table_location(_store(spark, store, data_dir), "plan_roster")))
+
+
 def access_rows(t) -> tuple[DataFrame, DataFrame]:
     """(user-district access, manager-subordinate pairs) for active employees.
 

@@ -117,6 +117,21 @@ def test_refreshes_of_two_folders_stay_readable(spark, sf0001, sf001):
     assert first.count() == rows
 
 
+def test_plan_roster_has_one_row_per_active_employee(spark, sf0001):
+    roster = jobs.plan_roster_refresh(spark, sf0001)
+    plan = spark.read.parquet(f"{sf0001}/employee_plan.parquet").collect()
+    active = {r.employee_id.strip(): r for r in plan if not r.termination_date.strip() and r.name[:1].isalpha() and not r.name.startswith("SR-")}
+    override = {r.user_id: r.role_override.strip() for r in spark.read.parquet(f"{sf0001}/crm_users.parquet").collect() if (r.role_override or "").strip()}
+    rows = roster.collect()
+    assert sorted(r.employee_id for r in rows) == sorted(active)
+    for row in rows:
+        name = active[row.employee_id].plan_name or ""
+        code = name.split("(", 1)[1].split(")", 1)[0].strip() if "(" in name and ")" in name.split("(", 1)[1] else ""
+        assert row.plan_code == (code or None)
+        assert row.role == override.get(row.user_id, row.role)
+    assert any(row.user_id in override for row in rows)
+
+
 def test_stopped_refresh_leaves_the_old_table(spark, tmp_path):
     path = str(tmp_path / "table")
     overwrite_table(spark.range(3), path)
