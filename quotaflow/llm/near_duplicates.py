@@ -16,9 +16,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotaflow.llm.bitmaps import may_hold, number_bitmap
 from quotaflow.llm.components import components
 from quotaflow.llm.storage import stored
 from quotaflow.llm.words import mix, slices, text_of_word, window_numbers, word_numbers
@@ -146,6 +148,11 @@ def _compare(texts: DataFrame, keys: list[str], size: int, least_percent: int) -
     return stored(texts.select(*keys, "doc", "text", "hub").groupBy(keys).applyInArrow(links, "a long, b long"), "similar-texts")
 
 
+def _clustered(batches: Iterator[pa.RecordBatch], bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(may_hold(bitmap.value, batch.column("doc_id").to_numpy())))
+
+
 def _similar_texts(docs: DataFrame, clusters: DataFrame, size: int, least_percent: int) -> DataFrame:
     """Links that connect all similar texts of each cluster; ``clusters`` has ``doc, component, n_shingles``."""
     sizes = clusters.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
@@ -153,7 +160,11 @@ def _similar_texts(docs: DataFrame, clusters: DataFrame, size: int, least_percen
     # The smallest text is in every block, so that what is similar to it is one group at once.
     every = F.when(F.col("doc") == F.col("component"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
     placed = stored(placed.withColumn("block", F.explode(every)).drop("n_shingles"), "cluster-blocks")
-    texts = lambda rows: rows.join(docs.withColumnRenamed("doc_id", "doc"), "doc")
+    # Most texts are like no other and stay where they are. The rest grow with the input, as do
+    # their places in clusters, so neither side is broadcast.
+    bitmap = docs.sparkSession.sparkContext.broadcast(number_bitmap(placed, "doc"))
+    clustered = docs.mapInArrow(partial(_clustered, bitmap=bitmap), docs.schema).withColumnRenamed("doc_id", "doc")
+    texts = lambda rows: rows.join(clustered.hint("merge"), "doc")
     links = _compare(texts(placed.withColumn("hub", F.lit(True))), ["component", "block"], size, least_percent)
     large = placed.where("blocks > 1")
     if large.isEmpty():
