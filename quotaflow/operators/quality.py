@@ -12,12 +12,13 @@ from pyspark.sql.types import StringType
 def duplicate_keys(df: DataFrame, table_name: str, key: Column) -> DataFrame:
     """Key values occurring more than once, with row and distinct-row counts.
 
-    Whole rows are counted first, then per key, so both steps aggregate
-    map-side and a hot key never gathers its rows in one task.
+    Keys are counted alone first, so only the rows of repeated ones are
+    shuffled. These are counted whole and then per key: both steps aggregate
+    map-side, and a hot key never gathers its rows in one task.
     """
-    rows = df.select(key.cast("string").alias("key_value"), F.struct(*df.columns).alias("_row")).filter(
-        F.col("key_value").isNotNull()
-    )
+    keyed = key.cast("string").alias("key_value")
+    repeated = df.select(keyed).filter("key_value is not null").groupBy("key_value").count().filter("count > 1")
+    rows = df.select(keyed, F.struct(*df.columns).alias("_row")).join(repeated, "key_value", "left_semi")
     per_row = rows.groupBy("key_value", "_row").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_row.groupBy("key_value")

@@ -7,7 +7,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.operators import inventory, quality, training, usage
+from quotaflow.functions.text import blank_to_null
+from quotaflow.operators import inventory, partners, quality, training, usage
+from quotaflow.operators.coverage import latest_plan_rows
 from quotaflow.plans.common import STANDARD_AS_OF, tables
 
 
@@ -111,6 +113,31 @@ def poc_status(spark: SparkSession, data_dir: str, as_of: _dt.date = STANDARD_AS
     return inventory.poc_status(loans, as_of)
 
 
+def contact_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usage event with the newest live partner contact of its login and that contact's employer."""
+    t = tables(spark, data_dir)
+    contacts = t.contacts.withColumn("name", F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")))
+    return partners.contact_resolve(usage_events(t), contacts, "login").select(
+        "event_id", "tool", "login", "company_type", "action", "created_at",
+        "contact_id", "contact_name", "contact_email", "partner_id",
+    )
+
+
+def enrolments(t) -> DataFrame:
+    """Learning-programme enrolments of plan employees, found by their CRM user id."""
+    employees = latest_plan_rows(t.ordered("employee_plan")).select(blank_to_null("user_id").alias("user_id"), "employee_id")
+    employees = employees.filter("user_id is not null").groupBy("user_id").agg(F.max("employee_id").alias("employee_id"))
+    return t.crm_users.select("user_id", F.inline("enrolments")).join(employees, "user_id").select(
+        "employee_id", "program", F.when(F.col("completed_on").isNotNull(), "Completed").otherwise("In progress").alias("status"),
+        "percent_complete", "start_date", "completed_on",
+    )
+
+
+def program_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every enrolment with its employee's assigned and completed programmes, mean percent and 'n of m' label."""
+    return training.program_progress(enrolments(tables(spark, data_dir)))
+
+
 def training_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training log from the available learning sources (exam attempts)."""
     return training.training_log(tables(spark, data_dir).exams)

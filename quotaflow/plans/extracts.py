@@ -14,7 +14,7 @@ from quotaflow.functions.stages import stage_outcome
 from quotaflow.functions.text import blank_to_null, norm_email, norm_label
 from quotaflow.operators import access, coverage as cov, deals as dl, fiscal, org, partners, quota, territory as terr
 from quotaflow.operators.territory import DISTRICT_ID_LENGTH, LEAF_LEVEL
-from quotaflow.plans.activity import usage_events
+from quotaflow.plans.activity import enrolments, usage_events
 from quotaflow.plans.common import STANDARD_AS_OF, STANDARD_QUOTA_YEAR, tables
 from quotaflow.plans.reports import SE_GROUP, se_quarter_quota
 
@@ -191,11 +191,10 @@ def open_deals_attainment_extract(
 
 
 def territory_analysis_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Splits with sales-cycle time, product family shares and a parent-account key.
+    """Splits with sales-cycle time, product family shares and the key of the account's ultimate parent.
 
     Each split takes its percent of every family amount of its deal's
-    portfolio breakdown; the parent-account key is the case-sensitive
-    15-character form of the account id.
+    portfolio breakdown.
     """
     t = tables(spark, data_dir)
     facts = dl.split_facts(t.deals, t.splits, deal_cols=("account_id",))
@@ -206,11 +205,11 @@ def territory_analysis_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     j = facts.join(port, facts["deal_id"] == port["_pid"], "left").join(
         cycle, facts["deal_id"] == cycle["_cid"], "left"
     )
-    return j.select(
+    parents = t.accounts.select(F.col("account_id").alias("deal_account_id"), F.col("parent_key").alias("parent_account_key"))
+    return j.join(parents, "deal_account_id", "left").select(
         "split_id", "deal_id", "owner_id", "territory_id", "family",
         share_of("family_usd", "percent").alias("family_split_usd"),
-        "cycle_days", "cycle_band",
-        F.substring("deal_account_id", 1, 15).alias("parent_account_key"),
+        "cycle_days", "cycle_band", "parent_account_key",
     )
 
 
@@ -251,7 +250,7 @@ def channel_executive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_activity_report(spark: SparkSession, data_dir: str, as_of: _dt.date = STANDARD_AS_OF, days: int = 90) -> DataFrame:
-    """Roster with trailing tool use: events, tools, active days and last use per employee.
+    """Roster with trailing tool use and learning-programme progress per employee.
 
     Usage is aggregated per login before the roster join, so a hot login is
     one partial aggregate.
@@ -266,13 +265,18 @@ def team_activity_report(spark: SparkSession, data_dir: str, as_of: _dt.date = S
         F.max("created_at").alias("last_used"),
     )
     r = t.org_roster.select("employee_id", "name", "manager_id", "role", norm_email("email").alias("_email"))
-    j = r.join(per, r["_email"] == per["login"], "left")
+    programmes = enrolments(t).groupBy(F.col("employee_id").try_cast("bigint").alias("employee_id")).agg(
+        F.count("program").alias("assigned_programs"), F.count("completed_on").alias("completed_programs")
+    )
+    j = r.join(per, r["_email"] == per["login"], "left").join(programmes, "employee_id", "left")
     return j.select(
         "employee_id", "name", "manager_id", "role",
         F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
         F.coalesce("tools_used", F.lit(0)).cast("bigint").alias("tools_used"),
         F.coalesce("active_days", F.lit(0)).cast("bigint").alias("active_days"),
         "last_used",
+        F.coalesce("assigned_programs", F.lit(0)).cast("bigint").alias("assigned_programs"),
+        F.coalesce("completed_programs", F.lit(0)).cast("bigint").alias("completed_programs"),
     )
 
 
