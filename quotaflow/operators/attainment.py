@@ -70,15 +70,15 @@ def performance_long(quota_long: DataFrame, actuals: DataFrame) -> DataFrame:
     )
 
 
-def blended_attainment(perf: DataFrame, keep_measures: bool = False) -> DataFrame:
-    """M1 and M2 combined per employee and period.
+def blended_attainment(perf: DataFrame, keep_measures: bool = False, keys=("employee_id", "period")) -> DataFrame:
+    """M1 and M2 combined for each value of the keys.
 
     Quota and actual add, ignoring a NULL side. The ratio needs every
     non-NULL quota to be above 0, so an M2 quota of 0 gives NULL. With
     ``keep_measures`` the per-measure quota and actual columns
     (``m1_quota`` .. ``m2_actual``) stay in the output.
     """
-    g = perf.groupBy("employee_id", "period").agg(
+    g = perf.groupBy(*keys).agg(
         F.max(F.when(F.col("measure") == "M1", F.col("quota"))).alias("m1_quota"),
         F.max(F.when(F.col("measure") == "M2", F.col("quota"))).alias("m2_quota"),
         F.max(F.when(F.col("measure") == "M1", F.col("actual"))).alias("m1_actual"),
@@ -94,7 +94,7 @@ def blended_attainment(perf: DataFrame, keep_measures: bool = False) -> DataFram
     all_positive = F.coalesce(F.col("m1_quota") > 0, F.lit(True)) & F.coalesce(F.col("m2_quota") > 0, F.lit(True))
     kept = ["m1_quota", "m2_quota", "m1_actual", "m2_actual"] if keep_measures else []
     return g.select(
-        "employee_id", "period", q.alias("blended_quota"), a.alias("blended_actual"),
+        *keys, q.alias("blended_quota"), a.alias("blended_actual"),
         F.when(all_positive & q.isNotNull(), ratio(a, q)).alias("blended_ratio"),
         *kept,
     )

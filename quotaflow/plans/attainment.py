@@ -53,33 +53,39 @@ def _performance(t, plan_year: int) -> DataFrame:
     return perf.withColumn("fiscal_year", F.lit(plan_year))
 
 
-def performance_long(spark: SparkSession, data_dir: str, plan_year: int = STANDARD_QUOTA_YEAR) -> DataFrame:
-    """Quota, booked actual and ratio per employee, measure (M1, M2) and period."""
-    return _performance(tables(spark, data_dir), plan_year)
+# Measures and periods of the wide performance export, as (column part, fiscal year, period).
+MEASURES = ("m1", "m2")
+EXPORT_PERIODS = (
+    ("fy22", 2022, "FY"), ("fy23", 2023, "FY"), ("fy24_q1", 2024, "Q1"), ("fy24_q2", 2024, "Q2"),
+    ("fy24_q3", 2024, "Q3"), ("fy24_q4", 2024, "Q4"), ("fy24", 2024, "FY"),
+)
 
 
-def blended_attainment(spark: SparkSession, data_dir: str, plan_year: int = STANDARD_QUOTA_YEAR) -> DataFrame:
-    """M1 and M2 quota and actual combined into one ratio per employee and period."""
-    return att.blended_attainment(_performance(tables(spark, data_dir), plan_year))
+def performance_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplied quota, actual and ratio per employee, measure, fiscal year and period, in long form.
 
-
-def attainment_history(spark: SparkSession, data_dir: str, plan_year: int = STANDARD_QUOTA_YEAR) -> DataFrame:
-    """Per employee and fiscal year with bookings or quota: M1 full-year ratio and pass flag.
-
-    Plans carry one year's quota, so years other than ``plan_year`` have no
-    ratio.
+    Cells without any figure stay as rows. The ratio is the supplied one.
     """
-    t = tables(spark, data_dir)
-    plan = cov.latest_plan_rows(t.ordered("employee_plan"))
-    fy = _employee_actuals(t, plan).filter((F.col("measure") == "M1") & (F.col("period") == "FY"))
-    q = quota.employee_quota(plan).filter((F.col("measure") == "M1") & (F.col("period") == "FY")).select(
-        "employee_id", F.lit(plan_year).alias("fiscal_year"), "quota"
-    )
-    actual = F.coalesce(F.col("actual"), F.lit(0)).cast(MONEY)
-    yearly = fy.join(q.filter(F.col("quota").isNotNull()), ["employee_id", "fiscal_year"], "full").select(
-        "employee_id", "fiscal_year", att.ratio(actual, F.col("quota")).alias("ratio")
-    )
-    return att.attainment_history(yearly)
+    cells = [
+        F.struct(
+            F.lit(measure.upper()).alias("measure"), F.lit(year).alias("fiscal_year"), F.lit(period).alias("period"),
+            F.col(f"{measure}_{part}_quota").alias("quota"), F.col(f"{measure}_{part}_actual").alias("actual"),
+            F.round(F.col(f"{measure}_{part}_ratio").try_cast("decimal(38,18)"), 4).cast(att.RATIO).alias("ratio"),
+        )
+        for measure in MEASURES for part, year, period in EXPORT_PERIODS
+    ]
+    rows = tables(spark, data_dir).performance.select("employee_id", F.inline(F.array(*cells)))
+    return rows.withColumn("plan_status", att.plan_status(F.col("quota"), F.col("actual")))
+
+
+def blended_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """M1 and M2 quota and actual combined into one ratio per employee, fiscal year and period."""
+    return att.blended_attainment(performance_long(spark, data_dir), keys=("employee_id", "fiscal_year", "period"))
+
+
+def attainment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee and fiscal year: the supplied M1 full-year ratio and a pass flag."""
+    return att.attainment_history(performance_long(spark, data_dir).filter((F.col("measure") == "M1") & (F.col("period") == "FY")))
 
 
 def attainment_report(spark: SparkSession, data_dir: str, plan_year: int = STANDARD_QUOTA_YEAR) -> DataFrame:

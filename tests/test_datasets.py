@@ -1,6 +1,7 @@
 """Datasets against their reference SQL, jobs on rerun, and runs over odd rows."""
 
 import inspect
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -69,7 +70,8 @@ def _keyed(name):
         "territory_flatten": ["territory_id", "fiscal_year"], "quota_ancestors": ["territory_id", "fiscal_year", "fiscal_quarter"],
         "first_use": ["login", "tool"], "cert_sequence": ["event_id"], "district_access": ["user_id", "district_id"],
         "employee_quota": ["employee_id", "measure", "period"], "portfolio_breakdown": ["deal_id", "family"],
-        "performance_long": ["employee_id", "measure", "period"], "blended_attainment": ["employee_id", "period"],
+        "performance_long": ["employee_id", "measure", "fiscal_year", "period"],
+        "blended_attainment": ["employee_id", "fiscal_year", "period"],
         "attainment_report": ["employee_id", "period"], "territory_remap": ["deal_id"],
         "identity_backfill": ["employee_id"], "channel_executive_extract": ["district_id", "fiscal_year", "fiscal_quarter"],
         "team_activity_report": ["employee_id"], "open_deals_attainment_extract": ["owner_id"],
@@ -132,6 +134,22 @@ def test_plan_roster_has_one_row_per_active_employee(spark, sf0001):
     assert any(row.user_id in override for row in rows)
 
 
+def test_performance_keeps_every_supplied_figure(spark, sf0001):
+    wide = spark.read.parquet(f"{sf0001}/performance.parquet").collect()
+    long = {(r.employee_id, r.measure, r.fiscal_year, r.period): r for r in attainment.performance_long(spark, sf0001).collect()}
+    assert len(long) == 14 * len(wide)
+    for row in wide:
+        assert long[row.employee_id, "M1", 2023, "FY"].actual == row.m1_fy23_actual
+        assert long[row.employee_id, "M2", 2024, "Q3"].quota == row.m2_fy24_q3_quota
+        ratio = row.m1_fy22_ratio
+        assert long[row.employee_id, "M1", 2022, "FY"].ratio == (None if not ratio else round(Decimal(ratio), 4)) or abs(
+            long[row.employee_id, "M1", 2022, "FY"].ratio - Decimal(ratio)
+        ) <= Decimal("0.00005")
+    history = attainment.attainment_history(spark, sf0001)
+    assert history.count() == 3 * len(wide)
+    assert history.filter("(passed = 1) != (ratio >= 1)").count() == 0
+
+
 def test_stopped_refresh_leaves_the_old_table(spark, tmp_path):
     path = str(tmp_path / "table")
     overwrite_table(spark.range(3), path)
