@@ -10,9 +10,9 @@ their pieces packed together with those of the other groups.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cache, partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +32,12 @@ REOPENED = 4
 #: Times that groups exchange pieces, at most; lengths that no packing can fit would go round for ever.
 EXCHANGES = 4
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 500_000
+
+
+def _packed(ids: Iterable[int]) -> bytes:
+    """Ids as bytes, a quarter of the memory of a list."""
+    return array("I", ids).tobytes()
 
 
 class _WordTokens:
@@ -53,7 +58,7 @@ class _WordTokens:
     def forget(self) -> None:
         # Number 0 is the end of a text.
         self.known: dict[bytes, int] = {}
-        self.stems: dict[str, list[int]] = {}
+        self.stems: dict[str, bytes] = {}
         self.ids = np.array([self.end_id], np.uint32)
         self.starts = np.zeros(1, np.int64)
         self.counts = np.ones(1, np.int64)
@@ -71,16 +76,16 @@ class _WordTokens:
         new = stems.difference(self.stems)
         # Small ASCII letters are one piece that the vocabulary's steps before the merges leave as it is.
         plain = [stem for stem in new if stem.isascii() and stem.isalpha()]
-        self.stems.update((stem, [token.id for token in self.tokenizer.model.tokenize(stem)]) for stem in plain)
+        self.stems.update((stem, _packed(token.id for token in self.tokenizer.model.tokenize(stem))) for stem in plain)
         other = list(new.difference(plain))
         encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
-        self.stems.update(zip(other, (e.ids for e in encoded)))
+        self.stems.update(zip(other, (_packed(e.ids) for e in encoded)))
         ids = [self.stems[stem] + self.stems[mark] for stem, mark in parts]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         self.known.update(zip(words, range(len(self.known) + 1, len(self.known) + 1 + len(words))))
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts) - counts)
         self.counts = np.append(self.counts, counts)
-        self.ids = np.append(self.ids, np.array(list(chain.from_iterable(ids)), np.uint32))
+        self.ids = np.append(self.ids, np.frombuffer(b"".join(ids), np.uint32))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids end."""
