@@ -1,10 +1,11 @@
 """Quality rules: reject texts whose characters and common words are unlike their language.
 
 Each language has two reference histograms, counted over all documents
-labelled with it: one of character classes, one of common words. A text is
-compared with the nearest language by Jensen-Shannon distance. Plain
-repetition rules run before that, and texts too short for a histogram are
-judged by those alone.
+labelled with it: one of character classes, one of common words. For languages
+without a list of common words, the documents' most frequent ones are taken. A
+text is compared with its own and the listed languages by Jensen-Shannon
+distance. Plain repetition rules run before that, and texts too short for a
+histogram, or in a language without references, are judged by those alone.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.llm.words import IS_SPACE, slices, text_bytes, text_of_word, window_numbers, word_numbers, word_spans
 
-#: Words that make up a large part of ordinary prose, by language code.
+#: Words that make up a large part of ordinary prose, by language code; for other languages they are learned.
 COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach",
     "en": "the of and to in a is that for it as was with be by on not he his but at are this have from or had an they which",
@@ -28,6 +29,12 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se ce il sont avec son on mais",
 }
 
+#: Words learned for a language that has no list.
+LEARNED_WORDS = 26
+
+# Some languages have two scripts; texts beyond ASCII then have references of their own.
+_BEYOND_ASCII = "~"
+
 _SYMBOLS = b"#*$%&|<>"
 _CLASSES = ("space", "small", "capital", "digit", "stop", "mark", "symbol", "other")
 _CLASS = np.full(256, _CLASSES.index("mark"), np.int64)
@@ -49,10 +56,11 @@ _RESULT = (
 
 
 class Reference(NamedTuple):
-    """Shares of the character classes, and of each common word and then all others."""
+    """Shares of the character classes, and of each common word and then all others; the common words' sorted numbers."""
 
     characters: np.ndarray
     words: np.ndarray
+    common: np.ndarray
 
 
 class Rules(NamedTuple):
@@ -67,64 +75,105 @@ class Rules(NamedTuple):
     word_min_words: int = 100
 
 
-def _word_table(languages: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def _listed_words() -> dict[str, np.ndarray]:
+    return {k: np.unique(word_numbers(pa.array([words]))[0]) for k, words in sorted(COMMON_WORDS.items())}
+
+
+def _word_table(common: dict[str, np.ndarray]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Sorted numbers of all common words, and each language's places among them."""
-    numbers = {k: word_numbers(pa.array([COMMON_WORDS[k]]))[0] for k in languages}
-    table = np.unique(np.concatenate(list(numbers.values())))
-    return table, {k: np.searchsorted(table, v) for k, v in numbers.items()}
+    table = np.unique(np.concatenate(list(common.values())))
+    return table, {k: np.searchsorted(table, v) for k, v in common.items()}
 
 
 def _per_text(text: np.ndarray, value: np.ndarray, texts: int, values: int) -> np.ndarray:
     return np.bincount(text * values + value, minlength=texts * values).reshape(texts, values)
 
 
-def _histograms(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per text: counts of the character classes, counts of the common words, number of words."""
+def _characters(texts: pa.Array) -> np.ndarray:
+    """Per text, counts of the character classes."""
     data, offsets = text_bytes(texts)
     counted = _COUNTED[data]
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    characters = _per_text(text[counted], _CLASS[data[counted]], len(texts), len(_CLASSES))
+    return _per_text(text[counted], _CLASS[data[counted]], len(texts), len(_CLASSES))
+
+
+def _languages(labels: pa.Array, characters: np.ndarray) -> np.ndarray:
+    """The name of the reference that each text belongs to."""
+    beyond = 2 * characters[:, _CLASSES.index("other")] > characters.sum(1)
+    names = [k + _BEYOND_ASCII if k and k not in COMMON_WORDS and other else k for k, other in zip(labels.to_pylist(), beyond)]
+    return np.array([*names, None], dtype=object)[:-1]
+
+
+def _histograms(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text: counts of the common words, number of words."""
     numbers, bounds = word_numbers(texts)
     place = np.searchsorted(table, numbers)
     place[place == len(table)] = 0
     common = table[place] == numbers
     words = _per_text(text_of_word(bounds)[common], place[common], len(texts), len(table))
-    return characters, words, np.diff(bounds)
+    return words, np.diff(bounds)
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table, places = _word_table(sorted(COMMON_WORDS))
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+    """Each language's texts in a slice, and their counts of the character classes."""
     for batch in slices(batches, "text"):
-        languages = np.array(batch.column("lang").to_pylist(), dtype=object)
-        characters, words, n_words = _histograms(batch.column("text"), table)
-        for language, at in places.items():
-            rows = languages == language
-            if rows.any():
-                common = words[rows][:, at].sum(0)
-                found = [*characters[rows].sum(0), *common, n_words[rows].sum() - common.sum()]
-                yield pa.record_batch(
-                    [pa.array([language] * len(found)), pa.array(range(len(found)), pa.int32()), pa.array(found, pa.int64())],
-                    ["lang", "place", "n"],
-                )
+        texts = batch.column("text")
+        characters = _characters(texts)
+        languages = _languages(batch.column("lang"), characters)
+        for language in sorted(set(languages) - {None}):
+            rows = np.flatnonzero(languages == language)
+            yield language, texts.take(pa.array(rows)), characters[rows]
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for language, texts, _ in _by_language(batches):
+        words, n = np.unique(word_numbers(texts)[0], return_counts=True)
+        yield pa.record_batch([pa.array([language] * len(n), pa.string()), pa.array(words.view(np.int64)), pa.array(n)], ["lang", "word", "n"])
+
+
+def _learned_words(docs: DataFrame) -> dict[str, np.ndarray]:
+    """The most frequent words of each language without a list, as sorted numbers."""
+    docs = docs.where(~F.col("lang").isin(sorted(COMMON_WORDS))).select("text", "lang")
+    if docs.select("lang").isEmpty():
+        return {}
+    counts = docs.mapInArrow(_word_counts, "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    # Spark keeps each partition's first ranks only before it brings a language together.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    found: dict[str, list[int]] = {}
+    for row in counts.withColumn("rank", rank).where(F.col("rank") <= LEARNED_WORDS).collect():
+        found.setdefault(row["lang"], []).append(row["word"])
+    return {language: np.sort(np.array(words, np.int64).view(np.uint64)) for language, words in found.items()}
+
+
+def _counts(batches: Iterator[pa.RecordBatch], common: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for language, texts, characters in _by_language(batches):
+        if language in common:
+            words, n_words = _histograms(texts, common[language])
+            found = [*characters.sum(0), *words.sum(0), n_words.sum() - words.sum()]
+            yield pa.record_batch(
+                [pa.array([language] * len(found)), pa.array(range(len(found)), pa.int32()), pa.array(found, pa.int64())],
+                ["lang", "place", "n"],
+            )
 
 
 def language_references(docs: DataFrame) -> dict[str, Reference]:
     """Reference histograms from all texts of ``docs`` (``text``, ``lang``), by language code.
 
-    Only languages in COMMON_WORDS count, so the result has a fixed size; one
-    without any text gets no reference.
+    Every language in ``lang`` gets one of a fixed size, except those without
+    any word. One that is written both in ASCII letters and in others gets two.
     """
-    counts = docs.where(F.col("lang").isin(sorted(COMMON_WORDS))).select("text", "lang")
-    rows = counts.mapInArrow(_counts, "lang string, place int, n long").groupBy("lang", "place").agg(F.sum("n").alias("n"))
+    common = _listed_words() | _learned_words(docs)
+    counts = docs.where("lang is not null").select("text", "lang")
+    rows = counts.mapInArrow(partial(_counts, common=common), "lang string, place int, n long")
     found: dict[str, dict[int, int]] = {}
-    for row in rows.collect():
+    for row in rows.groupBy("lang", "place").agg(F.sum("n").alias("n")).collect():
         found.setdefault(row["lang"], {})[row["place"]] = row["n"]
     references = {}
     for language, by_place in sorted(found.items()):
         values = np.array([by_place[i] for i in range(len(by_place))], float)
         characters, words = values[: len(_CLASSES)], values[len(_CLASSES) :]
         if words.sum():
-            references[language] = Reference(characters / characters.sum(), words / words.sum())
+            references[language] = Reference(characters / characters.sum(), words / words.sum(), common[language])
     return references
 
 
@@ -163,7 +212,11 @@ def _repeated_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
-def _judge(texts: pa.Array, references: dict[str, Reference], rules: Rules) -> dict[str, np.ndarray]:
+def _word_distance(common: np.ndarray, n_words: np.ndarray, reference: Reference) -> np.ndarray:
+    return distance(np.column_stack([common, n_words - common.sum(1)]), reference.words)
+
+
+def _judge(texts: pa.Array, references: dict[str, Reference], rules: Rules, labels: pa.Array | None = None) -> dict[str, np.ndarray]:
     data, offsets = text_bytes(texts)
     sums = lambda flags: np.diff(np.append(0, np.cumsum(flags))[offsets])
     first, _, bounds = word_spans(data, offsets)
@@ -179,50 +232,64 @@ def _judge(texts: pa.Array, references: dict[str, Reference], rules: Rules) -> d
     }
     language = np.full(len(texts), None, dtype=object)
     by_characters, by_words = np.full(len(texts), np.nan), np.full(len(texts), np.nan)
-    if references:
-        table, places = _word_table(sorted(references))
-        characters, words, _ = _histograms(texts, table)
-        each = []
-        for name in references:
-            common = words[:, places[name]]
-            each.append(distance(np.column_stack([common, n_words - common.sum(1)]), references[name].words))
+
+    def too_far() -> np.ndarray:
+        far = (n_words >= rules.character_min_words) & (by_characters > rules.max_character_distance)
+        return far | (n_words >= rules.word_min_words) & (by_words > rules.max_word_distance)
+
+    characters = _characters(texts)
+    listed = {name: reference for name, reference in references.items() if name in COMMON_WORDS}
+    if listed:
+        table, places = _word_table({name: reference.common for name, reference in listed.items()})
+        words, _ = _histograms(texts, table)
+        each = [_word_distance(words[:, places[name]], n_words, reference) for name, reference in listed.items()]
         nearest = np.argmin(each, axis=0)
         by_words = np.min(each, axis=0)
-        for i, name in enumerate(references):
+        for i, (name, reference) in enumerate(listed.items()):
             rows = nearest == i
             language[rows] = name
-            by_characters[rows] = distance(characters[rows], references[name].characters)
-    far = (n_words >= rules.character_min_words) & (by_characters > rules.max_character_distance)
-    far |= (n_words >= rules.word_min_words) & (by_words > rules.max_word_distance)
+            by_characters[rows] = distance(characters[rows], reference.characters)
+    own = _languages(labels if labels is not None else pa.nulls(len(texts)), characters)
+    for name in set(own) - set(listed):
+        # What reads like a listed language is one, whatever its label.
+        rows = np.flatnonzero((own == name) & (too_far() | np.equal(language, None)))
+        reference = references.get(name)
+        language[rows] = name.removesuffix(_BEYOND_ASCII) if reference else None
+        by_characters[rows] = distance(characters[rows], reference.characters) if reference else np.nan
+        by_words[rows] = np.nan
+        if reference and len(rows):
+            by_words[rows] = _word_distance(_histograms(texts.take(pa.array(rows)), reference.common)[0], n_words[rows], reference)
     return out | {
         "language": language,
         "character_distance": by_characters,
         "word_distance": by_words,
-        "kept": ~out["base_failed"] & ~far,
+        "kept": ~out["base_failed"] & ~too_far(),
     }
 
 
 def _verdicts(batches: Iterator[pa.RecordBatch], references: dict[str, Reference], rules: Rules) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        found = _judge(batch.column("text"), references, rules)
+        found = _judge(batch.column("text"), references, rules, batch.column("lang"))
         yield pa.record_batch([batch.column("doc_id"), *(pa.array(v, from_pandas=True) for v in found.values())], ["doc_id", *found])
 
 
 def verdicts(docs: DataFrame, references: dict[str, Reference], rules: Rules = Rules()) -> DataFrame:
     """Per document its counts, its distances from the nearest language, and whether it is kept.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A null
-    text counts as empty and is rejected as too short. With no references only
-    the repetition and length rules apply, and the distances are null.
+    ``docs`` has ``doc_id``, ``text`` and ``lang``; other columns are ignored. A
+    null text counts as empty and is rejected as too short. Where a text's
+    language is null or has no reference, and the text is like none of the
+    listed languages, only the repetition and length rules apply, and the
+    distances are null.
     """
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "text", "lang").mapInArrow(
         partial(_verdicts, references=references, rules=rules), _RESULT
     )
 
 
 def _good(batches: Iterator[pa.RecordBatch], references: dict[str, Reference], rules: Rules) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        yield batch.filter(pa.array(_judge(batch.column("text"), references, rules)["kept"]))
+        yield batch.filter(pa.array(_judge(batch.column("text"), references, rules, batch.column("lang"))["kept"]))
 
 
 def keep_good(docs: DataFrame, references: dict[str, Reference], rules: Rules = Rules()) -> DataFrame:

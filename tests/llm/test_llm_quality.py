@@ -64,6 +64,27 @@ def test_prose_stays_and_junk_goes(spark):
     assert all(verdicts[i]["language"] == ("en" if i % 2 else "fr") for i in good)
 
 
+def test_prose_of_every_language_stays(spark):
+    draw = random.Random(3)
+    letters = {"pl": "aeinorstwyz", "ru": "аеинорств", "sr": "аеинорств", "sr-latin": "aeinorstv"}
+    rows = []
+    for number, (name, alphabet) in enumerate(letters.items()):
+        vocabulary = ["".join(draw.choices(alphabet, k=draw.randint(2, 7))) for _ in range(2000)]
+        weights = [1 / (rank + 2) for rank in range(2000)]
+        for i in range(30):
+            rows.append((100 * number + i, " ".join(draw.choices(vocabulary, weights, k=300)) + ".", name[:2]))
+    junk = [(1000, " ".join("$%&" + "".join(draw.choices("XYZ", k=5)) for _ in range(150)), "pl")]
+    unlabelled = [(1001, rows[30][1], None), (1002, rows[30][1], "uk")]
+    schema = "doc_id long, text string, lang string"
+    listed = [(2000 + i, prose(draw, 600), "en") for i in range(10)]
+    references = quality.language_references(spark.createDataFrame(rows + junk + listed, schema))
+    docs = spark.createDataFrame(rows + junk + listed + unlabelled, schema)
+    found = {r["doc_id"]: r for r in quality.verdicts(docs, references).collect()}
+    assert {i for i, r in found.items() if not r["kept"]} == {1000}
+    assert all(found[i]["language"] == language for i, _, language in rows + listed)
+    assert found[1001]["language"] is None and found[1002]["word_distance"] is None
+
+
 def test_without_documents_or_references(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert quality.language_references(docs) == {}
