@@ -32,7 +32,7 @@ SEED_BITS = 28
 
 _SUFFIX = "seed long, after binary, before binary, doc_id long, place int"
 _SORT = ("seed", "after", "before", "doc_id", "place")
-_MATCH = "seed long, after binary, before binary, doc_id long, place int, start int, end int"
+_MATCH = f"{_SUFFIX}, start int, end int, copy_start int, copy_end int"
 
 
 def _reach(values: np.ndarray, steps: int, choose: np.ufunc) -> np.ndarray:
@@ -103,10 +103,25 @@ def _common(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.logical_and.accumulate((rows == others) & (rows > 0), axis=1).sum(1)
 
 
+def _last_smaller(seed: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """For each row, the last one before it with the same seed and a smaller doc_id, or -1."""
+    found, open_rows, current = [], [], None
+    for row, (number, doc) in enumerate(zip(seed.tolist(), doc_id.tolist())):
+        if number != current:
+            open_rows, current = [], number
+        while open_rows and open_rows[-1][1] >= doc:
+            open_rows.pop()
+        found.append(open_rows[-1][0] if open_rows else -1)
+        open_rows.append((row, doc))
+    return np.array(found, np.int64)
+
+
 def _matches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Suffixes that agree with a neighbour from another text, and the first and last one of the partition.
+    """Suffixes that agree with a neighbour from another text, and those that stand for the partition's ends.
 
-    The latter have no ``end``: their other neighbours are in the next partitions.
+    The latter have no ``end``: their other neighbours are in the next
+    partitions. What a suffix has in common with texts of smaller doc_ids is a
+    copy, so of every word that copies cover, one text has it outside of them.
     """
     held = [batch for batch in batches if len(batch)]
     if not held:
@@ -115,24 +130,40 @@ def _matches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
     n = len(rows)
     seed, doc_id, place = (rows.column(name).to_numpy() for name in ("seed", "doc_id", "place"))
     after, before = _matrix(rows.column("after")), _matrix(rows.column("before"))
+
+    def agreeing(mine: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the rows, those that share a passage with their other one, and its words to the left and right."""
+        right = SEED_WORDS + _common(after[mine], after[other])
+        left = _common(before[mine], before[other])
+        enough = left + right >= min_words
+        return mine[enough], left[enough], right[enough]
+
     # The nearest neighbours from other texts stand beyond the rows of the same text.
     runs = np.flatnonzero(np.append(True, doc_id[1:] != doc_id[:-1]))
     run = np.repeat(np.arange(len(runs)), np.diff(np.append(runs, n)))
     last = np.append(runs, n)[run + 1]
-    start, end = np.full(n, np.iinfo(np.int32).max), np.zeros(n, np.int64)
-    for other in (runs[run] - 1, last):
+    smaller = _last_smaller(seed, doc_id), n - 1 - _last_smaller(seed[::-1], doc_id[::-1])[::-1]
+    spans = [(np.full(n, np.iinfo(np.int32).max), np.zeros(n, np.int64)) for _ in range(2)]
+    for other, wanted in ((runs[run] - 1, spans[:1]), (last, spans[:1]), (smaller[0], spans), (smaller[1], spans)):
         mine = np.flatnonzero((other >= 0) & (other < n))
         mine = mine[seed[mine] == seed[other[mine]]]
-        right = SEED_WORDS + _common(after[mine], after[other[mine]])
-        left = _common(before[mine], before[other[mine]])
-        mine, right, left = (x[left + right >= min_words] for x in (mine, right, left))
-        start[mine] = np.minimum(start[mine], place[mine] - left)
-        end[mine] = np.maximum(end[mine], place[mine] + right)
-    matched = np.flatnonzero(end)
-    rows = rows.append_column("start", pa.array(start.astype(np.int32))).append_column("end", pa.array(end.astype(np.int32)))
+        mine, left, right = agreeing(mine, other[mine])
+        for start, end in wanted:
+            start[mine] = np.minimum(start[mine], place[mine] - left)
+            end[mine] = np.maximum(end[mine], place[mine] + right)
+    matched = np.flatnonzero(spans[0][1])
+    for name, values in zip(("start", "end", "copy_start", "copy_end"), (*spans[0], *spans[1])):
+        rows = rows.append_column(name, pa.array(values.astype(np.int32)))
     yield from rows.take(pa.array(matched)).to_batches(50_000)
-    edges = rows.take(pa.array([0, n - 1]))
-    yield from edges.set_column(6, "end", pa.nulls(2, pa.int32())).to_batches()
+    ends = {0, n - 1}
+    for edge in (0, n - 1):
+        # The smallest doc_id with the passage at the edge meets those of the next partition.
+        like = np.flatnonzero(seed == seed[edge])
+        like, _, _ = agreeing(like, np.full(len(like), edge))
+        if len(like):
+            ends.add(int(like[np.argmin(doc_id[like])]))
+    edges = rows.take(pa.array(sorted(ends)))
+    yield from edges.set_column(6, "end", pa.nulls(len(ends), pa.int32())).to_batches()
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,13 +171,13 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns: tuple[list, list] = ([], [])
         for found in batch.column(1).to_pylist():
-            for column, wanted in zip(columns, (found, [x for x in found if x["later"]])):
+            for column, kind in zip(columns, ("", "copy_")):
                 merged: list[dict] = []
-                for span in sorted(wanted, key=lambda x: x["start"]):
-                    if merged and span["start"] <= merged[-1]["end"]:
-                        merged[-1]["end"] = max(merged[-1]["end"], span["end"])
+                for start, end in sorted((x[f"{kind}start"], x[f"{kind}end"]) for x in found if x[f"{kind}end"]):
+                    if merged and start <= merged[-1]["end"]:
+                        merged[-1]["end"] = max(merged[-1]["end"], end)
                     else:
-                        merged.append({"start": span["start"], "end": span["end"]})
+                        merged.append({"start": start, "end": end})
                 column.append(merged)
         yield pa.record_batch([batch.column(0), *(pa.array(c, spans) for c in columns)], ["doc_id", "passages", "copies"])
 
@@ -158,8 +189,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Words compare with A-Z as a-z. Null, empty and shorter texts share nothing,
     and a passage that repeats only inside one text doesn't count. Returns
     ``doc_id, passages, copies``, both lists of ``start, end`` in words of the
-    text: all that is shared, and of that what the smallest doc_id that holds
-    it may keep for all. ``min_words`` is 32 or more. Words are compared by one
+    text: all that is shared, and of that what a text with a smaller doc_id
+    holds too, so that one text keeps each passage when all copies are removed. ``min_words`` is 32 or more. Words are compared by one
     byte each, so a passage can seem a word or two longer than it is.
 
     A text is compared with its neighbours in the sorted order. Where another
@@ -174,13 +205,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     suffixes = stored(docs.mapInArrow(partial(_suffixes, repeated=repeated, min_words=min_words), _SUFFIX), "suffixes")
     compare = partial(_matches, min_words=min_words)
     matches = stored(suffixes.repartitionByRange(*_SORT).sortWithinPartitions(*_SORT).mapInArrow(compare, _MATCH), "matches")
-    # Two rows for each sorted partition, so one task can compare them.
+    # A few rows for each sorted partition, so one task can compare them.
     edges = matches.where("end is null").select(*_SORT).distinct().coalesce(1).sortWithinPartitions(*_SORT)
-    found = stored(matches.union(edges.mapInArrow(compare, _MATCH)).where("end is not null").select("seed", "doc_id", "start", "end"), "found")
-    keeper = stored(found.groupBy("seed").agg(F.min("doc_id").alias("keeper")), "keepers")
+    found = matches.union(edges.mapInArrow(compare, _MATCH)).where("end is not null")
     return (
-        found.join(keeper, "seed")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("start", "end", (F.col("doc_id") > F.col("keeper")).alias("later"))).alias("found"))
+        found.groupBy("doc_id")
+        .agg(F.collect_set(F.struct("start", "end", "copy_start", "copy_end")).alias("found"))
         .mapInArrow(_merge, "doc_id long, passages array<struct<start:int,end:int>>, copies array<struct<start:int,end:int>>")
     )

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from quotaflow.llm import passages
-from quotaflow.llm.words import word_numbers
+from quotaflow.llm.words import window_numbers, word_numbers
 import pyarrow as pa
 
 
@@ -63,6 +63,21 @@ def test_finds_what_brute_force_finds(spark):
     assert all(found[i]["copies"] for i in [*range(11, 400), 501])
 
 
+def test_passages_with_a_common_phrase_keep_a_text_each(spark):
+    draw = random.Random(5)
+    text = lambda n: [f"w{draw.randint(0, 10**6)}" for _ in range(n)]
+    # A phrase with a low hash is a minimiser wherever it stands.
+    phrase = min((text(8) for _ in range(3000)), key=lambda p: window_numbers(*word_numbers(pa.array([" ".join(p)])), 8)[0][0])
+    rows = []
+    for doc_ids in ((1, 2), (5, 6), (9, 8, 7)):
+        passage = text(30) + phrase + text(30)
+        rows += [(i, " ".join(text(40) + passage + text(40))) for i in doc_ids]
+    found = {r["doc_id"]: r for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(found) == {1, 2, 5, 6, 7, 8, 9}
+    assert {i for i, r in found.items() if r["copies"]} == {2, 6, 8, 9}
+    assert all(r["copies"] in ([], r["passages"]) for r in found.values())
+
+
 def test_no_texts(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert np.array_equal(passages.minimisers(*word_numbers(pa.array([None, "a b"])))[0], [])
