@@ -4,14 +4,16 @@ Only suffixes at minimisers are kept: in every stretch of neighbouring word
 windows, the one with the least hash. Equal passages have equal minimisers, so
 each keeps suffixes at the same words. Sorted suffixes stand next to those they
 agree with longest; neighbours are compared word by word, to the right and then
-to the left of the minimiser. Suffixes whose first words occur once in the
+to the left of the minimiser. As many texts can agree further on one side and
+too little on the other, suffixes are sorted once by the words after the
+minimiser and once by those before it. Suffixes whose first words occur once in the
 whole table never reach the sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,8 @@ SPACING = 16
 SEED_BITS = 28
 
 _SUFFIX = "seed long, after binary, before binary, doc_id long, place int"
-_SORT = ("seed", "after", "before", "doc_id", "place")
+_COLUMNS = ("seed", "after", "before", "doc_id", "place")
+_ORDERS = (_COLUMNS, ("seed", "before", "after", "doc_id", "place"))
 _MATCH = f"{_SUFFIX}, start int, end int, copy_start int, copy_end int"
 
 
@@ -90,7 +93,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], repeated: Broadcast, min_words:
                 batch.column("doc_id").take(pa.array(text)),
                 pa.array((first - bounds[text]).astype(np.int32)),
             ],
-            list(_SORT),
+            list(_COLUMNS),
         )
 
 
@@ -193,9 +196,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     holds too, so that one text keeps each passage when all copies are removed. ``min_words`` is 32 or more. Words are compared by one
     byte each, so a passage can seem a word or two longer than it is.
 
-    A text is compared with its neighbours in the sorted order. Where another
-    text agrees with it longer to the right of every minimiser but shorter to
-    the left, a passage can be missed that a third one shares.
+    A text is compared with its neighbours in both sorted orders. A passage can
+    be missed only where, at every minimiser in it, other texts agree longer to
+    the right but too little to the left, and yet others the other way round.
     """
     if min_words < 2 * SPACING:
         raise ValueError(f"min_words must be at least {2 * SPACING}")
@@ -204,12 +207,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     repeated = docs.sparkSession.sparkContext.broadcast(number_bitmap(seeds, "seed", SEED_BITS))
     suffixes = stored(docs.mapInArrow(partial(_suffixes, repeated=repeated, min_words=min_words), _SUFFIX), "suffixes")
     compare = partial(_matches, min_words=min_words)
-    matches = stored(suffixes.repartitionByRange(*_SORT).sortWithinPartitions(*_SORT).mapInArrow(compare, _MATCH), "matches")
-    # A few rows for each sorted partition, so one task can compare them.
-    edges = matches.where("end is null").select(*_SORT).distinct().coalesce(1).sortWithinPartitions(*_SORT)
-    found = matches.union(edges.mapInArrow(compare, _MATCH)).where("end is not null")
+    found = []
+    for order in _ORDERS:
+        matches = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, _MATCH), "matches")
+        # A few rows for each sorted partition, so one task can compare them.
+        edges = matches.where("end is null").select(*_COLUMNS).distinct().coalesce(1).sortWithinPartitions(*order)
+        found += [part.where("end is not null").drop("after", "before") for part in (matches, edges.mapInArrow(compare, _MATCH))]
     return (
-        found.groupBy("doc_id")
+        reduce(DataFrame.union, found)
+        .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "end", "copy_start", "copy_end")).alias("found"))
         .mapInArrow(_merge, "doc_id long, passages array<struct<start:int,end:int>>, copies array<struct<start:int,end:int>>")
     )

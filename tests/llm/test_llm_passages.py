@@ -78,6 +78,18 @@ def test_passages_with_a_common_phrase_keep_a_text_each(spark):
     assert all(r["copies"] in ([], r["passages"]) for r in found.values())
 
 
+def test_finds_passages_among_texts_that_share_less(spark):
+    draw = random.Random(9)
+    text = lambda n: [f"w{draw.randint(0, 10**6)}" for _ in range(n)]
+    rows = []
+    for group in range(0, 4000, 100):
+        passage, onward = text(50), text(5)
+        rows += [(group, " ".join(text(40) + passage + onward + text(40))), (group + 1, " ".join(text(40) + passage + text(40)))]
+        rows += [(group + i, " ".join(text(40) + passage[10:] + onward + text(40))) for i in range(2, 22)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.collect()} == set(covered(rows, 50))
+
+
 def test_no_texts(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert np.array_equal(passages.minimisers(*word_numbers(pa.array([None, "a b"])))[0], [])
