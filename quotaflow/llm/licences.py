@@ -72,7 +72,22 @@ SENTENCES = {
     "apache-basis": "unless required by applicable law or agreed to in writing software distributed under the license is"
     " distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "unlicense-grant": "this is free and unencumbered software released into the public domain",
+    # The full stop of "v. 2.0" ends the sentence.
+    "mpl-form": "this source code form is subject to the terms of the mozilla public license v",
+    "epl-terms": "this program and the accompanying materials are made available under the terms of the eclipse public license 2.0"
+    " which is available at *",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and"
+    " accompanying documentation covered by this license the software to use reproduce display distribute execute and transmit the"
+    " software and to prepare derivative works of the software and to permit third-parties to whom the software is furnished to do"
+    " so all subject to the following",
+    "cc0-waiver": "to the extent possible under law * has waived all copyright and related or neighboring rights to this work",
 }
+for _terms in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd"):
+    _long = "-".join(_CC_TERMS[t] for t in _terms.split("-"))
+    SENTENCES[f"cc-accept:CC-{_terms.upper()}-4.0"] = (
+        "by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions of this"
+        f" creative commons {_long} 4.0 international public license public license"
+    )
 for _id, _name, _version in (
     ("GPL-2.0", "general", "2"),
     ("GPL-3.0", "general", "3"),
@@ -96,6 +111,11 @@ RULES = [
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("named:Apache-2.0", "apache-comply", "apache-basis")),
     ("Unlicense", ("unlicense-grant",)),
+    ("MPL-2.0", ("mpl-form",)),
+    ("EPL-2.0", ("epl-terms",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("CC0-1.0", ("cc0-waiver",)),
+    *((name.split(":")[1], (name,)) for name in SENTENCES if name.startswith("cc-accept:")),
     *((f"{name.split(':')[1]}-or-later", (name,)) for name in SENTENCES if name.startswith("gnu-later:")),
     *((f"{name.split(':')[1]}-only", (name,)) for name in SENTENCES if name.startswith("gnu-only:")),
     *((licence, (f"named:{licence}",)) for licence in NAMES),
@@ -104,14 +124,18 @@ RULES = [
 #: Unknown sentences that may stand between two of a rule.
 MAX_GAP = 3
 
+_GIVEN = ("licensed", "released", "distributed", "available", "published", "provided")
 _CUES = ("licen", "permission", "permitted", "redistribution", "free software", "public domain", "copyright", "merchantab")
+_CUES += tuple(f"{verb} under" for verb in _GIVEN)
+# A line break can part the words of a cue, so a whole text is searched for their last ones.
+_CUE_ENDS = sorted({cue.split()[-1] for cue in _CUES})
 _WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 _SENTENCE = re.compile(r"\S(?:.*?)(?:[.;!?](?=\s|$)|:(?=\s*\n)|\n[ \t\r/*#;%-]*\n|\Z)", re.DOTALL)
 _LIST_MARK = re.compile(r"^(?:[0-9]{1,2}|[a-z]) ")
 _NAMED = re.compile(
     r"(?:spdx-license-identifier"
     r"|(?:(?:this|the|all) (?:\w+ ){1,3}(?:is|are) )?"
-    r"(?:licensed|released|distributed|available|published|provided) under(?: the terms of)?(?: the| an?)?)"
+    rf"(?:{'|'.join(_GIVEN)}) under(?: the terms of)?(?: the| an?)?)"
     r" (?P<name>.+?)(?: the license| or later| only)?"
 )
 _LICENCE_OF = {name: licence for licence, names in NAMES.items() for name in [*names, licence.lower()]}
@@ -160,7 +184,7 @@ def _identify(text: str, start: int, end: int) -> tuple[str, int, int] | None:
 def licences(text: str | None) -> list[Match]:
     """The licences that a text grants or names, in order, with the characters where each begins and ends."""
     lower = (text or "").lower()
-    if not any(cue in lower for cue in _CUES):
+    if not any(end in lower for end in _CUE_ENDS):
         return []
     known = []
     for number, sentence in enumerate(_SENTENCE.finditer(text)):

@@ -18,6 +18,10 @@ GPL = """# This program is free software: you can redistribute it and/or modify
 # the Free Software Foundation, either version 3 of the License, or
 # (at your option) any later version.
 """
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
 
 
 @pytest.mark.parametrize(
@@ -28,6 +32,10 @@ GPL = """# This program is free software: you can redistribute it and/or modify
         ("Prose first. Licensed under CC BY-NC 4.0.\nReleased under the MIT License.", ["CC-BY-NC-4.0", "MIT"]),
         ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
         ("// SPDX-License-Identifier: Apache-2.0\nint main;", ["Apache-2.0"]),
+        ("Released under Apache 2.0.", ["Apache-2.0"]),
+        ("This project is distributed\n# under GPLv3.", ["GPL-3.0"]),
+        (MPL, ["MPL-2.0"]),
+        ("They were released under the old bridge. It is available under the counter.", []),
         ("She has a fishing licence. The permission was granted.", []),
         ("licensed under a law of 1911", []),
         ("", []),
@@ -40,6 +48,13 @@ def test_recognises(text, expected):
     assert all(text[match.start : match.end].strip() for match in found)
 
 
+def test_every_name_is_found_after_every_verb():
+    for licence, names in licences.NAMES.items():
+        for name in names:
+            for verb in ("Released", "This project is distributed", "Available", "Published", "Provided"):
+                assert [match.licence for match in licences.licences(f"{verb} under {name}.")] == [licence], name
+
+
 def test_every_known_sentence_has_a_cue_and_a_rule():
     used = {name for _, names in licences.RULES for name in names}
     for name, words in licences.SENTENCES.items():
