@@ -33,6 +33,12 @@ def norm_label(c: Column | str) -> Column:
     return F.lower(F.trim(col_(c)))
 
 
+def clean_text(c: Column | str) -> Column:
+    """Text up to its last opening bracket, with only ASCII letters, digits, bars and inner spaces left."""
+    before_bracket = F.regexp_replace(col_(c), r"\[[^\[]*$", "")
+    return F.trim(F.regexp_replace(before_bracket, "[^0-9a-zA-Z| ]+", ""))
+
+
 # Suffix some portals append to staff logins.
 PORTAL_SUFFIX = ".portal"
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotaflow.functions.dates import minute_boundaries, months_between_boundaries, parse_mixed_timestamp
 from quotaflow.functions.numbers import parse_money_text, share_of
 from quotaflow.functions.stages import stage_band, stage_number, stage_outcome
-from quotaflow.functions.text import normalize_login, split_items, text_is_true
+from quotaflow.functions.text import clean_text, normalize_login, split_items, text_is_true
 from quotaflow.operators.fiscal import fiscal_shift
 
 
@@ -24,6 +24,12 @@ def test_mixed_timestamps(spark):
     assert got[4:] == [None] * 6
 
 
+def test_clean_text(spark):
+    rows = [(" Ann O'Lee [C] [on leave]\n",), ("Zoë\nBell, Jr. ",), ("a|b 1",), ("[x]",), ("",), (None,)]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(clean_text("t")).collect()]
+    assert got == ["Ann OLee C", "ZoBell Jr", "a|b 1", "", "", None]
+
+
 def test_stage_labels(spark):
     rows = [("Stage 3 - Validate",), (" stage 8 - closed/won ",), ("Stage 8 - Credit",), ("Stage 8 - No Decision",),
             ("Stage 6 - Negotiate",), ("",), (None,), ("Stage x - Odd",)]
