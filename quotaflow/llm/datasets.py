@@ -19,6 +19,7 @@ from quotaflow.llm import (
     near_duplicates,
     packing,
     passages,
+    periodic_runs,
     perspectives,
     quality,
 )
@@ -108,3 +109,24 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dialogue as a chat example from each speaker's side."""
     return perspectives.rotate(read(spark, data_dir, "conversations"))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Per document, its longest periodic run, and digests of all runs and of the text with one period left of each."""
+    field = lambda name: F.col(f"longest.{name}")
+    line = lambda run: F.concat_ws(",", run.start, run.length, run.period)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run.length, -run.start, -run.period, run.alias("run"))))
+    return (
+        periodic_runs.periodic_runs(docs)
+        .withColumn("longest", longest["run"])
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            field("start").alias("start"),
+            field("length").alias("length"),
+            field("period").alias("period"),
+            F.floor(1000 * field("length") / field("period")).alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+            F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+        )
+    )
