@@ -7,6 +7,10 @@ of long texts.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +25,10 @@ from quotaflow.llm import (
     passages,
     periodic_runs,
     perspectives,
+    prefix_trie,
     quality,
 )
-from quotaflow.llm.storage import new_folder
+from quotaflow.llm.storage import new_folder, stored
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -130,3 +135,41 @@ def run_summaries(docs: DataFrame) -> DataFrame:
             F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
         )
     )
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of the ids of each node, from rows sorted by node and id."""
+    current, digest = None, None
+    done: list[tuple[bytes, str]] = []
+    for batch in batches:
+        for node, conv_id in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if node == current:
+                digest.update(b",%d" % conv_id)
+            else:
+                if digest:
+                    done.append((current, digest.hexdigest()))
+                current, digest = node, hashlib.sha256(b"%d" % conv_id)
+        yield pa.record_batch([pa.array([row[i] for row in done], kind) for i, kind in ((0, pa.binary()), (1, pa.string()))], ["node", "ends"])
+        done.clear()
+    if digest:
+        yield pa.record_batch([pa.array([current], pa.binary()), pa.array([digest.hexdigest()])], ["node", "ends"])
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per beginning that conversations share, its members and children, what keeping it once saves, and a digest of who ends there."""
+    keys = stored(prefix_trie.sequences(turns, conversations), "conversation-keys")
+    ends = keys.select(F.unhex(F.md5("turns")).alias("node"), "conv_id").repartition("node").sortWithinPartitions("node", "conv_id")
+    return (
+        prefix_trie.prefix_trie(keys)
+        .join(ends.mapInArrow(_digests, "node binary, ends string"), "node", "left")
+        .select(
+            "conv_id",
+            "depth",
+            "parent_conv_id",
+            "n_convs",
+            "n_children",
+            "n_leaves",
+            F.col("saved_chars").alias("saved_tokens"),
+            F.coalesce("ends", F.sha2(F.lit(b""), 256)).alias("ends_sha256"),
+        )
+    )

@@ -48,7 +48,7 @@ def test_odd_rows(spark):
         (4, " \t\n"),
         (5, "ha " * 11),
         (6, "ha " * 12),
-        (6, "Ha ha " * 6 + " "),
+        (6, "Ha ha " * 6 + "\u00a0"),
         (None, "x"),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("runs", F.lit("other"))
@@ -61,7 +61,7 @@ def test_odd_rows(spark):
             (4, [], ""),
             (5, [], " ".join(["ha"] * 11)),
             (6, [(0, 12, 1)], "ha"),
-            (6, [(0, 12, 2)], "Ha ha  "),
+            (6, [(0, 12, 2)], "Ha ha \u00a0"),
             (None, [], "x"),
         ],
         key=str,
