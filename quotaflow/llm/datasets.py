@@ -21,6 +21,7 @@ from quotaflow.llm import (
     licences,
     line_dedup,
     near_duplicates,
+    neighbour_graph,
     packing,
     passages,
     periodic_runs,
@@ -173,3 +174,9 @@ def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
             F.coalesce("ends", F.sha2(F.lit(b""), 256)).alias("ends_sha256"),
         )
     )
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every row whose id is divisible by 100."""
+    vectors = read(spark, data_dir, "embeddings")
+    return neighbour_graph.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
