@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.functions.dates import as_date
-from quotaflow.functions.numbers import MONEY, zero_money
+from quotaflow.functions.numbers import MONEY, prorate, sum_money, zero_money
 from quotaflow.functions.stages import stage_number, stage_outcome
 
 SNAPSHOT_LAG_DAYS = 7
@@ -121,3 +121,39 @@ def stage_movement(deals: DataFrame, snapshot: DataFrame, as_of: _dt.date | str,
     """Weekly movement of each deal against last week's snapshot (see
     :func:`movement_columns`)."""
     return with_snapshot(deals, snapshot).select("deal_id", *movement_columns(as_of, lag_days))
+
+
+def open_deals_trend(history: DataFrame, deals: DataFrame, as_of: _dt.date | str, weeks: int = 52) -> DataFrame:
+    """Open deals and their USD value per forecast category at the end of each of the last ``weeks`` weeks.
+
+    A deal counts from the week in which a version of it was open to the week
+    of its next version. Only the changes of each week are summed, and then
+    added up over the weeks, so a deal that stays open for a year is two rows and not 52.
+    """
+    first = F.date_sub(as_date(as_of), 7 * (weeks - 1))
+    week = F.greatest(F.lit(0), F.ceil(F.datediff(F.to_date("created_at"), first) / 7)).cast("int")
+    category = F.nullif(F.trim("forecast_category"), F.lit(""))
+    state = F.struct("created_at", "version_id", (stage_outcome("stage") == "Open").alias("is_open"), category.alias("category"), "amount")
+    latest = history.filter(F.to_date("created_at") <= as_date(as_of)).groupBy("deal_id", week.alias("week")).agg(F.max(state).alias("v"))
+    following = F.lead("week").over(Window.partitionBy("deal_id").orderBy("week"))
+    rates = deals.select("deal_id", F.col("amount").alias("_local"), F.col("amount_usd").alias("_usd"))
+    open_spans = latest.withColumn("until", following).filter("v.is_open").join(rates, "deal_id", "left").select(
+        F.col("v.category").alias("forecast_category"), "week", "until",
+        F.coalesce(prorate("v.amount", "_usd", "_local"), zero_money()).alias("usd"),
+    )
+    steps = open_spans.select("forecast_category", F.inline(F.array(
+        F.struct(F.col("week"), F.lit(1).alias("deals"), F.col("usd")),
+        F.struct(F.col("until").alias("week"), F.lit(-1).alias("deals"), (-F.col("usd")).alias("usd")),
+    ))).filter("week is not null").groupBy("forecast_category", "week").agg(F.sum("deals").alias("deals"), sum_money("usd").alias("usd"))
+    # A few rows for each category and week from here on.
+    every_week = steps.select("forecast_category").distinct().select(
+        "forecast_category", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("week"), F.lit(0).cast("bigint").alias("deals"), zero_money().alias("usd")
+    )
+    upto = Window.partitionBy("forecast_category").orderBy("week")
+    per_week = steps.union(every_week.select(*steps.columns)).groupBy("forecast_category", "week").agg(
+        F.sum("deals").alias("deals"), F.sum("usd").alias("usd")
+    )
+    return per_week.select(
+        F.date_add(first, F.col("week") * 7).alias("week_end"), "forecast_category",
+        F.sum("deals").over(upto).alias("deal_count"), F.sum("usd").over(upto).cast(MONEY).alias("amount_usd"),
+    ).filter("deal_count > 0")

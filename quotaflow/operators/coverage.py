@@ -43,6 +43,12 @@ def latest_plan_rows(plan: DataFrame, order_cols: list[str] | None = None) -> Da
     )
 
 
+def one_per_user(plan: DataFrame, *columns: Column | str) -> DataFrame:
+    """``user_id`` (trimmed) and the given columns, for one employee per CRM user id: the greatest employee id."""
+    users = plan.select(blank_to_null("user_id").alias("user_id"), "employee_id", F.struct(*columns).alias("_values"))
+    return users.filter("user_id is not null").groupBy("user_id").agg(F.max_by("_values", "employee_id").alias("_values")).select("user_id", "_values.*")
+
+
 def is_active(plan_termination: Column | str = "termination_date") -> Column:
     """An employee is active while the termination date is blank."""
     return is_blank(plan_termination)

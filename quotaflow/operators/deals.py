@@ -211,14 +211,19 @@ def deal_size_band(deals: DataFrame) -> DataFrame:
 CYCLE_BANDS = ((90, "1-90"), (180, "91-180"), (270, "181-270"), (365, "271-365"))
 
 
-def sales_cycle(deals: DataFrame) -> DataFrame:
-    """Days from creation to close, also for won and lost deals only, and the band."""
-    days = F.datediff(F.col("close_date"), F.to_date("created_at"))
-    outcome = stage_outcome("stage")
+def cycle_columns(prefix: str = "") -> tuple[Column, Column]:
+    """Days from a deal's creation to its close and their band; ``prefix`` stands before the deal's columns."""
+    days = F.datediff(F.col(f"{prefix}close_date"), F.to_date(f"{prefix}created_at"))
     band = F.when(days.isNull(), F.lit(None)).when(days < 0, F.lit("<0")).when(days == 0, F.lit("0"))
     for bound, label in CYCLE_BANDS:
         band = band.when(days <= bound, F.lit(label))
-    band = band.otherwise(F.lit(">365"))
+    return days, band.otherwise(F.lit(">365"))
+
+
+def sales_cycle(deals: DataFrame) -> DataFrame:
+    """Days from creation to close, also for won and lost deals only, and the band."""
+    days, band = cycle_columns()
+    outcome = stage_outcome("stage")
     return deals.select(
         "deal_id",
         days.alias("cycle_days"),
@@ -319,17 +324,18 @@ def portfolio_breakdown(
     )
 
 
-def line_to_usd(deals: DataFrame, lines: DataFrame) -> DataFrame:
+def line_to_usd(deals: DataFrame, lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Convert deal lines to USD at the header's implied rate (USD / local).
 
-    A zero header amount gives 0.00; otherwise NULLs propagate.
+    A zero header amount gives 0.00; otherwise NULLs propagate. Line columns
+    listed in ``keep`` come along.
     """
     d = deals.select(F.col("deal_id").alias("_did"), F.col("amount").alias("_amt"), F.col("amount_usd").alias("_usd"))
     j = lines.join(d, lines["deal_id"] == d["_did"], "inner")
     usd = F.when(F.col("_amt") == 0, zero_money()).otherwise(
         prorate(F.col("total_price"), F.col("_usd"), F.col("_amt"))
     )
-    return j.select("line_id", "deal_id", usd.cast(MONEY).alias("line_usd"))
+    return j.select("line_id", "deal_id", usd.cast(MONEY).alias("line_usd"), *keep)
 
 
 def overlay_credit(deals: DataFrame, splits: DataFrame, scope: DealScope = DEFAULT_SCOPE) -> DataFrame:

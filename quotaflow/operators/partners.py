@@ -8,10 +8,10 @@ results; the only join-back is on an aggregated key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotaflow.functions.numbers import mean_money, sum_money
+from quotaflow.functions.numbers import mean_money, prorate, sum_money
 from quotaflow.functions.stages import stage_outcome
 from quotaflow.functions.text import norm_email, normalize_login, not_true, text_is_true
 
@@ -99,6 +99,37 @@ def quote_counts(quotes: DataFrame) -> DataFrame:
     )
 
 
+def contact_deals(contacts: DataFrame, deals: DataFrame) -> DataFrame:
+    """Partner contacts full-joined to deals over the contacts' lists of deal ids.
+
+    One row per deal and contact that lists it; deals that nobody lists and
+    contacts without any of the deals have a row of their own. ``counts_deal``
+    is true in one row of each deal, so that its amount can be counted once.
+    """
+    pairs = contacts.select("contact_id", F.explode(F.array_distinct("deal_ids")).alias("deal_id"))
+    order = Window.partitionBy("deal_id").orderBy("contact_id")
+    listed = deals.join(pairs, "deal_id", "left").withColumn("counts_deal", F.row_number().over(order) == 1)
+    # Deals without a contact have a key each instead of a common NULL, which one task would get.
+    key = F.coalesce("contact_id", F.concat(F.lit("none "), "deal_id"))
+    people = contacts.drop("deal_ids")
+    joined = listed.withColumn("_key", key).drop("contact_id").join(people, F.col("_key") == people["contact_id"], "full")
+    return joined.drop("_key").withColumn("counts_deal", F.coalesce("counts_deal", F.lit(False)))
+
+
+def account_quotes(accounts: DataFrame) -> DataFrame:
+    """The quotes nested in accounts: quote_id, deal_id, is_primary, partner_created, net_amount, net_amount_usd."""
+    return accounts.select(F.inline("quotes"))
+
+
+def quote_lines(accounts: DataFrame) -> DataFrame:
+    """Lines of the quotes nested in accounts, in USD at their quote's rate, marked when a partner made the quote."""
+    lines = accounts.select(F.inline("quote_lines"))
+    return lines.join(account_quotes(accounts), "quote_id").select(
+        "quote_id", "deal_id", "product_id", "quantity", "partner_created",
+        prorate("net_total", "net_amount_usd", "net_amount").alias("quote_line_usd"),
+    )
+
+
 def repeat_business(deals: DataFrame) -> DataFrame:
     """Per partner and customer account: positive deals, repeat flag and second close date.
 
@@ -125,6 +156,51 @@ def repeat_business(deals: DataFrame) -> DataFrame:
     )
 
 
+def account_families(accounts: DataFrame, deals: DataFrame) -> DataFrame:
+    """Accounts and deals per ultimate parent: its key and name, counts, and won and open amounts.
+
+    An account's family key is its ``parent_key``, or the first 15 characters of
+    its own id; both compare with case. Deals are summed per account before
+    they meet the accounts, so a customer with very many deals is one row there.
+    """
+    outcome = stage_outcome("stage")
+    per_account = deals.groupBy("account_id").agg(
+        F.count("*").alias("deal_count"),
+        sum_money(F.when(outcome == "Won", F.col("amount_usd"))).alias("won_usd"),
+        sum_money(F.when(outcome == "Open", F.col("amount_usd"))).alias("open_usd"),
+    )
+    keys = accounts.select("account_id", family_key().alias("family_key"), F.lit(1).alias("account_count"))
+    joined = keys.join(per_account, "account_id", "full")
+    families = joined.groupBy(F.coalesce("family_key", short_id("account_id")).alias("family_key")).agg(
+        F.count("account_count").alias("account_count"), F.coalesce(F.sum("deal_count"), F.lit(0)).alias("deal_count"),
+        sum_money("won_usd").alias("won_usd"), sum_money("open_usd").alias("open_usd"),
+    )
+    names = family_heads(accounts).select("family_key", F.col("parent_account_name").alias("family_name"))
+    return families.join(names, "family_key", "left").select(
+        "family_key", "family_name", "account_count", "deal_count", "won_usd", "open_usd"
+    )
+
+
+SHORT_ID_LENGTH = 15
+
+
+def short_id(account_id: Column | str) -> Column:
+    """The part of a record id that is unique when compared with case."""
+    return F.substring(account_id, 1, SHORT_ID_LENGTH)
+
+
+def family_key() -> Column:
+    """The short id of an account's ultimate parent, which is itself when none is given."""
+    return F.when(F.trim("parent_key") != "", F.col("parent_key")).otherwise(short_id("account_id"))
+
+
+def family_heads(accounts: DataFrame) -> DataFrame:
+    """The account that each short id names: family_key, parent_account_id, parent_account_name."""
+    return accounts.groupBy(short_id("account_id").alias("family_key")).agg(
+        F.min("account_id").alias("parent_account_id"), F.min_by("name", "account_id").alias("parent_account_name")
+    )
+
+
 def partner_scorecard(deals: DataFrame) -> DataFrame:
     """Per partner: deal count, mean size, open / won / lost totals, win rate, days to win.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.functions.dates import as_date, months_between_boundaries
-from quotaflow.functions.text import norm_email, norm_label, prefix_before
+from quotaflow.functions.text import blank_to_null, norm_email, norm_label, not_true, prefix_before, text_is_true
 
 # Exam-code prefixes and the credential each one certifies.
 CREDENTIALS = {"ACE-": "Associate", "ARP-": "Professional", "EXP-": "Expert", "CLD-": "Cloud"}
@@ -220,7 +220,7 @@ def training_required(status: DataFrame) -> DataFrame:
 
 
 # Attendance statuses that do not count as attending a campaign or event.
-NOT_ATTENDED = ("cancelled", "no show")
+NOT_ATTENDED = ("cancelled", "no show", "didn't attend")
 
 
 def training_log(
@@ -266,6 +266,29 @@ def training_log(
     return log.filter(F.col("person").isNotNull()).distinct()
 
 
+def contact_trainings(contacts: DataFrame) -> DataFrame:
+    """Trainings of partner contacts in the columns of ``training_log``, from their nested lists.
+
+    Campaigns count when they are trainings and the contact neither cancelled
+    nor stayed away; without a status nobody knows. Paths and courses
+    count when completed. All lists become one, so contacts are read once.
+    """
+    def entry(kind, activity, day, outcome, source):
+        return F.struct(
+            kind.alias("activity_type"), activity.alias("activity"), F.to_date(day).alias("activity_date"),
+            F.lit(outcome).alias("outcome"), F.lit(source).alias("source"),
+        )
+
+    attended = F.filter("campaigns", lambda c: blank_to_null(c["training_track"]).isNotNull() & ~norm_label(c["status"]).isin(*NOT_ATTENDED))
+    completed = F.filter("learning", lambda x: text_is_true(x["completed"]))
+    kind = lambda x: F.when(x["kind"] == "Path", "Learning Path").otherwise(x["kind"])
+    entries = F.concat(
+        F.coalesce(F.transform(attended, lambda c: entry(F.lit("Campaign"), c["training_track"], c["responded_at"], "Attended", "attendance")), F.array()),
+        F.coalesce(F.transform(completed, lambda x: entry(kind(x), x["title"], x["finished_on"], "Completed", "learning")), F.array()),
+    )
+    return contacts.select(norm_email("email").alias("person"), F.inline(entries)).filter("person is not null").distinct()
+
+
 def program_progress(enrolments: DataFrame) -> DataFrame:
     """Per enrolment, the person's programme totals: assigned, completed, mean
     percent complete and an 'n of m' label.
@@ -285,28 +308,42 @@ def program_progress(enrolments: DataFrame) -> DataFrame:
     return enrolments.join(per, "employee_id", "left")
 
 
-def partner_enablement(exams: DataFrame, roster: DataFrame, credentials: dict[str, str] = CREDENTIALS) -> DataFrame:
-    """Certification profile of partner engineers (exam takers not on the roster).
+def text_flag(value: Column | str) -> Column:
+    """Yes, no and unknown in a text column as 1, 0 and -1."""
+    return F.when(blank_to_null(value).isNull(), -1).otherwise(text_is_true(value).cast("int"))
+
 
-    Per person: their e-mail domain, attempts, distinct passed codes, latest
-    exam date and one flag per credential: 1 passed, 0 attempted without a
-    pass, -1 never attempted.
+def partner_enablement(
+    contacts: DataFrame, accounts: DataFrame, exams: DataFrame, credentials: dict[str, str] = CREDENTIALS
+) -> DataFrame:
+    """Live partner contacts with their employer, skills, trainings and certificates.
+
+    Skill flags are 1 (yes), 0 (no) and -1 (not known). Credentials count exams
+    taken under the contact's e-mail: 1 passed, 0 tried, -1 never tried.
     """
-    e = exam_rows(exams).filter(F.col("person").isNotNull()).withColumn(
-        "credential", credential_of(F.col("exam_code"), credentials)
+    people = contacts.filter(not_true("deleted")).select(
+        "contact_id", F.initcap(F.concat_ws(" ", F.trim("first_name"), F.trim("last_name"))).alias("name"),
+        norm_email("email").alias("person"), "role_type", F.col("account_id").alias("partner_id"),
+        text_flag("can_size").alias("can_size"), text_flag("can_demo").alias("can_demo"),
     )
-    staff = roster_emails(roster).select(F.col("person").alias("_staff")).distinct()
-    partners = e.join(staff, e["person"] == staff["_staff"], "left_anti")
-    is_pass = F.coalesce(F.col("is_pass"), F.lit(False))
-    flags = []
-    for name in credentials.values():
-        tried = F.max((F.col("credential") == name).cast("int"))
-        passed = F.max(((F.col("credential") == name) & is_pass).cast("int"))
-        flags.append(F.when(passed == 1, F.lit(1)).when(tried == 1, F.lit(0)).otherwise(F.lit(-1)).alias(f"{name.lower()}_skill"))
-    return partners.groupBy("person").agg(
-        F.substring_index(F.first("person"), "@", -1).alias("partner_domain"),
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_distinct(F.when(is_pass, F.col("exam_code"))).alias("passed_codes"),
-        F.max("exam_date").alias("latest_exam_date"),
-        *flags,
+    employers = accounts.select(F.col("account_id").alias("partner_id"), F.col("name").alias("partner_name"), "partner_tier")
+    trainings = contact_trainings(contacts).groupBy("person").agg(
+        F.count("*").alias("trainings"), F.count(F.when(F.col("activity_type") == "Course", 1)).alias("courses"),
+        F.max("activity_date").alias("latest_training_date"),
+    )
+    attempts = exam_rows(exams).filter("person is not null").withColumn("credential", credential_of(F.col("exam_code"), credentials))
+    passed = F.coalesce(F.col("is_pass"), F.lit(False))
+    best = {
+        f"{name.lower()}_credential": F.max(F.when(F.col("credential") == name, passed.cast("int"))) for name in credentials.values()
+    }
+    certificates = attempts.groupBy("person").agg(
+        F.count("*").alias("attempts"), F.count_distinct(F.when(passed, F.col("exam_code"))).alias("passed_codes"),
+        *[flag.alias(name) for name, flag in best.items()],
+    )
+    joined = people.join(employers, "partner_id", "left").join(trainings, "person", "left").join(certificates, "person", "left")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return joined.select(
+        "contact_id", "name", F.col("person").alias("email"), "role_type", "partner_id", "partner_name", "partner_tier",
+        "can_size", "can_demo", count("trainings"), count("courses"), "latest_training_date", count("attempts"), count("passed_codes"),
+        *[F.coalesce(name, F.lit(-1)).alias(name) for name in best],
     )

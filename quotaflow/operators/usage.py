@@ -20,18 +20,20 @@ USAGE_COLUMNS = ("event_id", "tool", "login", "company_type", "action", "created
 
 
 def parse_usage(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``_created``/``_deleted`` parsed; re-delivered copies are still there."""
-    return raw.select(
-        *USAGE_COLUMNS,
-        parse_mixed_timestamp("created_at").alias("_created"),
-        parse_mixed_timestamp("deleted_at").alias("_deleted"),
-    )
+    """Rows with ``_created``/``_deleted`` parsed.
+
+    The times pass through ``inline``, so that a later filter reads them
+    instead of parsing anew.
+    """
+    times = F.struct(parse_mixed_timestamp("created_at").alias("_created"), parse_mixed_timestamp("deleted_at").alias("_deleted"))
+    return raw.select(*USAGE_COLUMNS, F.inline(F.array(times)))
 
 
 def one_per_event(rows: DataFrame) -> DataFrame:
     """Drop re-delivered copies, which are equal in all columns.
 
-    Filter first: the rows are shuffled by event id, which spreads evenly.
+    The rows are shuffled by event id, which spreads evenly. Filter by time
+    first where a query needs few of them; parse times afterwards where it needs all.
     """
     return rows.dropDuplicates(["event_id"])
 
@@ -48,9 +50,48 @@ def clean_events(parsed: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_events(parsed: DataFrame) -> DataFrame:
-    """Raw rows whose creation time does not parse, kept for review."""
-    return parsed.filter(F.col("_created").isNull()).select(*USAGE_COLUMNS)
+def sorted_log(parsed: DataFrame, clean: str, quarantine: str) -> DataFrame:
+    """All rows of the log, each with the ``table`` it belongs to.
+
+    Clean events have the columns of ``clean_events``; a row whose creation
+    time does not parse keeps its id and has its raw text in ``raw``.
+    """
+    good = F.col("_created").isNotNull()
+    event = {
+        "tool": F.col("tool"), "login": normalize_login("login"), "company_type": first_letter_upper("company_type"),
+        "action": F.col("action"), "created_at": F.col("_created"), "deleted_at": F.col("_deleted"),
+    }
+    return parsed.select(
+        F.when(good, clean).otherwise(quarantine).alias("table"), "event_id",
+        *[F.when(good, value).alias(name) for name, value in event.items()],
+        F.when(~good, F.struct(*USAGE_COLUMNS[1:])).alias("raw"),
+    )
+
+
+# Events further apart than this belong to different sessions.
+SESSION_GAP = "30 minutes"
+
+
+def usage_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Per login, its working sessions: events that follow each other within ``gap``.
+
+    Events are first joined to stretches within one day and then these to
+    sessions, so that no ordered window spans all events of a busy login.
+    """
+    def numbered(rows: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(start)
+        apart = F.col(start) > F.lag(end).over(order) + F.expr(f"interval {gap}")
+        return rows.withColumn("_apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("_n", F.sum("_apart").over(order))
+
+    named = events.filter(F.col("login") != "").select("login", "tool", "created_at", F.to_date("created_at").alias("_day"))
+    stretches = numbered(named, ["login", "_day"], "created_at", "created_at").groupBy("login", "_day", "_n").agg(
+        F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"),
+        F.count("*").alias("events"), F.collect_set("tool").alias("tools"),
+    )
+    return numbered(stretches.drop("_n"), ["login"], "started_at", "ended_at").groupBy("login", "_n").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("events").alias("events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("tools")))).cast("bigint").alias("tools"),
+    ).drop("_n")
 
 
 def first_use(events: DataFrame, calendar: DataFrame) -> DataFrame:

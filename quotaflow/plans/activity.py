@@ -15,7 +15,7 @@ from quotaflow.plans.common import STANDARD_AS_OF, tables
 
 def usage_events(t) -> DataFrame:
     """Clean usage events: one per event id, parseable times, normalised login."""
-    return usage.one_per_event(usage.clean_events(usage.parse_usage(t.tool_usage)))
+    return usage.clean_events(usage.parse_usage(usage.one_per_event(t.tool_usage)))
 
 
 def first_use(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,11 @@ def usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.usage_summary(usage_events(tables(spark, data_dir)))
 
 
+def usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each login's working sessions with their length, events and tools, to see how long and how broadly tools are used."""
+    return usage.usage_sessions(usage_events(tables(spark, data_dir)))
+
+
 def trailing_activity(spark: SparkSession, data_dir: str, as_of: _dt.date = STANDARD_AS_OF) -> DataFrame:
     """Per roster employee, tool events and exam attempts in the 90 days to as_of."""
     t = tables(spark, data_dir)
@@ -139,11 +144,12 @@ def program_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One training log from the available learning sources (exam attempts)."""
-    return training.training_log(tables(spark, data_dir).exams)
+    """One training log of staff and partners: exams, training campaigns, learning paths and courses."""
+    t = tables(spark, data_dir)
+    return training.training_log(t.exams).unionByName(training.contact_trainings(t.contacts))
 
 
 def partner_enablement_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partner engineers with credential skill flags, attempts and passed codes."""
+    """Partner contacts with skill flags, courses and certificates, to see whom partners can send to customers."""
     t = tables(spark, data_dir)
-    return training.partner_enablement(t.exams, t.org_roster)
+    return training.partner_enablement(t.contacts, t.accounts, t.exams)

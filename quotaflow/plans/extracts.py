@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions.numbers import MONEY, share_of, sum_money, zero_money
 from quotaflow.functions.stages import stage_outcome
-from quotaflow.functions.text import blank_to_null, norm_email, norm_label
-from quotaflow.operators import access, coverage as cov, deals as dl, fiscal, org, partners, quota, territory as terr
+from quotaflow.functions.text import blank_to_null, norm_email, norm_label, not_true, text_is_true
+from quotaflow.operators import access, coverage as cov, deals as dl, fiscal, org, partners, quota, territory as terr, usage
 from quotaflow.operators.territory import DISTRICT_ID_LENGTH, LEAF_LEVEL
-from quotaflow.plans.activity import enrolments, usage_events
+from quotaflow.plans.activity import enrolments
 from quotaflow.plans.common import STANDARD_AS_OF, STANDARD_QUOTA_YEAR, tables
 from quotaflow.plans.reports import SE_GROUP, se_quarter_quota
 
@@ -84,9 +84,8 @@ def geo_deal_extract(spark: SparkSession, data_dir: str, as_of: _dt.date = STAND
     """
     t = tables(spark, data_dir)
     facts = dl.split_facts(t.deals, t.splits, deal_cols=("stage", "close_date", "competitor"))
-    profile = t.ordered("employee_plan").transform(cov.latest_plan_rows).select(
-        blank_to_null("user_id").alias("_uid"), cov.first_listed().alias("profile_territory_id")
-    ).filter(F.col("_uid").isNotNull()).dropDuplicates(["_uid"])
+    latest = cov.latest_plan_rows(t.ordered("employee_plan"))
+    profile = cov.one_per_user(latest, cov.first_listed().alias("profile_territory_id")).withColumnRenamed("user_id", "_uid")
     j = facts.join(profile, facts["owner_id"] == profile["_uid"], "left").drop("_uid")
     states = fiscal.period_state(j, "deal_close_date", t.fiscal_calendar, as_of)
     states = fiscal.with_fiscal(states, "deal_close_date", t.fiscal_calendar, prefix="g_")
@@ -173,9 +172,7 @@ def open_deals_attainment_extract(
         sum_money(F.when((outcome == "Won") & this_q & upto, amt)).alias("booked_qtd_usd"),
         sum_money(F.when((outcome == "Won") & this_year & upto, amt)).alias("booked_ytd_usd"),
     )
-    plan = _plan(t).select(
-        blank_to_null("user_id").alias("_uid"), "employee_id", "name", "m1_q1", "m1_q2", "m1_q3", "m1_q4"
-    ).filter(F.col("_uid").isNotNull()).dropDuplicates(["_uid"])
+    plan = cov.one_per_user(_plan(t), "employee_id", "name", "m1_q1", "m1_q2", "m1_q3", "m1_q4").withColumnRenamed("user_id", "_uid")
     j = g.join(plan, g["owner_id"] == plan["_uid"], "left")
     qcol = F.when(now["quarter"] == 1, F.col("m1_q1")).when(now["quarter"] == 2, F.col("m1_q2")).when(
         now["quarter"] == 3, F.col("m1_q3")).when(now["quarter"] == 4, F.col("m1_q4"))
@@ -191,61 +188,81 @@ def open_deals_attainment_extract(
 
 
 def territory_analysis_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Splits with sales-cycle time, product family shares and the key of the account's ultimate parent.
+    """Splits with sales-cycle time, product family shares and the account's ultimate parent.
 
     Each split takes its percent of every family amount of its deal's
-    portfolio breakdown.
+    portfolio breakdown. Parents are found by the short id, compared with case.
     """
     t = tables(spark, data_dir)
-    facts = dl.split_facts(t.deals, t.splits, deal_cols=("account_id",))
-    port = dl.portfolio_breakdown(t.deals, t.deal_lines, t.products).select(
-        F.col("deal_id").alias("_pid"), "family", "family_usd"
+    facts = dl.split_facts(t.deals, t.splits, deal_cols=("account_id", "created_at", "close_date"))
+    port = dl.portfolio_breakdown(t.deals, t.deal_lines, t.products)
+    days, band = dl.cycle_columns("deal_")
+    parents = t.accounts.select(F.col("account_id").alias("deal_account_id"), partners.family_key().alias("family_key")).join(
+        partners.family_heads(t.accounts), "family_key", "left"
     )
-    cycle = dl.sales_cycle(t.deals).select(F.col("deal_id").alias("_cid"), "cycle_days", "cycle_band")
-    j = facts.join(port, facts["deal_id"] == port["_pid"], "left").join(
-        cycle, facts["deal_id"] == cycle["_cid"], "left"
-    )
-    parents = t.accounts.select(F.col("account_id").alias("deal_account_id"), F.col("parent_key").alias("parent_account_key"))
-    return j.join(parents, "deal_account_id", "left").select(
+    return facts.join(port, "deal_id", "left").join(parents, "deal_account_id", "left").select(
         "split_id", "deal_id", "owner_id", "territory_id", "family",
-        share_of("family_usd", "percent").alias("family_split_usd"),
-        "cycle_days", "cycle_band", "parent_account_key",
+        share_of("family_usd", "percent").alias("family_split_usd"), days.alias("cycle_days"), band.alias("cycle_band"),
+        F.col("family_key").alias("parent_account_key"), "parent_account_id", "parent_account_name",
+    )
+
+
+def _channel_facts(t) -> DataFrame:
+    """Partner deals with the number of their evaluations, quotes and partner-made quotes.
+
+    Deals, evaluations and quotes differ in grain, so they are stacked by deal
+    id and meet in one aggregation instead of multiplying each other in joins.
+    """
+    deal = F.struct("partner_id", "account_id", "territory_id", "close_date", "stage", "amount_usd")
+    none = F.lit(0)
+    facts = t.deals.filter("partner_id is not null").select(
+        "deal_id", deal.alias("deal"), none.alias("evaluations"), none.alias("quotes"), none.alias("partner_quotes")
     )
+    loans = t.accounts.select(F.inline("evaluations")).select("deal_id", F.lit(1).alias("evaluations"))
+    quotes = partners.account_quotes(t.accounts).select(
+        "deal_id", F.lit(1).alias("quotes"), F.coalesce(F.col("partner_created").cast("int"), none).alias("partner_quotes")
+    )
+    stacked = facts.unionByName(loans, allowMissingColumns=True).unionByName(quotes, allowMissingColumns=True)
+    counts = [F.sum(name).alias(name) for name in ("evaluations", "quotes", "partner_quotes")]
+    return stacked.groupBy("deal_id").agg(F.max("deal").alias("deal"), *counts).filter("deal is not null").select("deal.*", *CHANNEL_COUNTS)
+
+
+CHANNEL_COUNTS = ("evaluations", "quotes", "partner_quotes")
 
 
 def channel_executive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """District by fiscal quarter with partner deal counts, amounts and repeat-business flags.
+    """District by fiscal quarter with partner deals, their evaluations and quotes, and repeat business.
 
     The spine is every district quarter with an M1 quota row, kept even when
     no partner deal closed there.
     """
     t = tables(spark, data_dir)
+    quarter = ["district_id", "fiscal_year", "fiscal_quarter"]
     spine = quota.quarter_rows(t.territory_export).filter(F.col("level_name") == "District").select(
         F.col("territory_id").alias("district_id"), "fiscal_year", "fiscal_quarter", F.col("quota").alias("district_quota")
     )
-    repeat = partners.repeat_business(t.deals).select(
-        F.col("partner_id").alias("_rp"), F.col("account_id").alias("_ra"), "is_repeat"
-    )
-    d = t.deals.filter(F.col("partner_id").isNotNull())
-    d = d.join(repeat, (d["partner_id"] == repeat["_rp"]) & (d["account_id"] == repeat["_ra"]), "left")
-    d = fiscal.with_fiscal(d, "close_date", t.fiscal_calendar, prefix="c_")
+    repeat = partners.repeat_business(t.deals).select("partner_id", "account_id", "is_repeat")
+    d = fiscal.with_fiscal(_channel_facts(t).join(repeat, ["partner_id", "account_id"], "left"), "close_date", t.fiscal_calendar, prefix="c_")
     outcome = stage_outcome("stage")
+    counts = {
+        "partner_deals": F.count(F.lit(1)),
+        "partners": F.count_distinct("partner_id"),
+        "partner_won_deals": F.count(F.when(outcome == "Won", F.lit(1))),
+        "repeat_deals": F.count(F.when(F.col("is_repeat"), F.lit(1))),
+        **{name: F.sum(name) for name in CHANNEL_COUNTS},
+    }
+    amounts = {
+        "partner_won_usd": sum_money(F.when(outcome == "Won", F.col("amount_usd"))),
+        "partner_open_usd": sum_money(F.when(outcome == "Open", F.col("amount_usd"))),
+    }
     per = d.filter(F.col("c_year").isNotNull()).groupBy(
         F.substring("territory_id", 1, DISTRICT_ID_LENGTH).alias("district_id"),
         F.col("c_year").alias("fiscal_year"), F.col("c_quarter").alias("fiscal_quarter"),
-    ).agg(
-        F.count(F.lit(1)).alias("partner_deals"),
-        F.count_distinct("partner_id").alias("partners"),
-        F.count(F.when(outcome == "Won", F.lit(1))).alias("partner_won_deals"),
-        sum_money(F.when(outcome == "Won", F.col("amount_usd"))).alias("partner_won_usd"),
-        sum_money(F.when(outcome == "Open", F.col("amount_usd"))).alias("partner_open_usd"),
-        F.count(F.when(F.col("is_repeat"), F.lit(1))).alias("repeat_deals"),
-    )
-    j = spine.join(per, ["district_id", "fiscal_year", "fiscal_quarter"], "left")
-    return j.select(
-        "district_id", "fiscal_year", "fiscal_quarter", "district_quota",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("partner_deals", "partners", "partner_won_deals", "repeat_deals")],
-        *[F.coalesce(F.col(c), zero_money()).alias(c) for c in ("partner_won_usd", "partner_open_usd")],
+    ).agg(*[value.alias(name) for name, value in (counts | amounts).items()])
+    return spine.join(per, quarter, "left").select(
+        *quarter, "district_quota",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        *[F.coalesce(F.col(c), zero_money()).alias(c) for c in amounts],
     )
 
 
@@ -257,7 +274,8 @@ def team_activity_report(spark: SparkSession, data_dir: str, as_of: _dt.date = S
     """
     t = tables(spark, data_dir)
     d = fiscal.as_of_date(as_of)
-    ev = usage_events(t).filter(F.to_date("created_at").between(F.date_sub(d, days), d) & F.col("login").isNotNull())
+    recent = F.to_date("created_at").between(F.date_sub(d, days), d) & F.col("login").isNotNull()
+    ev = usage.one_per_event(usage.clean_events(usage.parse_usage(t.tool_usage)).filter(recent))
     per = ev.groupBy("login").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("tool").alias("tools_used"),
@@ -281,49 +299,57 @@ def team_activity_report(spark: SparkSession, data_dir: str, as_of: _dt.date = S
 
 
 def account_planning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leaf territories of the latest year with their accounts, empty territories kept.
+    """Leaf territories of the latest year with their accounts and master account plans.
 
-    Accounts are those with deals booked in the territory, ordered by first
-    deal; ``running_accounts`` counts accounts up to each first-deal date
-    (ties share a value).
+    Territories without accounts and accounts without plans are kept.
+    ``running_plans`` counts an account's master plans up to each one's
+    creation; plans created at the same time share a value.
     """
     t = tables(spark, data_dir)
     nodes = terr.territory_flatten(t.territory_export).filter(F.col("level") == LEAF_LEVEL)
     latest = nodes.groupBy("territory_id").agg(F.max_by("territory_name", "fiscal_year").alias("territory_name"))
-    accounts = t.deals.filter(F.col("territory_id").isNotNull()).groupBy("territory_id", "account_id").agg(
-        F.min(F.to_date("created_at")).alias("first_deal_date"), F.count(F.lit(1)).alias("deals")
+    live = t.accounts.filter(not_true("deleted"))
+    master = F.filter("plans", lambda plan: text_is_true(plan["is_master"]))
+    plans = live.select("account_id", F.inline(master)).select(
+        "account_id", "plan_id", "booking_goal", F.col("created_at").alias("planned_at"),
+        F.count("*").over(Window.partitionBy("account_id").orderBy("created_at")).alias("running_plans"),
     )
-    # Running count with the RANGE frame (ties share a value): a cumulative
-    # sum over per-day account totals, so the ordered window spans one
-    # territory's distinct days, not all of its accounts.
-    per_day = accounts.groupBy("territory_id", "first_deal_date").agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.partitionBy("territory_id").orderBy("first_deal_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_day.select("territory_id", "first_deal_date", F.sum("_n").over(upto).alias("_running"))
-    j = latest.join(accounts, "territory_id", "left").join(running, ["territory_id", "first_deal_date"], "left")
-    return j.select(
-        "territory_id", "territory_name", "account_id", "first_deal_date",
-        F.coalesce("deals", F.lit(0)).cast("bigint").alias("deals"),
-        F.when(F.col("account_id").isNotNull(), F.col("_running")).cast("bigint").alias("running_accounts"),
+    accounts = live.select("territory_id", "account_id", F.col("name").alias("account_name"), "account_type").join(plans, "account_id", "left")
+    return latest.join(accounts, "territory_id", "left").select(
+        "territory_id", "territory_name", "account_id", "account_name", "account_type",
+        "plan_id", "booking_goal", "planned_at", F.coalesce("running_plans", F.lit(0)).cast("bigint").alias("running_plans"),
     )
 
 
 def partner_deals_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partner deals with their lines in USD and product family; deals without lines kept.
+    """Partner contacts and deals, with the deals' product lines and quote lines, to see who sells what with whom.
 
-    One row per line of a deal that has a partner or distributor, or one row
-    with NULL line fields for such a deal without lines.
+    Deals are those with a partner or distributor. ``row_type`` tells what a row
+    is: 'Deal' (a deal and a contact who works on it, either of which may be
+    missing), 'Line' or 'Quote line'. Every amount stands in one row only, so
+    columns can be summed: the deal's in the row of its first contact. The
+    partner is the deal's, else the contact's employer.
     """
     t = tables(spark, data_dir)
-    d = t.deals.filter(F.col("partner_id").isNotNull() | F.col("distributor_id").isNotNull()).select(
-        "deal_id", "partner_id", "distributor_id", "account_id", "stage", "close_date", "amount_usd"
+    d = t.deals.filter(F.col("partner_id").isNotNull() | F.col("distributor_id").isNotNull())
+    header = d.select(
+        "deal_id", F.col("partner_id").alias("deal_partner_id"), "distributor_id", F.col("account_id").alias("customer_id"),
+        "stage", stage_outcome("stage").alias("outcome"), "close_date", "amount_usd",
     )
-    lines = dl.line_to_usd(t.deals, t.deal_lines)
-    prod = t.products.select(F.col("product_id").alias("_pid"), "family")
-    raw = t.deal_lines.select(F.col("line_id").alias("_lid"), "product_id")
-    l = lines.join(raw, lines["line_id"] == raw["_lid"]).join(prod, F.col("product_id") == F.col("_pid"), "left")
-    l = l.select(F.col("deal_id").alias("_ldid"), "line_id", "product_id", "family", "line_usd")
-    j = d.join(l, d["deal_id"] == l["_ldid"], "left")
-    return j.select(
-        "deal_id", "partner_id", "distributor_id", "account_id", "stage", stage_outcome("stage").alias("outcome"),
-        "close_date", "amount_usd", "line_id", "product_id", "family", "line_usd",
+    contacts = t.contacts.filter(not_true("deleted")).select(
+        "contact_id", F.initcap(F.concat_ws(" ", F.trim("first_name"), F.trim("last_name"))).alias("contact_name"),
+        norm_email("email").alias("contact_email"), "role_type", F.col("account_id").alias("employer_id"), "deal_ids",
+    )
+    people = partners.contact_deals(contacts, header).withColumn("amount_usd", F.when(F.col("counts_deal"), F.col("amount_usd")))
+    header = header.drop("amount_usd")
+    products = t.products.select("product_id", "family")
+    lines = dl.line_to_usd(d, t.deal_lines, keep=("product_id",)).join(header, "deal_id")
+    quoted = partners.quote_lines(t.accounts).join(header, "deal_id")
+    items = lines.withColumn("row_type", F.lit("Line")).unionByName(quoted.withColumn("row_type", F.lit("Quote line")), allowMissingColumns=True)
+    rows = people.withColumn("row_type", F.lit("Deal")).unionByName(items.join(products, "product_id", "left"), allowMissingColumns=True)
+    employers = t.accounts.select(F.col("account_id").alias("partner_id"), F.col("name").alias("partner_name"), "partner_tier")
+    return rows.withColumn("partner_id", partners.partner_attribution("deal_partner_id", "employer_id")).join(employers, "partner_id", "left").select(
+        "row_type", "deal_id", "partner_id", "partner_name", "partner_tier", "distributor_id", F.col("customer_id").alias("account_id"),
+        "stage", "outcome", "close_date", "amount_usd", "contact_id", "contact_name", "contact_email", "role_type",
+        "line_id", "product_id", "family", "line_usd", "quote_id", "quantity", "partner_created", "quote_line_usd",
     )

@@ -17,7 +17,8 @@ from quotaflow.functions.text import blank_to_null
 from quotaflow.operators import access, coverage as cov, deals as dl, fiscal, org, quota, territory as terr, usage
 from quotaflow.plans.common import STANDARD_AS_OF, tables
 from quotaflow.session import store_dir
-from quotaflow.sources.sinks import overwrite_table, table_location
+from quotaflow.sources import files
+from quotaflow.sources.sinks import csv_export, overwrite_bucketed, overwrite_table, overwrite_tables, table_location
 
 
 def _store(spark: SparkSession, store: str | None, data_dir: str) -> str:
@@ -147,20 +148,67 @@ def deal_extract(spark: SparkSession, data_dir: str, store: str | None = None) -
 
 
 def usage_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Load the raw usage log into a clean event table and a quarantine table.
+    """Load the raw usage log into a clean event table and a quarantine table, reading it once.
 
     Re-delivered copies are dropped by event id, times in four formats are
-    parsed, and rows whose creation time does not parse go to
-    ``usage_quarantine`` unchanged. The clean table ``usage_events`` is
+    parsed, and rows whose creation time does not parse go to the table
+    ``quarantine`` of ``usage_log`` with their raw text. Its table ``events`` is
     partitioned by event month, so time-bounded reads prune files.
     """
+    log = usage.parse_usage(usage.one_per_event(tables(spark, data_dir).tool_usage))
+    rows = usage.sorted_log(log, "events", "quarantine").withColumn("event_month", F.trunc(F.to_date("created_at"), "month"))
+    path = table_location(_store(spark, store, data_dir), "usage_log")
+    events, _ = overwrite_tables(rows, path, ["events", "quarantine"], partition_by=["event_month"])
+    return events.select(*usage.USAGE_COLUMNS)
+
+
+# Columns of the territory export with the types they are loaded as.
+TERRITORY_SPEC = (
+    (True, "ordinal", "ordinal", "bigint"),
+    *((True, name, name, "string") for name in ("territory_id", "time_label", "level", "description", "segment", "role_type")),
+    *((True, name, name, "decimal(20,2)") for name in ("m1_quota", "overlay_quota", "partner_quota")),
+)
+
+
+def export_reload(
+    spark: SparkSession, data_dir: str, report_date: _dt.date = STANDARD_AS_OF, store: str | None = None
+) -> DataFrame:
+    """Write the territory export as delimited files and load them back as typed rows of their report date.
+
+    Rows with a quota that isn't a plain amount, and lines that can't be read,
+    go to the table ``rejected`` of ``territory_load`` with the raw text of every column.
+    """
+    out = _store(spark, store, data_dir)
+    export = tables(spark, data_dir).territory_export
+    files_path = csv_export(export, table_location(out, f"territory_export_{report_date}"))
+    raw = files.read_delimited(spark, files_path, export.columns, sep="|", malformed="malformed", line_breaks=True)
+    raw = files.stamp_report_date(raw, r"territory_export_([0-9-]+)/", "yyyy-MM-dd", whole_path=True)
+    spec = (*TERRITORY_SPEC, (True, "report_date", "report_date", "date"))
+    rows = files.sort_by_spec(raw, spec, malformed="malformed")
+    rows = rows.withColumn("table", F.when(F.col("misfit").isNull(), "loaded").otherwise("rejected"))
+    loaded, _ = overwrite_tables(rows, table_location(out, "territory_load"), ["loaded", "rejected"])
+    return loaded.drop("misfit")
+
+
+# Buckets of the stored deal tables; a bucket is one file, and one task of a join.
+DEAL_BUCKETS = 16
+
+
+def deal_store_refresh(
+    spark: SparkSession, data_dir: str, store: str | None = None, buckets: int = DEAL_BUCKETS
+) -> DataFrame:
+    """Store deals and their splits as catalogue tables in buckets of the deal id, and return the split shares.
+
+    Reports join both tables many times a day; in buckets they join without a
+    shuffle. Set ``buckets`` so that one holds some hundred megabytes.
+    """
     t = tables(spark, data_dir)
     out = _store(spark, store, data_dir)
-    parsed = usage.parse_usage(t.tool_usage)
-    overwrite_table(usage.one_per_event(usage.quarantined_events(parsed)), table_location(out, "usage_quarantine"))
-    clean = usage.one_per_event(usage.clean_events(parsed)).withColumn("event_month", F.trunc(F.to_date("created_at"), "month"))
-    path = overwrite_table(clean, table_location(out, "usage_events"), partition_by=["event_month"])
-    return spark.read.parquet(path).select(*usage.USAGE_COLUMNS)
+    deals, splits = (
+        overwrite_bucketed(getattr(t, name), table_location(out, f"{name}_by_deal"), f"{name}_by_deal", ["deal_id"], buckets)
+        for name in ("deals", "splits")
+    )
+    return dl.deal_splits(deals, splits)
 
 
 def territory_quota_report(

@@ -129,9 +129,7 @@ def split_access_districts(t) -> DataFrame:
     territory the home district of the active employee who owns the split.
     """
     facts = split_facts(t.deals, t.splits)
-    homes = cov.with_home_district(_active_plan(t)).select(
-        F.trim("user_id").alias("_uid"), "home_district_id"
-    ).filter(F.col("_uid").isNotNull() & (F.col("_uid") != "")).dropDuplicates(["_uid"])
+    homes = cov.one_per_user(cov.with_home_district(_active_plan(t)), "home_district_id").withColumnRenamed("user_id", "_uid")
     j = facts.join(homes, facts["owner_id"] == homes["_uid"], "left")
     district = F.when(
         F.col("territory_id").isNotNull(), F.substring("territory_id", 1, DISTRICT_ID_LENGTH)

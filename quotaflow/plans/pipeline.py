@@ -140,3 +140,15 @@ def stage_movement(spark: SparkSession, data_dir: str, as_of: _dt.date = STANDAR
     t = tables(spark, data_dir)
     snap = changes.snapshot_as_of(t.deal_history, as_of)
     return changes.stage_movement(t.deals, snap, as_of)
+
+
+def open_deals_trend(spark: SparkSession, data_dir: str, as_of: _dt.date = STANDARD_AS_OF) -> DataFrame:
+    """Open deals per forecast category at the end of each of the last 52 weeks, to see how the forecast built up."""
+    t = tables(spark, data_dir)
+    return changes.open_deals_trend(t.deal_history, t.deals, as_of)
+
+
+def account_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals rolled up to ultimate parent accounts, to see which customer groups buy most."""
+    t = tables(spark, data_dir)
+    return partners.account_families(t.accounts, t.deals)

@@ -33,16 +33,14 @@ def se_quarter_quota(plan_active: DataFrame, plan_year: int) -> DataFrame:
     Plans carry one fiscal year's quota, so quarters are stamped with
     ``plan_year``.
     """
-    se = plan_active.filter(norm_label("sales_group") == SE_GROUP).select(
-        "employee_id", blank_to_null("user_id").alias("se_user_id"), "m1_q1", "m1_q2", "m1_q3", "m1_q4"
-    ).filter(F.col("se_user_id").isNotNull())
+    se = cov.one_per_user(
+        plan_active.filter(norm_label("sales_group") == SE_GROUP), "employee_id", "m1_q1", "m1_q2", "m1_q3", "m1_q4"
+    ).withColumnRenamed("user_id", "se_user_id")
     q = F.array(*[
         F.struct(F.lit(i).alias("fiscal_quarter"), F.col(f"m1_q{i}").cast(MONEY).alias("se_quarter_quota"))
         for i in (1, 2, 3, 4)
     ])
-    return se.select(
-        "employee_id", "se_user_id", F.lit(plan_year).alias("fiscal_year"), F.inline(q)
-    ).dropDuplicates(["se_user_id", "fiscal_year", "fiscal_quarter"])
+    return se.select("employee_id", "se_user_id", F.lit(plan_year).alias("fiscal_year"), F.inline(q))
 
 
 def with_home_quota(se_quota: DataFrame, plan: DataFrame, territory_quota: DataFrame) -> DataFrame:

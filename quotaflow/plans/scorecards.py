@@ -75,9 +75,7 @@ def comp_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _by_user(plan: DataFrame) -> DataFrame:
     """One plan row per CRM user id: the greatest employee id."""
-    users = plan.withColumn("user_id", blank_to_null("user_id")).where("user_id is not null")
-    quarters = F.array("m1_q1", "m1_q2", "m1_q3", "m1_q4").alias("quotas")
-    return users.groupBy("user_id").agg(F.max_by(F.struct("employee_id", quarters), "employee_id").alias("e")).select("user_id", "e.*")
+    return cov.one_per_user(plan, "employee_id", F.array("m1_q1", "m1_q2", "m1_q3", "m1_q4").alias("quotas"))
 
 
 def forecast_vs_quota(spark: SparkSession, data_dir: str, plan_year: int = STANDARD_QUOTA_YEAR) -> DataFrame:

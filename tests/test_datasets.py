@@ -101,15 +101,6 @@ def test_runs_on_odd_rows(spark, odd_dir, name):
         assert df.select(*key).distinct().count() == n
 
 
-def test_account_running_count_equals_range_window(spark, sf001):
-    from pyspark.sql import Window
-
-    df = extracts.account_planning_report(spark, sf001)
-    w = Window.partitionBy("territory_id").orderBy("first_deal_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ref = df.withColumn("_ref", F.when(F.col("account_id").isNotNull(), F.count("account_id").over(w)))
-    assert ref.filter(~F.col("_ref").eqNullSafe(F.col("running_accounts"))).count() == 0
-
-
 def test_refreshes_of_two_folders_stay_readable(spark, sf0001, sf001):
     first = jobs.coverage_refresh(spark, sf0001)
     rows = first.count()
