@@ -26,6 +26,10 @@ MASKS = ("1111", "11011", "1100101", "10010101")
 STRETCH = 15
 LEAST_HITS = 8
 
+#: Of shorter items with a fifth of the words replaced, so many seeds are intact by number of words. Of five words none is
+#: sure to be, but all are in an exact copy. Fewer words than four occur in any text and don't tell a copy.
+SHORT_HITS = {4: 1, 5: 1, 6: 1, 7: 2, 8: 4, 9: 6, 10: 3, 11: 5, 12: 7, 13: 9, 14: 12}
+
 #: Words kept on both sides of a place with hits, for overlaps that reach further.
 MARGIN = 32
 
@@ -52,7 +56,10 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seeds, first in _seeds(words, bounds):
             item = batch.column("item").take(pa.array(text[first]))
             place = (first - bounds[text[first]]).astype(np.int32)
-            yield pa.record_batch([pa.array(seeds.view(np.int64)), item, pa.array(place)], ["seed", "item", "item_place"])
+            size = np.diff(bounds)[text[first]].astype(np.int32)
+            yield pa.record_batch(
+                [pa.array(seeds.view(np.int64)), item, pa.array(place), pa.array(size)], ["seed", "item", "item_place", "item_words"]
+            )
 
 
 def _spans(flags: np.ndarray) -> np.ndarray:
@@ -60,23 +67,30 @@ def _spans(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]]))).reshape(-1, 2)
 
 
-def _regions(batches: Iterator[pa.RecordBatch], bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
+def _regions(batches: Iterator[pa.RecordBatch], bitmaps: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Stretches of texts with as many hits as some benchmark item needs; ``bitmaps`` has the seeds for each number of hits."""
     starts = STRETCH - min(map(len, MASKS)) + 1
     for batch in slices(batches, "text"):
         ids = batch.column("doc_id").to_pylist()
         words, bounds = word_numbers(batch.column("text"))
-        hits = np.zeros(len(words) + starts, np.int64)
+        hits = {needed: np.zeros(len(words) + starts, np.int64) for needed in bitmaps.value}
         seeds, places = [], []
         for numbers, first in _seeds(words, bounds):
-            found = may_hold(bitmap.value, numbers)
-            seeds.append(numbers[found])
-            places.append(first[found])
-            hits[first[found]] += 1
+            known = np.zeros(len(numbers), dtype=bool)
+            for needed, bitmap in bitmaps.value.items():
+                found = may_hold(bitmap, numbers)
+                hits[needed][first[found]] += 1
+                known |= found
+            seeds.append(numbers[known])
+            places.append(first[known])
         seeds, places = np.concatenate(seeds), np.concatenate(places)
         order = np.argsort(places, kind="stable")
         seeds, places = seeds[order], places[order]
-        sums = np.append(0, np.cumsum(hits))
-        dense = np.flatnonzero(sums[starts:] - sums[:-starts] >= LEAST_HITS)
+        enough = np.zeros(len(words) + 1, dtype=bool)
+        for needed, found in hits.items():
+            sums = np.append(0, np.cumsum(found))
+            enough |= sums[starts:] - sums[:-starts] >= needed
+        dense = np.flatnonzero(enough)
         near = np.zeros(len(words) + 1, np.int64)
         np.add.at(near, np.minimum(dense, len(words)), 1)
         np.add.at(near, np.minimum(dense + STRETCH, len(words)), -1)
@@ -141,8 +155,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_percent: int
     ``text``; other columns are ignored. A passage counts when at least
     ``least_percent`` % of its words are equal, place by place and with A-Z as
     a-z, over 15 words or the whole of a shorter item. Found for certain are
-    passages with no more than 3 words replaced in some 15; items of fewer than
-    7 words, null texts among them, are never found.
+    passages with no more than 3 words replaced in some 15, and shorter items
+    with up to a fifth of their words replaced, of five words only exact
+    copies. Items of fewer than 4 words, null texts among them, are never found.
 
     Returns ``doc_id, item_id``, the longest overlap's first word in the text
     ``doc_start``, its length ``n_words``, and ``n_equal``.
@@ -151,11 +166,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_percent: int
         benchmark.select("item_id", "text").distinct().withColumn("item", F.xxhash64("item_id", "text")), "benchmark-items"
     )
     item_seeds = stored(
-        items.select("item", "text").mapInArrow(_item_seeds, "seed long, item long, item_place int"), "benchmark-seeds"
+        items.select("item", "text").mapInArrow(_item_seeds, "seed long, item long, item_place int, item_words int"), "benchmark-seeds"
     )
-    bitmap = docs.sparkSession.sparkContext.broadcast(number_bitmap(item_seeds, "seed"))
+    sizes = [row["item_words"] for row in item_seeds.where(F.col("item_words") < STRETCH).select("item_words").distinct().collect()]
+    bitmaps = {LEAST_HITS: number_bitmap(item_seeds.where(F.col("item_words") >= STRETCH), "seed")}
+    for needed in {SHORT_HITS[size] for size in sizes}:
+        alike = [size for size in sizes if SHORT_HITS[size] == needed]
+        bitmaps[needed] = number_bitmap(item_seeds.where(F.col("item_words").isin(alike)), "seed")
+    bitmaps = docs.sparkSession.sparkContext.broadcast(bitmaps)
     regions = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_regions, bitmap=bitmap), _REGION),
+        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_regions, bitmaps=bitmaps), _REGION),
         "benchmark-regions",
     )
     pairs = (

@@ -16,6 +16,38 @@ def test_seeds_survive_three_replaced_words_in_fifteen():
         assert intact >= decontaminate.LEAST_HITS
 
 
+def test_seeds_of_short_items_survive_a_fifth_of_the_words_replaced():
+    for size, hits in decontaminate.SHORT_HITS.items():
+        intact = min(
+            sum(
+                all(start + k not in replaced for k, used in enumerate(mask) if used == "1")
+                for mask in decontaminate.MASKS
+                for start in range(size - len(mask) + 1)
+            )
+            for replaced in combinations(range(size), size // 5)
+        )
+        assert intact == hits or size == 5
+
+
+def test_finds_short_items(spark):
+    draw = random.Random(8)
+    text = lambda n: [f"w{draw.randint(0, 5000)}" for _ in range(n)]
+    items = {size: text(size) for size in range(1, 20)}
+    docs, expected = [], set()
+    for size, words in items.items():
+        docs.append((size, " ".join([*text(300), *words, *text(300)])))
+        expected |= {(size, size)} if size >= 4 else set()
+        if size >= 6:
+            altered = list(words)
+            for at in draw.sample(range(size), size // 5):
+                altered[at] = "other"
+            docs.append((100 + size, " ".join([*text(300), *altered, *text(300)])))
+            expected.add((100 + size, size))
+    benchmark = spark.createDataFrame([(size, " ".join(words)) for size, words in items.items()], "item_id long, text string")
+    found = decontaminate.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected
+
+
 def test_longest_stretch_matches_brute_force():
     draw = random.Random(4)
     for _ in range(300):
