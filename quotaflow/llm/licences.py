@@ -58,6 +58,8 @@ SENTENCES = {
     " of the software",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
     " granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby"
+    " granted provided that the above copyright notice and this permission notice appear in all copies",
     "0bsd-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
     " granted",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the"
@@ -96,16 +98,21 @@ for _id, _name, _version in (
     ("AGPL-3.0", "affero general", "3"),
 ):
     _terms = f"the terms of the gnu {_name} public license as published by the free software foundation"
-    _free = "this program is free software you can redistribute it and or modify it under"
+    _free = "this * is free software you can redistribute it and or modify it under"
     SENTENCES[f"gnu-later:{_id}"] = f"{_free} {_terms} either version {_version} of the license or at your option any later version"
     SENTENCES[f"gnu-only:{_id}"] = f"{_free} {_terms} version {_version} of the license"
 
+#: Identifiers that may stand in SPDX tags, in lower case; '+' is an old way to say 'or later'.
+TAGS = {licence.lower(): licence for licence in NAMES}
+for _id in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"):
+    TAGS |= {f"{_id.lower()}+": f"{_id}-or-later", f"{_id.lower()}-or-later": f"{_id}-or-later", f"{_id.lower()}-only": f"{_id}-only"}
 
 #: Licences and the sentence identifiers that make them up, in order.
 RULES = [
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit-grant",)),
     ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
     ("0BSD", ("0bsd-grant",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
@@ -119,6 +126,7 @@ RULES = [
     *((f"{name.split(':')[1]}-or-later", (name,)) for name in SENTENCES if name.startswith("gnu-later:")),
     *((f"{name.split(':')[1]}-only", (name,)) for name in SENTENCES if name.startswith("gnu-only:")),
     *((licence, (f"named:{licence}",)) for licence in NAMES),
+    *((licence, (f"tagged:{licence}",)) for licence in TAGS.values()),
 ]
 
 #: Unknown sentences that may stand between two of a rule.
@@ -130,14 +138,16 @@ _CUES += tuple(f"{verb} under" for verb in _GIVEN)
 # A line break can part the words of a cue, so a whole text is searched for their last ones.
 _CUE_ENDS = sorted({cue.split()[-1] for cue in _CUES})
 _WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
-_SENTENCE = re.compile(r"\S(?:.*?)(?:[.;!?](?=\s|$)|:(?=\s*\n)|\n[ \t\r/*#;%-]*\n|\Z)", re.DOTALL)
+# Notices go on after a semicolon, so it ends no sentence.
+_SENTENCE = re.compile(r"\S(?:.*?)(?:[.!?](?=\s|$)|:(?=\s*\n)|\n[ \t\r/*#;%-]*\n|\Z)", re.DOTALL)
 _LIST_MARK = re.compile(r"^(?:[0-9]{1,2}|[a-z]) ")
 _NAMED = re.compile(
-    r"(?:spdx-license-identifier"
-    r"|(?:(?:this|the|all) (?:\w+ ){1,3}(?:is|are) )?"
-    rf"(?:{'|'.join(_GIVEN)}) under(?: the terms of)?(?: the| an?)?)"
-    r" (?P<name>.+?)(?: the license| or later| only)?"
+    r"(?:(?:this|the|all) (?:\w+ ){1,3}(?:is|are) )?"
+    rf"(?:{'|'.join(_GIVEN)}) under(?: the terms of)?(?: the| an?)?"
+    r" (?P<name>.+?)(?: the license| or later| only)?(?: see .*)?"
 )
+_TAG = re.compile(r"spdx-license-identifier:\s*([^\n]*)", re.IGNORECASE)
+_TAG_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9.+-]*")
 _LICENCE_OF = {name: licence for licence, names in NAMES.items() for name in [*names, licence.lower()]}
 _SENTENCE_ID = {words: name for name, words in SENTENCES.items() if "*" not in words}
 _WITH_HOLDER = [(name, *words.split("*")) for name, words in SENTENCES.items() if "*" in words]
@@ -165,20 +175,31 @@ def sentence_id(words: str) -> str | None:
     return f"named:{licence}" if licence else None
 
 
-def _identify(text: str, start: int, end: int) -> tuple[str, int, int] | None:
-    """The known sentence among the lines of text[start:end]; headings may stand before it and names after it."""
+def _identify(text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
+    """The known sentences among the lines of text[start:end]; headings, names and semicolons may part them."""
     lines = []
     for line in re.finditer(r"[^\n]+", text[start:end]):
         if words := _WORD.findall(line[0].lower()):
             lines.append((" ".join(words), len(words), start + line.start(), start + line.end()))
-    for first in range(len(lines)):
+    first = 0
+    while first < len(lines):
         count, last = 0, first
         while last < len(lines) and (count := count + lines[last][1]) <= _MOST_WORDS:
             last += 1
         for to in range(last, first, -1):
             if found := sentence_id(" ".join(line[0] for line in lines[first:to])):
-                return found, lines[first][2], lines[to - 1][3]
-    return None
+                yield found, lines[first][2], lines[to - 1][3]
+                first = to - 1
+                break
+        first += 1
+
+
+def _tagged(text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
+    """The licences of SPDX tags in text[start:end]; an expression such as 'MIT OR Apache-2.0' has several."""
+    for tag in _TAG.finditer(text, start, end):
+        for name in _TAG_NAME.finditer(text, *tag.span(1)):
+            if licence := TAGS.get(name[0].lower().rstrip(".")):
+                yield f"tagged:{licence}", *name.span()
 
 
 def licences(text: str | None) -> list[Match]:
@@ -189,9 +210,10 @@ def licences(text: str | None) -> list[Match]:
     known = []
     for number, sentence in enumerate(_SENTENCE.finditer(text)):
         words = sentence[0].lower()
-        if any(cue in words for cue in _CUES) or "\n" in words and any(cue in " ".join(_WORD.findall(words)) for cue in _CUES):
-            if found := _identify(text, *sentence.span()):
-                known.append((number, *found))
+        if "spdx-license-identifier" in words:
+            known += [(number, *found) for found in _tagged(text, *sentence.span())]
+        elif any(cue in words for cue in _CUES) or "\n" in words and any(cue in " ".join(_WORD.findall(words)) for cue in _CUES):
+            known += [(number, *found) for found in _identify(text, *sentence.span())]
     matches, at = [], 0
     while at < len(known):
         for licence, wanted in _RULES:

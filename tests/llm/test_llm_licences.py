@@ -23,11 +23,60 @@ MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
  * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
 """
 
+GPL2 = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+"""
+LGPL = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+"""
+ISC = """Permission to use, copy, modify, and distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+"""
+
 
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
         (MIT, ["MIT"]),
+        (GPL2, ["GPL-2.0-or-later"]),
+        (LGPL, ["LGPL-2.1-or-later"]),
+        (ISC, ["ISC"]),
+        (BSD, ["BSD-2-Clause"]),
+        (APACHE, ["Apache-2.0"]),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+        ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details", ["MIT"]),
+        ("# SPDX-License-Identifier: MIT OR Apache-2.0\n", ["MIT", "Apache-2.0"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-or-later AND BSD-3-Clause) */", ["GPL-2.0-or-later", "BSD-3-Clause"]),
+        ("// SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"]),
+        ("// SPDX-License-Identifier: LicenseRef-Own", []),
         (GPL, ["GPL-3.0-or-later"]),
         ("Prose first. Licensed under CC BY-NC 4.0.\nReleased under the MIT License.", ["CC-BY-NC-4.0", "MIT"]),
         ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
@@ -68,3 +117,9 @@ def test_scan_gives_a_row_for_each(spark):
     found = licences.scan(spark.createDataFrame(rows, "doc_id long, text string, start int")).collect()
     assert sorted((r["doc_id"], r["licence"]) for r in found) == [(1, "GPL-3.0-or-later"), (1, "MIT"), (4, "MIT"), (4, "MIT"), (5, "MIT")]
     assert licences.scan(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_a_notice_is_one_match_with_all_its_sentences():
+    (match,) = licences.licences(f"Copyright 2020\n\n{APACHE}")
+    assert match.sentences == ["named:Apache-2.0", "apache-comply", "apache-basis"]
+    assert APACHE.startswith("Licensed") and match.end - match.start >= len(APACHE) - 5
