@@ -7,14 +7,18 @@
 Reading plans one partition for each large file or handful of small ones.
 Filters on header columns are applied as soon as a record's header is parsed;
 the block of a record that fails them is skipped, and so is every payload when
-the schema has no payload column. Folders may be in any store that pyarrow
+the schema has no payload column. In archives written here, skipped blocks
+aren't even unpacked. Archives that a folder already has stay when some are added. Folders may be in any store that pyarrow
 reaches by its URI.
 """
 
 from __future__ import annotations
 
 import gzip
+import io
 import json
+import re
+import struct
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -61,6 +65,10 @@ _HEADERS = {
 _CONTENT = ("content_type", "payload_length", "payload")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MANIFEST = "_manifest.json"
+_OWN_NAME = re.compile(r"[0-9a-f]{32}\.warc\.gz")
+
+# A gzip header's field for the sizes of its member, packed and unpacked, as the WARC standard suggests.
+_SIZES = struct.Struct("<2sHII")
 
 
 def _store(path: str) -> tuple[fs.FileSystem, str]:
@@ -95,6 +103,23 @@ def format_record(row: dict) -> bytes:
     return head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def gzip_member(record: bytes, level: int) -> bytes:
+    """A record as a gzip member that tells its own size, so that readers can jump over it."""
+    plain = gzip.compress(record, level, mtime=0)
+    head, extra = bytearray(plain[:10]), 2 + _SIZES.size
+    head[3] |= 4
+    sizes = _SIZES.pack(b"sl", 8, min(len(plain) + extra, 0xFFFFFFFF), len(record) & 0xFFFFFFFF)
+    return bytes(head) + struct.pack("<H", _SIZES.size) + sizes + plain[10:]
+
+
+def _member_size(head: bytes) -> int | None:
+    """The packed size that a gzip header tells, if it does."""
+    if len(head) < 12 + _SIZES.size or not head[3] & 4:
+        return None
+    name, _, size, _ = _SIZES.unpack_from(head, 12)
+    return size if name == b"sl" and size < 0xFFFFFFFF else None
+
+
 @dataclass
 class _Written(WriterCommitMessage):
     files: list[str]
@@ -105,7 +130,7 @@ class WarcWriter(DataSourceArrowWriter):
 
     def __init__(self, path: str, options: dict[str, str]):
         self.path = path
-        self.file_bytes = int(options.get("maxFileBytes", 1 << 30))
+        self.file_bytes = int(options.get("maxFileBytes", 128 << 20))
         self.level = int(options.get("compressionLevel", 3))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
@@ -123,7 +148,7 @@ class WarcWriter(DataSourceArrowWriter):
                         files.append(f"{uuid.uuid4().hex}.warc.gz")
                         out, size = store.open_output_stream(f"{folder}/{files[-1]}", compression=None), 0
                     # A gzip member for each record, so that readers can start at any of them.
-                    member = gzip.compress(format_record(row), self.level, mtime=0)
+                    member = gzip_member(format_record(row), self.level)
                     out.write(member)
                     size += len(member)
         finally:
@@ -134,7 +159,10 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
         store, folder = _store(self.path)
         listed = f"{folder}/{_MANIFEST}"
-        files = _manifest(store, folder) or []
+        files = _manifest(store, folder)
+        if files is None:
+            # Archives from elsewhere stay readable; files with names of this writer are left from jobs that failed.
+            files = [name for name in _archives(store, folder) if not _OWN_NAME.fullmatch(name)]
         files += [name for message in messages if message for name in message.files]
         store.create_dir(folder, recursive=True)
         with store.open_output_stream(listed) as out:
@@ -154,6 +182,12 @@ def _manifest(store: fs.FileSystem, folder: str) -> list[str] | None:
         return json.loads(listed.read())
 
 
+def _archives(store: fs.FileSystem, folder: str) -> list[str]:
+    """All archives in a folder and those below it, by their paths from there."""
+    inside = store.get_file_info(fs.FileSelector(folder, recursive=True, allow_not_found=True))
+    return [f.path[len(folder.rstrip("/")) + 1 :] for f in inside if f.path.endswith((".warc", ".warc.gz"))]
+
+
 class _Files(InputPartition):
     def __init__(self, files: list[str]):
         self.files = files
@@ -203,8 +237,24 @@ def _columns(fields: dict[str, str]) -> dict[str, str | None]:
     return header
 
 
-def parse_records(stream: BinaryIO, columns: list[str], tests: list[Filter] = ()) -> Iterator[dict]:
-    """The records of an uncompressed stream that pass the tests, with the given columns."""
+def open_records(raw: BinaryIO, packed: bool) -> Iterator[tuple[BinaryIO, bool]]:
+    """Streams of an archive's records, and whether one has a single record of which the rest needn't be read."""
+    if not packed:
+        yield io.BufferedReader(raw), False
+        return
+    at, single = 0, True
+    while single and (head := raw.read(12 + _SIZES.size)):
+        size = _member_size(head)
+        single = size is not None
+        raw.seek(at)
+        yield gzip.GzipFile(fileobj=raw), single
+        if single:
+            at += size
+            raw.seek(at)
+
+
+def parse_records(stream: BinaryIO, columns: list[str], tests: list[Filter] = (), single: bool = False) -> Iterator[dict]:
+    """The records of an uncompressed stream that pass the tests, with the given columns; with ``single`` only the first is looked at."""
     inner = set(_CONTENT) & set(columns)
     while line := stream.readline():
         if not line.strip():
@@ -215,6 +265,8 @@ def parse_records(stream: BinaryIO, columns: list[str], tests: list[Filter] = ()
         left = int(fields.get("content-length") or 0)
         row: dict = _columns(fields)
         if not all(_passes(test, row) for test in tests):
+            if single:
+                return
             stream.seek(left, 1)
             continue
         if inner:
@@ -228,8 +280,10 @@ def parse_records(stream: BinaryIO, columns: list[str], tests: list[Filter] = ()
             if "payload" in inner and row["record_type"] != "revisit":
                 row["payload"] = stream.read(left)
                 left = 0
-        stream.seek(left, 1)
         yield {name: row[name] for name in columns}
+        if single:
+            return
+        stream.seek(left, 1)
 
 
 class WarcReader(DataSourceReader):
@@ -250,14 +304,11 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         store, folder = _store(self.path)
-        listed = _manifest(store, folder)
         if store.get_file_info(folder).type == fs.FileType.File:
             found = [store.get_file_info(folder)]
-        elif listed is not None:
-            found = store.get_file_info([f"{folder}/{name}" for name in listed])
         else:
-            inside = store.get_file_info(fs.FileSelector(folder, recursive=True))
-            found = [f for f in inside if f.path.endswith((".warc", ".warc.gz"))]
+            listed = _manifest(store, folder)
+            found = store.get_file_info([f"{folder}/{name}" for name in (_archives(store, folder) if listed is None else listed)])
         plan, size = [_Files([])], 0
         for file in sorted(found, key=lambda f: f.path):
             if plan[-1].files and size + file.size > self.partition_bytes:
@@ -274,8 +325,8 @@ class WarcReader(DataSourceReader):
         rows, size = [], 0
         for path in partition.files:
             with store.open_input_file(path) as raw:
-                with gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw as stream:
-                    for row in parse_records(stream, self.columns, self.tests):
+                for stream, single in open_records(raw, path.endswith(".gz")):
+                    for row in parse_records(stream, self.columns, self.tests, single):
                         rows.append(row)
                         size += len(row.get("payload") or b"")
                         if len(rows) >= 10_000 or size >= 8 << 20:

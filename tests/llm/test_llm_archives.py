@@ -1,8 +1,12 @@
 import base64
+import gzip
 import hashlib
 import io
+import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import EqualTo
 
 from quotaflow.llm import archives
 from quotaflow.llm.storage import new_folder
@@ -59,6 +63,44 @@ def test_unwanted_payloads_are_skipped():
     assert stream.taken == 0
 
 
+def test_packed_payloads_are_jumped_over():
+    payload = random.Random(1).randbytes(3_000_000)
+    packed = b"".join(
+        archives.gzip_member(archives.format_record({"record_type": kind, "record_id": kind, "payload": payload}), 1) for kind in ("a", "b", "c")
+    )
+    assert gzip.decompress(packed).count(b"WARC/1.1") == 3
+
+    class Counting(io.BytesIO):
+        taken = 0
+
+        def read(self, *size):
+            data = super().read(*size)
+            self.taken += len(data)
+            return data
+
+    raw, found = Counting(packed), []
+    for stream, single in archives.open_records(raw, packed=True):
+        found += archives.parse_records(stream, ["record_id"], [EqualTo(("record_type",), "c")], single)
+    assert found == [{"record_id": "c"}]
+    assert raw.taken < len(packed) / 4
+
+
+def test_archives_from_elsewhere_are_read_and_stay(spark):
+    archives.register(spark)
+    folder = Path(new_folder(spark, "test-archives").removeprefix("file:"))
+    (folder / "more").mkdir(parents=True)
+    record = lambda name: archives.format_record({"record_type": "response", "record_id": name, "payload": name.encode()})
+    (folder / "plain.warc").write_bytes(record("a") + record("b"))
+    # Other writers give no sizes.
+    (folder / "more" / "packed.warc.gz").write_bytes(gzip.compress(record("c")) + gzip.compress(record("d")))
+    (folder / f"{'0' * 32}.warc.gz").write_bytes(b"left from a job that failed")
+    ids = lambda: sorted(r["record_id"] for r in spark.read.format("warc").schema("record_id string, payload binary").load(str(folder)).collect())
+    one = spark.createDataFrame([("e", "response", b"e")], "record_id string, record_type string, payload binary")
+    for known in ("abcde", "abcdee"):
+        one.write.format("warc").mode("append").save(str(folder))
+        assert ids() == list(known)
+
+
 def test_no_records(spark):
     archives.register(spark)
     empty = spark.createDataFrame([], "n long, record_id string, payload binary")
