@@ -43,8 +43,9 @@ def _packed(ids: Iterable[int]) -> bytes:
 class _WordTokens:
     """Token ids of whole texts, looked up word by word.
 
-    No token crosses white space in this kind of vocabulary, so a text's ids
-    are its words' ids in a row and each new word is encoded once.
+    No token crosses white space in this kind of vocabulary, which has to lower
+    its input's case, so a text's ids are its words' ids in a row and each new
+    word is encoded once.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -68,7 +69,9 @@ class _WordTokens:
         parts, stems = [], set()
         for word in words:
             text = word.decode()
-            stem, mark = (text[:-1], text[-1]) if text[-1] in ".," and text[:-1].isalpha() else (text, "")
+            # A capital I with a dot becomes two characters in lower case, the second of which joins the stop.
+            letters = text[:-1].isalpha() and text[:-1].lower().isalpha()
+            stem, mark = (text[:-1], text[-1]) if text[-1] in ".," and letters else (text, "")
             stem = stem.lower() if stem.isascii() and stem.isalpha() else stem
             parts.append((stem, mark))
             stems.add(stem)

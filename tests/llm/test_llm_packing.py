@@ -31,6 +31,8 @@ def test_pieces_hold_the_tokenizer_ids(spark):
     from tokenizers import Tokenizer
 
     texts = [None, "", " \n", "It's fine.", "A,b..c don't 123abc", "É́tion nbsp x<|endoftext|>y", "ÇA va, Œuvre. H̱i", "word " * 40]
+    draw = random.Random(2)
+    texts += ["TEKİ. Aİ, İ.", " ".join("".join(draw.choices("aEİıÉßǅ́ﬁ1'.,", k=draw.randint(1, 6))) for _ in range(3000))]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     got = defaultdict(bytes)
     for row in packing.token_pieces(docs, VOCABULARY, max_tokens=8).orderBy("doc_id", "piece").collect():
