@@ -61,13 +61,9 @@ def delegate_access(base: DataFrame, grants: DataFrame) -> DataFrame:
     the district, so base rows win. One row per (user_id, district_id).
     """
     own = base.select("user_id", "district_id").distinct()
-    copies = (
-        grants.join(own.withColumnRenamed("user_id", "source_id"), "source_id")
-        .select(F.col("grantee_id").alias("user_id"), "district_id")
-        .distinct()
-        .join(own, ["user_id", "district_id"], "left_anti")
-    )
-    return own.withColumn("level", F.lit(1)).unionByName(copies.withColumn("level", F.lit(99)))
+    copies = grants.join(own.withColumnRenamed("user_id", "source_id"), "source_id").select(F.col("grantee_id").alias("user_id"), "district_id")
+    rows = own.withColumn("level", F.lit(1)).unionByName(copies.withColumn("level", F.lit(99)))
+    return rows.groupBy("user_id", "district_id").agg(F.min("level").alias("level"))
 
 
 def access_districts(

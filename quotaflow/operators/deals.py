@@ -338,23 +338,26 @@ def line_to_usd(deals: DataFrame, lines: DataFrame, keep: tuple[str, ...] = ())
     return j.select("line_id", "deal_id", usd.cast(MONEY).alias("line_usd"), *keep)
 
 
-def overlay_credit(deals: DataFrame, splits: DataFrame, scope: DealScope = DEFAULT_SCOPE) -> DataFrame:
+def overlay_credit(
+    deals: DataFrame, splits: DataFrame, scope: DealScope = DEFAULT_SCOPE, deal_cols: tuple[str, ...] = ()
+) -> DataFrame:
     """Base revenue credit plus a full-amount row for each overlay split.
 
     Overlay rows never reduce base rows, so totals across credit types exceed
-    the deal amount by design.
+    the deal amount by design. Extra deal columns listed in ``deal_cols`` come
+    along, prefixed ``deal_``.
     """
-    base = split_facts(deals, splits, scope).select(
-        "split_id", "deal_id", "owner_id", F.lit("Base").alias("credit_type"), "percent", "amount_usd"
+    d = in_scope_deals(deals, scope).select(
+        "deal_id", F.col("amount_usd").alias("_usd"), *[F.col(c).alias(f"deal_{c}") for c in deal_cols]
     )
-    d = in_scope_deals(deals, scope).select(F.col("deal_id").alias("_did"), F.col("amount_usd").alias("_usd"))
-    ov = live_splits(splits, "Overlay")
-    overlay = ov.join(d, ov["deal_id"] == d["_did"], "inner").select(
-        "split_id", "deal_id", "owner_id", F.lit("Overlay").alias("credit_type"),
-        F.lit(100).cast("decimal(5,2)").alias("percent"),
-        F.col("_usd").cast(MONEY).alias("amount_usd"),
+    overlay = split_type_is("Overlay")
+    live = splits.filter((split_type_is("Revenue") | overlay) & not_true("deleted"))
+    percent = F.when(overlay, F.lit(100)).otherwise(F.col("percent")).cast("decimal(5,2)")
+    amount = F.when(overlay, F.col("_usd").cast(MONEY)).otherwise(share_of("_usd", "percent"))
+    return live.join(d, "deal_id").select(
+        "split_id", "deal_id", "owner_id", F.when(overlay, "Overlay").otherwise("Base").alias("credit_type"),
+        percent.alias("percent"), amount.alias("amount_usd"), *[f"deal_{c}" for c in deal_cols],
     )
-    return base.unionByName(overlay)
 
 
 def territory_rosters(plan_active: DataFrame, expanded: DataFrame) -> DataFrame:

@@ -115,10 +115,8 @@ def territory_remap(spark: SparkSession, data_dir: str) -> DataFrame:
 def inside_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base and overlay credit of deals in inside-sales territories, under the alternate tree."""
     t = tables(spark, data_dir)
-    credit = dl.overlay_credit(t.deals, t.splits)
-    d = t.deals.select(F.col("deal_id").alias("_did"), F.col("territory_id").alias("deal_territory_id"))
-    j = credit.join(d, credit["deal_id"] == d["_did"]).drop("_did")
-    remapped = terr.territory_remap(j, "deal_territory_id", terr.inside_sales_nodes(t.territory_export))
+    credit = dl.overlay_credit(t.deals, t.splits, deal_cols=("territory_id",))
+    remapped = terr.territory_remap(credit, "deal_territory_id", terr.inside_sales_nodes(t.territory_export))
     return remapped.filter("is_inside_sales").select(
         "split_id", "deal_id", "owner_id", "credit_type", "percent", "amount_usd",
         "deal_territory_id", "remapped_territory_id", "remapped_district_id",
