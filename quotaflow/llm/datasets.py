@@ -106,9 +106,9 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its log probability under a model of nine tenths of the documents, picked by a checksum."""
     docs = read(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    model, counts = language_model.train(docs.where(~held_out))
-    return language_model.score(docs, model, counts).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    training = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, training).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(training.model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 
