@@ -118,6 +118,11 @@ def poc_status(spark: SparkSession, data_dir: str, as_of: _dt.date = STANDARD_AS
     return inventory.poc_status(loans, as_of)
 
 
+def loans_per_day(spark: SparkSession, data_dir: str, as_of: _dt.date = STANDARD_AS_OF) -> DataFrame:
+    """Hardware evaluations on loan per day, to plan the pool."""
+    return inventory.loans_per_day(tables(spark, data_dir).accounts.select(F.inline("evaluations")), as_of)
+
+
 def contact_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usage event with the newest live partner contact of its login and that contact's employer."""
     t = tables(spark, data_dir)

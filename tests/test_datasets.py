@@ -95,7 +95,7 @@ ODD_DATASETS = sorted(set(oracles.oracle_queries()) | {
 def test_runs_on_odd_rows(spark, odd_dir, name):
     df = dataset(name)(spark, odd_dir)
     n = df.count()
-    assert n >= 0
+    assert n > 0
     key = _keyed(name)
     if key:
         assert df.select(*key).distinct().count() == n
