@@ -4,8 +4,10 @@ Each language has two reference histograms, counted over all documents
 labelled with it: one of character classes, one of common words. For languages
 without a list of common words, the documents' most frequent ones are taken. A
 text is compared with its own and the listed languages by Jensen-Shannon
-distance. Plain repetition rules run before that, and texts too short for a
-histogram, or in a language without references, are judged by those alone.
+distance. Where a text's language isn't known, the shapes of its words are
+compared instead, which are alike in the prose of all languages. Plain
+repetition rules run before that, and texts too short for a histogram are
+judged by those alone.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ LEARNED_WORDS = 26
 _BEYOND_ASCII = "~"
 
 _SYMBOLS = b"#*$%&|<>"
+_SHAPES = 3
 _CLASSES = ("space", "small", "capital", "digit", "stop", "mark", "symbol", "other")
 _CLASS = np.full(256, _CLASSES.index("mark"), np.int64)
 _CLASS[:33] = _CLASSES.index("space")
@@ -56,9 +59,10 @@ _RESULT = (
 
 
 class Reference(NamedTuple):
-    """Shares of the character classes, and of each common word and then all others; the common words' sorted numbers."""
+    """Shares of the character classes, of the word shapes, and of each common word and then all others; the common words' sorted numbers."""
 
     characters: np.ndarray
+    shapes: np.ndarray
     words: np.ndarray
     common: np.ndarray
 
@@ -73,6 +77,8 @@ class Rules(NamedTuple):
     character_min_words: int = 40
     max_word_distance: float = 0.27
     word_min_words: int = 100
+    max_shape_distance: float = 0.3
+    shape_min_words: int = 40
 
 
 def _listed_words() -> dict[str, np.ndarray]:
@@ -97,6 +103,16 @@ def _characters(texts: pa.Array) -> np.ndarray:
     return _per_text(text[counted], _CLASS[data[counted]], len(texts), len(_CLASSES))
 
 
+def _word_shapes(texts: pa.Array) -> np.ndarray:
+    """Per text, how many words have letters and no symbols, letters and symbols, and no letters."""
+    data, offsets = text_bytes(texts)
+    first, end, bounds = word_spans(data, offsets)
+    held = lambda classes: np.diff(np.append(0, np.cumsum(np.isin(_CLASS, classes)[data]))[np.stack([first, end])], axis=0)[0] > 0
+    letters = held([_CLASSES.index(name) for name in ("small", "capital", "other")])
+    shape = np.where(letters, held([_CLASSES.index("symbol")]).astype(np.int64), 2)
+    return _per_text(text_of_word(bounds), shape, len(texts), _SHAPES)
+
+
 def _languages(labels: pa.Array, characters: np.ndarray) -> np.ndarray:
     """The name of the reference that each text belongs to."""
     beyond = 2 * characters[:, _CLASSES.index("other")] > characters.sum(1)
@@ -149,7 +165,7 @@ def _counts(batches: Iterator[pa.RecordBatch], common: dict[str, np.ndarray]) ->
     for language, texts, characters in _by_language(batches):
         if language in common:
             words, n_words = _histograms(texts, common[language])
-            found = [*characters.sum(0), *words.sum(0), n_words.sum() - words.sum()]
+            found = [*characters.sum(0), *_word_shapes(texts).sum(0), *words.sum(0), n_words.sum() - words.sum()]
             yield pa.record_batch(
                 [pa.array([language] * len(found)), pa.array(range(len(found)), pa.int32()), pa.array(found, pa.int64())],
                 ["lang", "place", "n"],
@@ -171,9 +187,9 @@ def language_references(docs: DataFrame) -> dict[str, Reference]:
     references = {}
     for language, by_place in sorted(found.items()):
         values = np.array([by_place[i] for i in range(len(by_place))], float)
-        characters, words = values[: len(_CLASSES)], values[len(_CLASSES) :]
+        characters, shapes, words = np.split(values, [len(_CLASSES), len(_CLASSES) + _SHAPES])
         if words.sum():
-            references[language] = Reference(characters / characters.sum(), words / words.sum(), common[language])
+            references[language] = Reference(characters / characters.sum(), shapes / shapes.sum(), words / words.sum(), common[language])
     return references
 
 
@@ -249,6 +265,7 @@ def _judge(texts: pa.Array, references: dict[str, Reference], rules: Rules, labe
             rows = nearest == i
             language[rows] = name
             by_characters[rows] = distance(characters[rows], reference.characters)
+    strange = np.zeros(len(texts), dtype=bool)
     own = _languages(labels if labels is not None else pa.nulls(len(texts)), characters)
     for name in set(own) - set(listed):
         # What reads like a listed language is one, whatever its label.
@@ -259,11 +276,17 @@ def _judge(texts: pa.Array, references: dict[str, Reference], rules: Rules, labe
         by_words[rows] = np.nan
         if reference and len(rows):
             by_words[rows] = _word_distance(_histograms(texts.take(pa.array(rows)), reference.common)[0], n_words[rows], reference)
+        elif references and len(rows):
+            shapes = _word_shapes(texts.take(pa.array(rows)))
+            apart = np.min([distance(shapes, known.shapes) for known in references.values()], axis=0)
+            # References hold the junk of their language, so a text can be purer than they are.
+            less_plain = shapes[:, 0] < n_words[rows] * min(known.shapes[0] for known in references.values())
+            strange[rows] = less_plain & (n_words[rows] >= rules.shape_min_words) & (apart > rules.max_shape_distance)
     return out | {
         "language": language,
         "character_distance": by_characters,
         "word_distance": by_words,
-        "kept": ~out["base_failed"] & ~too_far(),
+        "kept": ~out["base_failed"] & ~too_far() & ~strange,
     }
 
 
@@ -279,8 +302,9 @@ def verdicts(docs: DataFrame, references: dict[str, Reference], rules: Rules = R
     ``docs`` has ``doc_id``, ``text`` and ``lang``; other columns are ignored. A
     null text counts as empty and is rejected as too short. Where a text's
     language is null or has no reference, and the text is like none of the
-    listed languages, only the repetition and length rules apply, and the
-    distances are null.
+    listed languages, it is rejected if its words are unlike those of every
+    reference in shape: with symbols in them, or without letters. The distances
+    are null then.
     """
     return docs.select(F.col("doc_id").cast("long"), "text", "lang").mapInArrow(
         partial(_verdicts, references=references, rules=rules), _RESULT

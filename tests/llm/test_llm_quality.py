@@ -75,12 +75,13 @@ def test_prose_of_every_language_stays(spark):
             rows.append((100 * number + i, " ".join(draw.choices(vocabulary, weights, k=300)) + ".", name[:2]))
     junk = [(1000, " ".join("$%&" + "".join(draw.choices("XYZ", k=5)) for _ in range(150)), "pl")]
     unlabelled = [(1001, rows[30][1], None), (1002, rows[30][1], "uk")]
+    unlabelled += [(1003, junk[0][1], None), (1004, rows[30][1].replace(" ", " | "), None), (1005, junk[0][1], "uk")]
     schema = "doc_id long, text string, lang string"
     listed = [(2000 + i, prose(draw, 600), "en") for i in range(10)]
     references = quality.language_references(spark.createDataFrame(rows + junk + listed, schema))
     docs = spark.createDataFrame(rows + junk + listed + unlabelled, schema)
     found = {r["doc_id"]: r for r in quality.verdicts(docs, references).collect()}
-    assert {i for i, r in found.items() if not r["kept"]} == {1000}
+    assert {i for i, r in found.items() if not r["kept"]} == {1000, 1003, 1004, 1005}
     assert all(found[i]["language"] == language for i, _, language in rows + listed)
     assert found[1001]["language"] is None and found[1002]["word_distance"] is None
 
