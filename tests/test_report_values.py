@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from quotaflow.plans import extracts, organization, pipeline
+from quotaflow.plans import extracts, jobs, organization, pipeline
 from quotaflow.plans.common import STANDARD_AS_OF
 
 WON = ("closed/won", "credit")
@@ -194,3 +194,31 @@ def test_team_report_counts_recent_tool_use(spark, sf0001, rows):
         email = emails[r.employee_id]
         assert (r.events, r.tools_used, r.active_days) == (counts[email], len(tools[email]), len(days[email]))
     assert sum(r.events for r in found) > 0
+
+
+def test_territory_report_counts_quarters_from_today(spark, sf0001, rows, tmp_path):
+    quarter = {c["date"]: 4 * c["fiscal_year"] + c["fiscal_quarter"] for c in rows["fiscal_calendar"]}
+    found = jobs.territory_quota_report(spark, sf0001, store=str(tmp_path)).collect()
+    columns = ("territory_id", "fiscal_year", "fiscal_quarter", "own_quota", "district_quota", "region_quota")
+    quotas = organization.quota_ancestors(spark, sf0001).select(*columns).collect()
+    assert Counter(tuple(r[c] for c in columns) for r in found) == Counter(map(tuple, quotas))
+    names = {(r.territory_id, r.fiscal_year): r for r in organization.territory_flatten(spark, sf0001).collect()}
+    for r in found:
+        assert r.quarter_offset == 4 * r.fiscal_year + r.fiscal_quarter - quarter[STANDARD_AS_OF]
+        node = names.get((r.territory_id, r.fiscal_year))
+        assert (r.level, r.district_name) == ((node.level, node.district_name) if node else (r.level, None))
+
+
+def test_coverage_report_names_roles_and_territories(spark, sf0001, rows, active, tmp_path):
+    known = jobs.coverage_refresh(spark, sf0001, store=str(tmp_path)).filter("is_known").collect()
+    found = jobs.coverage_report(spark, sf0001).collect()
+    place = ("employee_id", "measure", "position", "territory_id")
+    assert Counter(tuple(r[c] for c in place) for r in found) == Counter(tuple(r[c] for c in place) for r in known)
+    roles = {r["employee_id"]: r["role"] for r in rows["org_roster"]}
+    newest = {}
+    for r in sorted(organization.territory_flatten(spark, sf0001).collect(), key=lambda r: r.fiscal_year):
+        newest[r.territory_id] = r.level, r.territory_name
+    for r in found:
+        group = (active[r.employee_id]["sales_group"] or "").strip() or None
+        assert r.role == (roles.get(int(r.employee_id)) or group)
+        assert (r.level, r.territory_name) == newest[r.territory_id]
