@@ -70,8 +70,8 @@ class _WordTokens:
         for word in words:
             text = word.decode()
             # A capital I with a dot becomes two characters in lower case, the second of which joins the stop.
-            letters = text[:-1].isalpha() and text[:-1].lower().isalpha()
-            stem, mark = (text[:-1], text[-1]) if text[-1] in ".," and letters else (text, "")
+            stopped = text[-1] in ".," and text[:-1].isalpha() and text[:-1].lower().isalpha()
+            stem, mark = (text[:-1], text[-1]) if stopped else (text, "")
             stem = stem.lower() if stem.isascii() and stem.isalpha() else stem
             parts.append((stem, mark))
             stems.add(stem)
